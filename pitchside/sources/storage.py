@@ -128,8 +128,8 @@ def slice_inventory(spark: SparkSession, tables: dict[str, tuple[str, T.StructTy
 # Writing ---------------------------------------------------------------------
 
 
-def _writer(df: DataFrame):
-    return df.write.partitionBy(*SLICE).format("parquet")
+def _writer(df: DataFrame, partition_cols: Sequence[str] = SLICE):
+    return df.write.partitionBy(*partition_cols).format("parquet")
 
 
 def _require_rows(df: DataFrame) -> None:
@@ -168,6 +168,7 @@ def append_new_slices(df: DataFrame, path: str) -> DataFrame:
     skipped whole, the rest are appended. Returns the per-slice status.
     Running it twice with the same input adds nothing."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     existing = stored_slices(spark, path, df.schema).checkpoint(eager=True)
     status = slice_status(df, existing).checkpoint(eager=True)
     new = df.join(sized_broadcast(existing), SLICE, "left_anti").select(*df.columns)
@@ -207,25 +208,30 @@ def export_season(mart: DataFrame, season: str, columns: Sequence[str]) -> DataF
     return nan_to_null_columns(mart.where(F.col("season") == str(season)).select(*columns))
 
 
-def upsert(updates: DataFrame, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+def upsert(updates: DataFrame, path: str, keys: Sequence[str], schema: T.StructType,
+           partition_cols: Sequence[str] = SLICE) -> DataFrame:
     """Merge ``updates`` into the stored table at ``path`` by ``keys``.
 
     Rows whose key is among the updates are replaced, new keys are
-    inserted, other rows stay. Only the slices the updates touch are
-    rewritten. Duplicate update keys are rejected. Idempotent.
+    inserted, other rows stay. Only the partitions (by default the slices)
+    that the updates touch are rewritten; the merged rows are checkpointed
+    first, so the rewrite never reads the files it replaces. Duplicate
+    update keys are rejected. Running it twice changes nothing.
     """
     spark = updates.sparkSession
+    ensure_checkpoint_dir(spark)
     updates = updates.select(*schema.fieldNames())
     dup = updates.groupBy(*keys).count().where(F.col("count") > 1)
     if not dup.isEmpty():
-        raise ValueError(f"updates hold a key more than once: {dup.limit(3).collect()}")
+        raise ValueError(f"updates hold a key more than once, e.g. {dup.limit(3).collect()}")
     target = read_stored(spark, path, schema)
     if target is None:
-        _writer(updates).mode("overwrite").save(path)
+        _writer(updates, partition_cols).mode("overwrite").save(path)
         return read_stored(spark, path, schema)
-    touched = updates.select(*SLICE).distinct()
-    kept = (target.join(sized_broadcast(touched), SLICE, "left_semi")
+    touched = updates.select(*partition_cols).distinct()
+    kept = (target.join(sized_broadcast(touched), list(partition_cols), "left_semi")
             .join(updates.select(*keys), list(keys), "left_anti"))
     merged = kept.unionByName(updates).checkpoint(eager=True)
-    (_writer(merged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path))
+    (_writer(merged, partition_cols).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").save(path))
     return read_stored(spark, path, schema)
