@@ -5,6 +5,7 @@ from pitchside.functions.columns import (
     fold_name,
     mean_of_rounded,
     nan_to_null,
+    plain_mean,
     ratio,
     rnd,
     rnd_mean_of_rounded,
@@ -17,6 +18,7 @@ __all__ = [
     "fold_name",
     "mean_of_rounded",
     "nan_to_null",
+    "plain_mean",
     "ratio",
     "rnd",
     "rnd_mean_of_rounded",

@@ -37,6 +37,13 @@ def mean_of_rounded(c: ColumnOrName, scale: int) -> Column:
     return F.avg(col(c).try_cast(f"decimal(20,{scale})"))
 
 
+def plain_mean(c: ColumnOrName, scale: int) -> Column:
+    """Unrounded mean, as a double, of values already rounded to ``scale``
+    places: the exact decimal sum divided by the count."""
+    c = col(c)
+    return F.sum(c.try_cast(f"decimal(20,{scale})")).cast("double") / F.count(c)
+
+
 def rnd_mean_of_rounded(c: ColumnOrName, scale: int, digits: int) -> Column:
     """``digits``-place rounding of :func:`mean_of_rounded`, as a double."""
     return (F.round(mean_of_rounded(c, scale), digits).cast("double")) + F.lit(0.0)

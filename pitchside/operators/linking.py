@@ -168,9 +168,10 @@ def date_overlap(current_matches: DataFrame, lineups_raw: DataFrame,
                  viable: float = 90.0, partial: float = 70.0) -> DataFrame:
     """Per slice: match dates also in the lineups, in one source only, the
     overlap as a share of match dates and a viability verdict."""
-    md = current_matches.select("league", "season", "date").distinct().withColumn("_m", F.lit(True))
-    ld = (lineups_raw.select("league", "season", lineup_date().alias("date")).distinct()
-          .withColumn("_l", F.lit(True)))
+    md = (current_matches.select("league", "season", "date").where(F.col("date").isNotNull())
+          .distinct().withColumn("_m", F.lit(True)))
+    ld = (lineups_raw.select("league", "season", lineup_date().alias("date"))
+          .where(F.col("date").isNotNull()).distinct().withColumn("_l", F.lit(True)))
     j = md.join(ld, ["league", "season", "date"], "full_outer")
     m, lu = F.coalesce("_m", F.lit(False)), F.coalesce("_l", F.lit(False))
     g = j.groupBy("league", "season").agg(
