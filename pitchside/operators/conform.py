@@ -10,6 +10,7 @@ their size allows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +75,22 @@ def alias_table(aliases: DataFrame) -> DataFrame:
     return aliases.groupBy("alias").agg(F.min("canonical").alias("canonical"))
 
 
-def normalize_team_names(df: DataFrame, cols: Iterable[str], aliases: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class AliasLookup:
+    """An alias table prepared once for many lookups: deduplicated and,
+    when its size allows, marked for broadcast."""
+
+    table: DataFrame
+
+
+def alias_lookup(aliases: DataFrame | AliasLookup) -> AliasLookup:
+    if isinstance(aliases, AliasLookup):
+        return aliases
+    return AliasLookup(sized_broadcast(alias_table(aliases)))
+
+
+def normalize_team_names(df: DataFrame, cols: Iterable[str],
+                         aliases: DataFrame | AliasLookup) -> DataFrame:
     """Normalise club-name columns in place.
 
     In order: fold accents, strip surrounding white space, lower-case, then
@@ -82,7 +98,7 @@ def normalize_team_names(df: DataFrame, cols: Iterable[str], aliases: DataFrame)
     stays NULL; inner spaces, digits and punctuation are kept. Idempotent,
     since no canonical name is itself an alias.
     """
-    lookup = sized_broadcast(alias_table(aliases))
+    lookup = alias_lookup(aliases).table
     for c in cols:
         a, k = f"__alias_{c}", f"__canon_{c}"
         side = lookup.select(F.col("alias").alias(a), F.col("canonical").alias(k))

@@ -33,17 +33,17 @@ def normalize_team_names(spark: SparkSession, root: str) -> DataFrame:
         (t.match_sheets, ["home_team", "away_team"]), (t.lineup_entries, ["team"]),
         (t.event_fixtures, ["home_team", "away_team"]), (t.team_ratings, ["team"]),
     ])
-    return C.name_lookup(names, t.name_aliases)
+    return C.name_lookup(names, t.aliases)
 
 
 def conform_matches(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return C.conform_matches(t.match_sheets, t.name_aliases)
+    return C.conform_matches(t.match_sheets, t.aliases)
 
 
 def conform_players(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return C.conform_players(t.player_games, t.name_aliases)
+    return C.conform_players(t.player_games, t.aliases)
 
 
 def conform_lineups(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +89,7 @@ def team_event_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def match_event_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return E.match_event_summary(E.team_event_counts(t.match_events), t.event_fixtures, t.name_aliases)
+    return E.match_event_summary(E.team_event_counts(t.match_events), t.event_fixtures, t.aliases)
 
 
 # Models ---------------------------------------------------------------------
@@ -246,7 +246,7 @@ def lowest_xg_seasons(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     ls = t.league_standings
     clubs = ls.where((F.col("league") == "la_liga") & (F.col("season") == "2023")).select("team")
-    return T.lowest_xg_seasons(ls, clubs, t.name_aliases, k=6)
+    return T.lowest_xg_seasons(ls, clubs, t.aliases, k=6)
 
 
 def latest_season(spark: SparkSession, root: str) -> DataFrame:
@@ -340,7 +340,7 @@ def match_summary_frame(t: Tables) -> DataFrame:
                               & F.coalesce("under_pressure", F.lit(False))).alias("under_pressure_passes"),
                    F.count_if("is_progressive_carry").alias("progressive_carries"),
                    F.min("league").alias("league"), F.min("season").alias("season")))
-    summary = E.match_event_summary(counts, t.event_fixtures, t.name_aliases,
+    summary = E.match_event_summary(counts, t.event_fixtures, t.aliases,
                                     extra_keys=())
     slices = counts.groupBy("match_id").agg(F.min("league").alias("league"),
                                             F.min("season").alias("season"))
@@ -407,14 +407,14 @@ class Links:
 
     def __init__(self, spark: SparkSession, root: str):
         t = self.t = Tables(spark, root)
-        self.sides = L.lineup_sides(t.lineup_entries, t.name_aliases)
+        self.sides = L.lineup_sides(t.lineup_entries, t.aliases)
         self.flagged = L.flag_links(L.link_matches(t.current_matches), self.sides)
         self.linked = L.linked_sides(self.flagged)
-        rows = L.player_rows(pick_fetch(t.player_games), t.name_aliases)
+        rows = L.player_rows(pick_fetch(t.player_games), t.aliases)
         self.player_flags = L.flag_player_links(rows, self.linked)
 
     def names(self) -> DataFrame:
-        return L._name_sets(self.t.lineup_entries, self.t.name_aliases, self.linked, self.player_flags)
+        return L._name_sets(self.t.lineup_entries, self.t.aliases, self.linked, self.player_flags)
 
 
 def match_link_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -455,4 +455,4 @@ def date_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def team_name_overlap(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return L.team_name_overlap(t.match_sheets, t.lineup_entries, t.name_aliases)
+    return L.team_name_overlap(t.match_sheets, t.lineup_entries, t.aliases)

@@ -66,7 +66,7 @@ def stored_tables(root: str) -> dict[str, tuple[str, T.StructType]]:
 
 def earliest_fetch_conformed(t: Tables, table: str) -> DataFrame:
     raw_name, conform, _ = SOURCES[table]
-    return conform(pick_fetch(t.raw(raw_name), latest=False), t.name_aliases)
+    return conform(pick_fetch(t.raw(raw_name), latest=False), t.aliases)
 
 
 def ingest_table(t: Tables, store: str, table: str) -> DataFrame:
@@ -130,7 +130,7 @@ def ingest(t: Tables, store: str, leagues: Sequence[str], seasons: Sequence[str]
         raw = t.raw(raw_name).join(F.broadcast(chosen), S.SLICE, "left_semi")
         path = stored_path(store, table)
         try:
-            df = conform(pick_fetch(raw, latest=False), t.name_aliases)
+            df = conform(pick_fetch(raw, latest=False), t.aliases)
             status = S.append_new_slices(df, path)
         except Exception:
             # Report the item and carry on with the others.
@@ -231,7 +231,7 @@ def reload_slices(spark: SparkSession, root: str) -> DataFrame:
     first = raw.groupBy(*S.SLICE).agg(F.min("fetched_at").alias("_first"))
     later = (raw.join(sized_broadcast(first), S.SLICE, "inner")
              .where(F.col("fetched_at") > F.col("_first")).drop("_first"))
-    newest = C.conform_matches(pick_fetch(later), t.name_aliases)
+    newest = C.conform_matches(pick_fetch(later), t.aliases)
     S.replace_slices(newest, stored_path(store, "matches"))
     return read_back(spark, store, "matches")
 
@@ -261,7 +261,7 @@ def export_season(spark: SparkSession, root: str, season: str = "2023") -> DataF
 
 
 def _standings_from(t: Tables, latest: bool) -> DataFrame:
-    matches = C.conform_matches(pick_fetch(t.match_sheets, latest=latest), t.name_aliases)
+    matches = C.conform_matches(pick_fetch(t.match_sheets, latest=latest), t.aliases)
     return M.league_standings(M.team_matches(C.stage_matches(matches)))
 
 

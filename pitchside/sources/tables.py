@@ -51,10 +51,15 @@ class Tables:
 
     # Conformed and staged views -------------------------------------------------
 
+    @cached_property
+    def aliases(self) -> C.AliasLookup:
+        """The alias table, prepared once for every name lookup of these tables."""
+        return C.alias_lookup(self.name_aliases)
+
     @cached_property
     def current_matches(self) -> DataFrame:
         """Conformed match rows of each slice's latest fetch."""
-        return C.conform_matches(pick_fetch(self.match_sheets), self.name_aliases)
+        return C.conform_matches(pick_fetch(self.match_sheets), self.aliases)
 
     @cached_property
     def stage_matches(self) -> DataFrame:
@@ -63,7 +68,7 @@ class Tables:
     @cached_property
     def current_players(self) -> DataFrame:
         """Conformed player rows of each slice's latest fetch."""
-        return C.conform_players(pick_fetch(self.player_games), self.name_aliases)
+        return C.conform_players(pick_fetch(self.player_games), self.aliases)
 
     @cached_property
     def stage_player_stats(self) -> DataFrame:
@@ -71,7 +76,7 @@ class Tables:
 
     @cached_property
     def conform_lineups(self) -> DataFrame:
-        return C.conform_lineups(self.lineup_entries, self.name_aliases)
+        return C.conform_lineups(self.lineup_entries, self.aliases)
 
     @cached_property
     def stage_lineups(self) -> DataFrame:
