@@ -1,6 +1,7 @@
 """Scalar column helpers: rounding, safe ratios, name folding, lenient casts."""
 
 from pitchside.functions.columns import (
+    count_pct,
     fold_accents,
     fold_name,
     mean_of_rounded,
@@ -14,6 +15,7 @@ from pitchside.functions.columns import (
 )
 
 __all__ = [
+    "count_pct",
     "fold_accents",
     "fold_name",
     "mean_of_rounded",

@@ -54,6 +54,17 @@ def ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))
 
 
+def count_pct(num: ColumnOrName, den: ColumnOrName, digits: int = 1) -> Column:
+    """``num / den × 100`` of two counts, rounded half away from zero to
+    ``digits`` places in integer arithmetic, so a percentage that lies
+    exactly on a tie is never pushed down by binary fractions. NULL when
+    ``den`` is 0 or NULL."""
+    n, d = col(num).cast("long"), col(den).cast("long")
+    scale = 10 ** digits
+    q = F.floor((n * F.lit(200 * scale) + d) / (d * F.lit(2)))
+    return F.when(d > 0, q.cast("double") / F.lit(float(scale)))
+
+
 def nan_to_null(c: ColumnOrName) -> Column:
     c = col(c)
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)

@@ -44,7 +44,7 @@ def pick_fetch(df: DataFrame, latest: bool = True, slice_cols=("league", "season
     """
     pick = F.max(ts) if latest else F.min(ts)
     marks = df.groupBy(*slice_cols).agg(pick.alias(ts))
-    return df.join(sized_broadcast(marks), [*slice_cols, ts], "left_semi")
+    return df.join(sized_broadcast(marks), [*slice_cols, ts], "left_semi").select(*df.columns)
 
 
 def order_nulls_last(*specs: tuple[str, bool]) -> list[Column]:

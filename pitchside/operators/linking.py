@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import ratio, rnd, strip_space
+from pitchside.functions.columns import count_pct, strip_space
 from pitchside.operators.conform import normalize_team_names
 
 
 def _pct(num: str, den: str) -> Column:
-    return rnd(ratio(num, den) * 100, 1)
+    return count_pct(num, den, 1)
 
 
 def lineup_date(game: str = "game", date: str = "date") -> Column:
@@ -93,7 +93,7 @@ def player_rows(players_current: DataFrame, aliases: DataFrame) -> DataFrame:
 def flag_player_links(rows: DataFrame, linked: DataFrame) -> DataFrame:
     hit = linked.select("date", "team", F.lit(True).alias("_hit"))
     j = rows.join(hit, ["date", "team"], "left")
-    return j.withColumn("linked", F.coalesce("_hit", F.lit(False))).drop("_hit")
+    return j.select(*rows.columns, F.coalesce("_hit", F.lit(False)).alias("linked"))
 
 
 def player_link_rate(flagged_rows: DataFrame) -> DataFrame:
@@ -177,7 +177,7 @@ def date_overlap(current_matches: DataFrame, lineups_raw: DataFrame,
     g = j.groupBy("league", "season").agg(
         F.count_if(m & lu).alias("both"), F.count_if(m & ~lu).alias("match_only"),
         F.count_if(~m & lu).alias("lineup_only"))
-    pct = F.coalesce(rnd(ratio("both", F.col("both") + F.col("match_only")) * 100, 1), F.lit(0.0))
+    pct = F.coalesce(count_pct("both", F.col("both") + F.col("match_only"), 1), F.lit(0.0))
     g = g.withColumn("overlap_pct", pct)
     verdict = (F.when(F.col("overlap_pct") >= viable, "VIABLE")
                .when(F.col("overlap_pct") >= partial, "PARTIAL").otherwise("PROBLEMATIC"))

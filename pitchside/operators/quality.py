@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchside.functions.columns import ratio, rnd
+from pitchside.functions.columns import count_pct, ratio
 
 
 def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
@@ -125,7 +125,7 @@ def column_profile(tables: Mapping[str, DataFrame], required: Mapping[str, Seque
         g = df.agg(*aggs)
         parts.append(g.select("__rows", F.inline(F.array(*structs))))
     out = _union_all(parts)
-    pct = rnd(ratio("null_rows", "__rows") * 100, 1)
+    pct = count_pct("null_rows", "__rows", 1)
     return out.select("table_name", "column_name", "present", "data_type", "null_rows",
                       pct.alias("null_pct"),
                       F.coalesce(pct >= warn_pct, F.lit(False)).alias("warning"))

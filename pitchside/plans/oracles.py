@@ -662,3 +662,319 @@ SELECT *, coalesce({rdiv('"both" * 100', '"both" + match_only', 1)}, 0.0) AS ove
             WHEN coalesce({rdiv('"both" * 100', '"both" + match_only', 1)}, 0.0) >= 70 THEN 'PARTIAL'
             ELSE 'PROBLEMATIC' END AS verdict
 FROM g"""
+
+
+def _name(c: str) -> str:
+    return rf"lower(regexp_replace({c}, '^\s+|\s+$', '', 'g'))"
+
+
+PLAYER_LINKS = f"""{LINKS},
+{_latest('player_games', 'pg_cur')},
+linked AS (SELECT date, home_team AS team FROM flagged WHERE home_linked AND away_linked
+           UNION SELECT date, away_team FROM flagged WHERE home_linked AND away_linked),
+pr AS (SELECT p.* REPLACE (coalesce(a.canonical, {_fold('p.team')}) AS team), substr(p.game, 1, 10) AS date
+       FROM pg_cur p LEFT JOIN aliases a ON a.alias = {_fold('p.team')}),
+prf AS (SELECT pr.*, EXISTS (SELECT 1 FROM linked l WHERE l.date = pr.date AND l.team = pr.team) AS linked
+        FROM pr)"""
+
+PLAYER_LINK_RATE_SQL = f"""WITH {PLAYER_LINKS}
+SELECT league, season, count(*) AS player_rows, count(*) FILTER (WHERE linked) AS linked_rows,
+       {rdiv('count(*) FILTER (WHERE linked) * 100', 'count(*)', 1)} AS link_pct
+FROM prf GROUP BY league, season"""
+
+ORPHAN_PLAYER_ROWS_SQL = f"""WITH {PLAYER_LINKS}
+SELECT * EXCLUDE (linked) FROM prf WHERE NOT linked"""
+
+NAME_SETS = f"""{PLAYER_LINKS},
+lu AS (SELECT l.league, coalesce(split_part(l.game, ' ', 1), CAST(l.date AS VARCHAR)) AS date,
+              coalesce(a.canonical, {_fold('l.team')}) AS team, {_name('l.player')} AS name
+       FROM lineup_entries l LEFT JOIN aliases a ON a.alias = {_fold('l.team')}),
+ln AS (SELECT DISTINCT league, name FROM lu WHERE EXISTS (SELECT 1 FROM linked k WHERE k.date = lu.date AND k.team = lu.team)),
+pn AS (SELECT DISTINCT league, {_name('player')} AS name FROM prf WHERE linked),
+names AS (SELECT coalesce(ln.league, pn.league) AS league, coalesce(ln.name, pn.name) AS name,
+                 ln.name IS NOT NULL AS in_lineups, pn.name IS NOT NULL AS in_players
+          FROM ln FULL OUTER JOIN pn ON ln.league IS NOT DISTINCT FROM pn.league AND ln.name = pn.name),
+overlap AS (SELECT league, count(*) FILTER (WHERE in_lineups) AS lineup_names,
+                   count(*) FILTER (WHERE in_players) AS player_names,
+                   count(*) FILTER (WHERE in_lineups AND in_players) AS overlap,
+                   {rdiv('count(*) FILTER (WHERE in_lineups AND in_players) * 100', 'count(*) FILTER (WHERE in_lineups)', 1)} AS overlap_pct
+            FROM names GROUP BY league)"""
+
+PLAYER_NAME_OVERLAP_SQL = f"WITH {NAME_SETS}\nSELECT * FROM overlap"
+
+LINEUP_ONLY_NAMES_SQL = f"WITH {NAME_SETS}\nSELECT league, name FROM names WHERE in_lineups AND NOT in_players"
+
+LINK_SCORECARD_SQL = f"""WITH {NAME_SETS},
+m AS (SELECT league, count(*) FILTER (WHERE home_linked AND away_linked) AS ml, count(*) AS mn
+      FROM flagged GROUP BY league),
+p AS (SELECT league, count(*) FILTER (WHERE linked) AS pl, count(*) AS pn FROM prf GROUP BY league),
+j AS (SELECT m.league, coalesce({rdiv('m.ml * 100', 'm.mn', 1)}, 0.0) AS match_rate,
+             coalesce({rdiv('p.pl * 100', 'p.pn', 1)}, 0.0) AS player_rate,
+             coalesce(o.overlap_pct, 0.0) AS name_overlap
+      FROM m LEFT JOIN p ON m.league = p.league LEFT JOIN overlap o ON m.league = o.league)
+SELECT *, match_rate >= 95 AND player_rate >= 90 AS passed, name_overlap < 50 AS name_warning FROM j"""
+
+UNMATCHED_MATCHES_SQL = f"""WITH {LINKS},
+bad AS (SELECT * FROM flagged WHERE NOT (home_linked AND away_linked)),
+c AS (SELECT date, list_sort(list(DISTINCT team)) AS candidates FROM sides
+      WHERE date IN (SELECT date FROM bad) AND team IS NOT NULL GROUP BY date)
+SELECT b.date, b.home_team, b.away_team, b.league, b.season,
+       CASE WHEN NOT b.home_linked AND NOT b.away_linked THEN 'both'
+            WHEN NOT b.home_linked THEN 'home' ELSE 'away' END AS missing_side,
+       coalesce(c.candidates, CAST([] AS VARCHAR[])) AS candidates
+FROM bad b LEFT JOIN c ON b.date = c.date"""
+
+TEAM_NAME_OVERLAP_SQL = f"""WITH {ALIASES},
+mn AS (SELECT DISTINCT league, season, name FROM (
+         SELECT league, season, home_team AS name FROM match_sheets
+         UNION ALL SELECT league, season, away_team FROM match_sheets) WHERE name IS NOT NULL),
+ln AS (SELECT DISTINCT l.league, l.season, coalesce(a.canonical, {_fold('l.team')}) AS name
+       FROM lineup_entries l LEFT JOIN aliases a ON a.alias = {_fold('l.team')}),
+j AS (SELECT mn.*, EXISTS (SELECT 1 FROM ln WHERE ln.league = mn.league AND ln.season = mn.season
+                           AND ln.name = mn.name) AS found FROM mn),
+g AS (SELECT league, season, count(*) AS match_names, count(*) FILTER (WHERE found) AS found,
+             {rdiv('count(*) FILTER (WHERE found) * 100', 'count(*)', 1)} AS found_pct,
+             list_sort(list(name) FILTER (WHERE NOT found)) AS missing
+      FROM j GROUP BY league, season)
+SELECT league, season, match_names, found, found_pct,
+       CASE WHEN found_pct < 80 THEN missing[1:10] END AS missing_sample FROM g"""
+
+SEASON_COVERAGE_SQL = """WITH links AS (SELECT DISTINCT league, competition_id FROM source_coverage),
+years AS (SELECT DISTINCT competition_id, trim(split_part(season_name, '/', 1)) AS year FROM competitions),
+o AS (SELECT l.league, list_sort(list(DISTINCT y.year) FILTER (WHERE y.year IS NOT NULL)) AS offered
+      FROM links l LEFT JOIN years y ON l.competition_id = y.competition_id GROUP BY l.league),
+w AS (SELECT ['2014','2015','2016','2017','2018','2019','2020','2021','2022','2023','2024'] AS wanted)
+SELECT o.league, o.offered, CAST(11 AS BIGINT) AS wanted_count,
+       list_sort(list_intersect(o.offered, w.wanted)) AS shared,
+       list_sort(list_filter(o.offered, lambda x: NOT list_contains(w.wanted, x))) AS offered_only
+FROM o, w"""
+
+COLUMN_PROFILE_SQL = """WITH t AS (
+  SELECT 'match_sheets' AS table_name, 'home_team' AS column_name, 'string' AS data_type,
+         count(*) FILTER (WHERE home_team IS NULL) AS n, count(*) AS rows FROM match_sheets
+  UNION ALL SELECT 'match_sheets', 'away_team', 'string', count(*) FILTER (WHERE away_team IS NULL), count(*) FROM match_sheets
+  UNION ALL SELECT 'match_sheets', 'home_xg', 'double', count(*) FILTER (WHERE home_xg IS NULL OR isnan(home_xg)), count(*) FROM match_sheets
+  UNION ALL SELECT 'match_sheets', 'away_xg', 'double', count(*) FILTER (WHERE away_xg IS NULL OR isnan(away_xg)), count(*) FROM match_sheets
+  UNION ALL SELECT 'player_games', 'player', 'string', count(*) FILTER (WHERE player IS NULL), count(*) FROM player_games
+  UNION ALL SELECT 'player_games', 'team', 'string', count(*) FILTER (WHERE team IS NULL), count(*) FROM player_games
+  UNION ALL SELECT 'player_games', 'xg', 'double', count(*) FILTER (WHERE xg IS NULL OR isnan(xg)), count(*) FROM player_games
+  UNION ALL SELECT 'player_games', 'xa', 'double', count(*) FILTER (WHERE xa IS NULL OR isnan(xa)), count(*) FROM player_games
+  UNION ALL SELECT 'player_games', 'xg_chain', 'double', count(*) FILTER (WHERE xg_chain IS NULL OR isnan(xg_chain)), count(*) FROM player_games
+  UNION ALL SELECT 'player_games', 'xg_buildup', 'double', count(*) FILTER (WHERE xg_buildup IS NULL OR isnan(xg_buildup)), count(*) FROM player_games
+  UNION ALL SELECT 'player_games', 'minutes', 'bigint', count(*) FILTER (WHERE minutes IS NULL), count(*) FROM player_games
+  UNION ALL SELECT 'lineup_entries', 'player', 'string', count(*) FILTER (WHERE player IS NULL), count(*) FROM lineup_entries
+  UNION ALL SELECT 'lineup_entries', 'team', 'string', count(*) FILTER (WHERE team IS NULL), count(*) FROM lineup_entries
+  UNION ALL SELECT 'lineup_entries', 'position', 'string', count(*) FILTER (WHERE position IS NULL), count(*) FROM lineup_entries
+  UNION ALL SELECT 'lineup_entries', 'fouls_committed', 'string', count(*) FILTER (WHERE fouls_committed IS NULL), count(*) FROM lineup_entries
+  UNION ALL SELECT 'lineup_entries', 'fouls_suffered', 'string', count(*) FILTER (WHERE fouls_suffered IS NULL), count(*) FROM lineup_entries
+  UNION ALL SELECT 'lineup_entries', 'saves', 'string', count(*) FILTER (WHERE saves IS NULL), count(*) FROM lineup_entries)
+SELECT table_name, column_name, TRUE AS present, data_type, n AS null_rows,
+       """ + rdiv("n * 100", "rows", 1) + """ AS null_pct,
+       coalesce(""" + rdiv("n * 100", "rows", 1) + """ >= 5, FALSE) AS warning
+FROM t"""
+
+SOURCE_HEALTH_SQL = f"""WITH {_latest('match_sheets', 'm')}, {_latest('player_games', 'p')},
+c AS (SELECT 'matches' AS source, league, count(*) AS n FROM m WHERE season = '2023' GROUP BY league
+      UNION ALL SELECT 'players', league, count(*) FROM p WHERE season = '2023' GROUP BY league
+      UNION ALL SELECT 'lineups', league, count(*) FROM lineup_entries WHERE season = '2023' GROUP BY league),
+lg AS (SELECT DISTINCT league FROM c),
+src AS (SELECT * FROM (VALUES ('matches', 100, 'FAIL'), ('players', 3000, 'WARN'), ('lineups', 5000, 'FAIL'))
+        s(source, minimum, empty))
+SELECT lg.league, src.source, CAST(coalesce(c.n, 0) AS BIGINT) AS rows,
+       CASE WHEN coalesce(c.n, 0) = 0 THEN src.empty WHEN c.n >= src.minimum THEN 'PASS' ELSE 'WARN' END AS status
+FROM lg CROSS JOIN src LEFT JOIN c ON c.league = lg.league AND c.source = src.source"""
+
+WINNING_RADAR_SQL = f"""{WITH_PROFILES},
+g AS (SELECT league, avg(avg_xg_for) AS xg, avg(avg_goals_scored) / NULLIF(avg(avg_xg_for), 0) AS fin,
+             10.0 / NULLIF(avg(avg_ppda), 0) AS press, avg(avg_deep_completions) AS deep,
+             1.0 / NULLIF(avg(avg_xg_against), 0) AS def
+      FROM wp WHERE match_result = 'win' GROUP BY league),
+s AS (SELECT league,
+        CASE WHEN xg > 0 THEN greatest(0.0, least(100.0, (xg - 0.5) / 1.5 * 100)) END AS xg_score,
+        CASE WHEN fin > 0 THEN greatest(0.0, least(100.0, (fin - 0.7) / 0.8 * 100)) END AS finishing_score,
+        CASE WHEN press > 0 THEN greatest(0.0, least(100.0, (press - 0.6) / 1.4 * 100)) END AS pressing_score,
+        CASE WHEN deep > 0 THEN greatest(0.0, least(100.0, (deep - 4.0) / 12.0 * 100)) END AS deep_score,
+        CASE WHEN def > 0 THEN greatest(0.0, least(100.0, (def - 0.4) / 1.1 * 100)) END AS defence_score
+      FROM g)
+SELECT * FROM s WHERE (xg_score IS NOT NULL)::INT + (finishing_score IS NOT NULL)::INT
+  + (pressing_score IS NOT NULL)::INT + (deep_score IS NOT NULL)::INT + (defence_score IS NOT NULL)::INT >= 3"""
+
+
+def _fit(x: str, y: str, points: int, r2_digits: int | None, src: str, extra: str = "") -> str:
+    r2 = "CASE WHEN regr_syy(y, x) = 0 THEN 0.0 ELSE regr_r2(y, x) END"
+    r2 = rdbl(r2, r2_digits) if r2_digits is not None else r2
+    return f"""f AS (SELECT {extra}regr_count(y, x) AS n, regr_sxx(y, x) AS sxx, regr_slope(y, x) AS slope,
+             regr_intercept(y, x) AS intercept, {r2} AS r2,
+             min(x) FILTER (WHERE y IS NOT NULL) AS lo, max(x) FILTER (WHERE y IS NOT NULL) AS hi
+      FROM (SELECT {x} AS x, {y} AS y{', fit_name' if extra else ''} FROM {src}) {'GROUP BY fit_name' if extra else ''}),
+g AS (SELECT *, n >= 3 AND sxx > 0 AS ok FROM f)
+SELECT {extra}CAST(n AS BIGINT) AS pairs, CASE WHEN ok THEN slope END AS slope,
+       CASE WHEN ok THEN intercept END AS intercept, CASE WHEN ok THEN r2 END AS r_squared,
+       CASE WHEN ok THEN list_transform(range({points}), lambda i: lo + i * ((hi - lo) / {points - 1}.0)) END AS trend_x,
+       CASE WHEN ok THEN list_transform(range({points}), lambda i: intercept + slope * (lo + i * ((hi - lo) / {points - 1}.0))) END AS trend_y
+FROM g"""
+
+
+LINEAR_FIT_SQL = f"""{WITH_STANDINGS},
+tc AS ({TEAM_CONVERSION_SELECT}),
+st AS (SELECT 'xg_volume' AS fit_name, total_xg_for AS x, win_rate_pct AS y FROM tc
+       UNION ALL SELECT 'conversion', conversion_rate, win_rate_pct FROM tc),
+{_fit('x', 'y', 60, 3, 'st', extra='fit_name, ')}"""
+
+CONCENTRATION_FIT_SQL = TOP_SCORER_SHARE_SQL.replace(
+    "\nSELECT r.team", ",\ntss AS (SELECT r.team", 1) + f"),\n{_fit('top_scorer_pct', 'win_rate_pct', 100, None, 'tss')}"
+
+TOP_ACCUMULATORS_SQL = f"""{WITH_PLAYERS},
+s AS (SELECT max(season) AS season FROM pp),
+cand AS (SELECT pp.*, ls.win_rate FROM pp JOIN ls ON pp.team = ls.team AND pp.league = ls.league
+           AND pp.season = ls.season
+         WHERE pp.season = (SELECT season FROM s) AND pp.match_appearances >= 5 AND pp.total_xg > 0
+           AND pp.league IN ('la_liga', 'premier_league', 'serie_a') AND ls.win_rate >= 0.5),
+b AS (SELECT CASE WHEN count(*) FILTER (WHERE win_rate >= 0.55) BETWEEN 1 AND 4 THEN 0.5 ELSE 0.55 END AS bar FROM cand)
+SELECT player_name, team, league, total_xg, total_goals,
+       {rdbl(ddiv('total_goals', 'total_xg'), 2)} AS conversion_rate, match_appearances
+FROM cand WHERE win_rate >= (SELECT bar FROM b)
+ORDER BY total_xg DESC NULLS LAST, player_name, team, league LIMIT 10"""
+
+# Loads ------------------------------------------------------------------------------
+
+WRITE_BRONZE_SQL = "SELECT * FROM match_sheets"
+
+EARLIEST_MATCHES = f"""{ALIASES},
+{_latest('match_sheets', 'ms_first', 'min')},
+{_conform_matches('ms_first', 'first_matches')}"""
+
+INGEST_MATCH_SHEETS_SQL = f"WITH {EARLIEST_MATCHES}\nSELECT * FROM first_matches"
+
+READ_SLICE_SQL = f"""WITH {EARLIEST_MATCHES}
+SELECT * FROM first_matches WHERE league = 'la_liga' AND season = '2023'"""
+
+INGEST_PLAYER_GAMES_SQL = f"""WITH {ALIASES},
+{_latest('player_games', 'pg_first', 'min')},
+{_conform_players('pg_first', 'first_players')}
+SELECT * FROM first_players"""
+
+INGEST_LINEUPS_SQL = (CONFORM_LINEUPS_SQL.replace(
+    "lu_fold AS (SELECT *, ", "lu_first AS (SELECT r.* FROM lineup_entries r JOIN (SELECT league, season, "
+    "min(fetched_at) AS _f FROM lineup_entries GROUP BY league, season) x ON r.league = x.league AND "
+    "r.season = x.season AND r.fetched_at = x._f),\nlu_fold AS (SELECT *, ", 1)
+    .replace("FROM lineup_entries),\nconf_lineups", "FROM lu_first),\nconf_lineups", 1))
+
+SLICE_INVENTORY_SQL = f"""WITH
+{_latest('match_sheets', 'm', 'min')}, {_latest('player_games', 'p', 'min')}, {_latest('lineup_entries', 'l', 'min')}
+SELECT 'matches' AS table_name, league, season, count(*) AS rows FROM m GROUP BY league, season
+UNION ALL SELECT 'player_stats', league, season, count(*) FROM p GROUP BY league, season
+UNION ALL SELECT 'lineups', league, season, count(*) FROM l GROUP BY league, season"""
+
+RESUME_BACKFILL_SQL = SLICE_INVENTORY_SQL
+
+INGEST_STATUS_SQL = """WITH f AS (
+  SELECT 'matches' AS table_name, league, season, fetched_at, count(*) AS rows FROM match_sheets GROUP BY ALL
+  UNION ALL SELECT 'player_stats', league, season, fetched_at, count(*) FROM player_games GROUP BY ALL
+  UNION ALL SELECT 'lineups', league, season, fetched_at, count(*) FROM lineup_entries GROUP BY ALL)
+SELECT table_name, league, season, fetched_at, rows,
+       CASE WHEN fetched_at = min(fetched_at) OVER (PARTITION BY table_name, league, season)
+            THEN 'loaded' ELSE 'skipped' END AS status
+FROM f"""
+
+INGEST_SELECTED_SLICES_SQL = """WITH chosen AS (SELECT * FROM (VALUES ('la_liga', '2023'), ('continental_cup', '2023')) c(league, season)),
+tabs AS (SELECT * FROM (VALUES ('matches'), ('player_stats'), ('lineups')) t(table_name)),
+n AS (
+  SELECT 'matches' AS table_name, league, season, count(*) AS rows FROM match_sheets r
+    WHERE fetched_at = (SELECT min(fetched_at) FROM match_sheets x WHERE x.league = r.league AND x.season = r.season)
+    GROUP BY league, season
+  UNION ALL SELECT 'player_stats', league, season, count(*) FROM player_games r
+    WHERE fetched_at = (SELECT min(fetched_at) FROM player_games x WHERE x.league = r.league AND x.season = r.season)
+    GROUP BY league, season
+  UNION ALL SELECT 'lineups', league, season, count(*) FROM lineup_entries r
+    WHERE fetched_at = (SELECT min(fetched_at) FROM lineup_entries x WHERE x.league = r.league AND x.season = r.season)
+    GROUP BY league, season)
+SELECT tabs.table_name, chosen.league, chosen.season, CAST(coalesce(n.rows, 0) AS BIGINT) AS rows,
+       CASE WHEN n.rows IS NULL THEN 'missing' ELSE 'loaded' END AS status
+FROM tabs CROSS JOIN chosen LEFT JOIN n ON n.table_name = tabs.table_name AND n.league = chosen.league
+  AND n.season = chosen.season"""
+
+RELOAD_SLICES_SQL = f"WITH {STAGE}\nSELECT * FROM cur_matches"
+REPLACE_TABLE_SQL = RELOAD_SLICES_SQL
+
+EXPORT_SEASON_SQL = f"{WITH_STANDINGS}\nSELECT * FROM ls WHERE season = '2023'"
+
+UPSERT_SERVING_STANDINGS_SQL = (
+    f"{WITH_STANDINGS},\n"
+    + STAGE.replace(ALIASES + ",\n", "", 1)
+    .replace("ms_cur", "ms_old").replace("max(fetched_at)", "min(fetched_at)")
+    .replace("cur_matches", "old_matches").replace("stg_matches", "old_stg")
+    .replace("tm_sides", "old_sides").replace("team_matches", "old_tm")
+    + ",\nold_ls AS (" + STANDINGS_SELECT.replace("FROM team_matches", "FROM old_tm") + ")\n"
+    + """SELECT * FROM old_ls WHERE NOT EXISTS (SELECT 1 FROM ls WHERE ls.season = '2024' AND ls.team = old_ls.team
+           AND ls.league = old_ls.league AND ls.season = old_ls.season)
+UNION ALL SELECT * FROM ls WHERE season = '2024'""")
+
+MATCH_SUMMARY_SQL = f"""WITH {ALIASES},
+cov AS (SELECT DISTINCT ON (competition_id, season_id) * FROM source_coverage),
+ev AS (SELECT e.*, c.league, c.season FROM match_events e JOIN cov c
+         ON e.competition_id = c.competition_id AND e.season_id = c.season_id),
+flagged AS (SELECT e.match_id, e.team, e.league, e.season, e.type = 'Pressure' AS pr,
+                   (e.type = 'Pass' AND coalesce(e.under_pressure, FALSE)) AS up,
+                   coalesce({PROGRESSIVE}, FALSE) AS pc FROM ev e),
+q AS (SELECT * FROM flagged WHERE pr OR up OR pc),
+sl AS (SELECT match_id, min(league) AS league, min(season) AS season FROM q GROUP BY match_id),
+s AS (SELECT q.match_id, CAST(f.match_date AS VARCHAR) AS match_date, f.home_team AS h, f.away_team AS a,
+        count(*) FILTER (WHERE pr AND q.team = f.home_team) AS home_pressures,
+        count(*) FILTER (WHERE pr AND q.team = f.away_team) AS away_pressures,
+        count(*) FILTER (WHERE up AND q.team = f.home_team) AS home_under_pressure_passes,
+        count(*) FILTER (WHERE up AND q.team = f.away_team) AS away_under_pressure_passes,
+        count(*) FILTER (WHERE pc AND q.team = f.home_team) AS home_progressive_carries,
+        count(*) FILTER (WHERE pc AND q.team = f.away_team) AS away_progressive_carries
+      FROM q JOIN event_fixtures f ON q.match_id = f.match_id
+      GROUP BY q.match_id, f.match_date, f.home_team, f.away_team)
+SELECT s.match_id, s.match_date, coalesce(ah.canonical, {_fold('s.h')}) AS home_team,
+       coalesce(aa.canonical, {_fold('s.a')}) AS away_team, sl.league, sl.season,
+       home_pressures, away_pressures, home_under_pressure_passes, away_under_pressure_passes,
+       home_progressive_carries, away_progressive_carries
+FROM s JOIN sl ON s.match_id = sl.match_id
+LEFT JOIN aliases ah ON ah.alias = {_fold('s.h')} LEFT JOIN aliases aa ON aa.alias = {_fold('s.a')}"""
+
+INGEST_EVENTS_SQL = f"""WITH cov AS (SELECT DISTINCT ON (competition_id, season_id) * FROM source_coverage)
+SELECT e.event_id, e.match_id, e.team, e.type, e.under_pressure, e.location, e.carry_end_location,
+       coalesce({PROGRESSIVE}, FALSE) AS is_progressive_carry, c.league, c.season
+FROM match_events e JOIN cov c ON e.competition_id = c.competition_id AND e.season_id = c.season_id"""
+
+APPEND_NEW_SLICES_STREAM_SQL = f"""WITH {_latest('match_sheets', 'first', 'min')}
+SELECT * FROM first"""
+
+MATCH_EVENT_COUNTS_STREAM_SQL = (
+    MATCH_EVENT_SUMMARY_SQL.split("\nSELECT s.match_id")[0]
+    + "\nSELECT match_id, home_pressures, away_pressures, home_under_pressure_passes, "
+      "away_under_pressure_passes, home_progressive_carries, away_progressive_carries FROM s")
+
+RUN_DATA_TESTS_SQL = f"""WITH {STAGE},
+{STAGED_PLAYERS},
+{STAGED_LINEUPS},
+nn AS ({CHECK_NOT_NULL_SQL.split('nn AS (', 1)[1].split(')' + chr(10) + 'SELECT table_name', 1)[0]})
+SELECT 'not_null_' || replace(table_name, 'stage_', 'stg_') || '_' || column_name AS test_name, null_rows AS failing_rows FROM nn
+UNION ALL SELECT 'accepted_values_stg_matches_result',
+       count(*) FILTER (WHERE result IS NULL OR result NOT IN ('home_win', 'away_win', 'draw')) FROM stg_matches
+UNION ALL SELECT 'assert_no_negative_xg', count(*) FILTER (WHERE home_xg < 0 OR away_xg < 0) FROM stg_matches
+UNION ALL SELECT 'assert_match_has_two_teams', count(*) FROM (
+  SELECT 1 FROM team_matches GROUP BY match_date, team, league, season HAVING count(*) > 1)"""
+
+BUILD_MODELS_SQL = f"""WITH {STAGE},
+{STAGED_PLAYERS},
+{STAGED_LINEUPS},
+{H2H},
+{PP_CTES},
+ls AS ({STANDINGS_SELECT}),
+wp AS ({PROFILES_SELECT})
+SELECT 'stage_matches' AS model, count(*) AS rows FROM stg_matches
+UNION ALL SELECT 'stage_player_stats', count(*) FROM stg_players
+UNION ALL SELECT 'stage_lineups', count(*) FROM stg_lineups
+UNION ALL SELECT 'team_matches', count(*) FROM team_matches
+UNION ALL SELECT 'winning_matches', count(*) FROM team_matches WHERE match_result = 'win'
+UNION ALL SELECT 'head_to_head', count(*) FROM h2h
+UNION ALL SELECT 'head_to_head_rates', count(*) FROM h2h
+UNION ALL SELECT 'league_standings', count(*) FROM ls
+UNION ALL SELECT 'winning_profiles', count(*) FROM wp
+UNION ALL SELECT 'player_performance', count(*) FROM pp
+UNION ALL SELECT 'tactical_analysis', count(*) FROM ls
+UNION ALL SELECT 'team_comparison', count(*) FROM ls"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitchside.plans import jobs
+from pitchside.plans import jobs, loads
 from pitchside.plans import oracles as O
 from tests.compare import compare, duck
 
@@ -68,6 +68,36 @@ CASES = {
     "latest_rating": (jobs.latest_rating, O.LATEST_RATING_SQL),
     "match_link_rate": (jobs.match_link_rate, O.MATCH_LINK_RATE_SQL),
     "date_overlap": (jobs.date_overlap, O.DATE_OVERLAP_SQL),
+    "player_link_rate": (jobs.player_link_rate, O.PLAYER_LINK_RATE_SQL),
+    "orphan_player_rows": (jobs.orphan_player_rows, O.ORPHAN_PLAYER_ROWS_SQL),
+    "player_name_overlap": (jobs.player_name_overlap, O.PLAYER_NAME_OVERLAP_SQL),
+    "lineup_only_names": (jobs.lineup_only_names, O.LINEUP_ONLY_NAMES_SQL),
+    "link_scorecard": (jobs.link_scorecard, O.LINK_SCORECARD_SQL),
+    "unmatched_matches": (jobs.unmatched_matches, O.UNMATCHED_MATCHES_SQL),
+    "team_name_overlap": (jobs.team_name_overlap, O.TEAM_NAME_OVERLAP_SQL),
+    "season_coverage": (jobs.season_coverage, O.SEASON_COVERAGE_SQL),
+    "column_profile": (jobs.column_profile, O.COLUMN_PROFILE_SQL),
+    "source_health": (jobs.source_health, O.SOURCE_HEALTH_SQL),
+    "winning_radar": (jobs.winning_radar, O.WINNING_RADAR_SQL),
+    "linear_fit": (jobs.linear_fit, O.LINEAR_FIT_SQL),
+    "concentration_fit": (jobs.concentration_fit, O.CONCENTRATION_FIT_SQL),
+    "top_accumulators": (jobs.top_accumulators, O.TOP_ACCUMULATORS_SQL),
+    "write_bronze": (loads.write_bronze, O.WRITE_BRONZE_SQL),
+    "ingest_match_sheets": (loads.ingest_match_sheets, O.INGEST_MATCH_SHEETS_SQL),
+    "read_slice": (loads.read_slice, O.READ_SLICE_SQL),
+    "ingest_player_games": (loads.ingest_player_games, O.INGEST_PLAYER_GAMES_SQL),
+    "ingest_lineups": (loads.ingest_lineups, O.INGEST_LINEUPS_SQL),
+    "slice_inventory": (loads.slice_inventory, O.SLICE_INVENTORY_SQL),
+    "ingest_status": (loads.ingest_status, O.INGEST_STATUS_SQL),
+    "ingest_selected_slices": (loads.ingest_selected_slices, O.INGEST_SELECTED_SLICES_SQL),
+    "reload_slices": (loads.reload_slices, O.RELOAD_SLICES_SQL),
+    "replace_table": (loads.replace_table, O.REPLACE_TABLE_SQL),
+    "export_season": (loads.export_season, O.EXPORT_SEASON_SQL),
+    "upsert_serving_standings": (loads.upsert_serving_standings, O.UPSERT_SERVING_STANDINGS_SQL),
+    "match_summary": (loads.match_summary, O.MATCH_SUMMARY_SQL),
+    "ingest_events": (loads.ingest_events, O.INGEST_EVENTS_SQL),
+    "run_data_tests": (loads.run_data_tests, O.RUN_DATA_TESTS_SQL),
+    "build_models": (loads.build_models, O.BUILD_MODELS_SQL),
 }
 
 
