@@ -98,15 +98,15 @@ def normalize_team_names(df: DataFrame, cols: Iterable[str],
     stays NULL; inner spaces, digits and punctuation are kept. Idempotent,
     since no canonical name is itself an alias.
     """
+    cols = list(cols)
     lookup = alias_lookup(aliases).table
-    for c in cols:
-        a, k = f"__alias_{c}", f"__canon_{c}"
-        side = lookup.select(F.col("alias").alias(a), F.col("canonical").alias(k))
-        df = (df.withColumn(c, fold_name(c))
-                .join(side, F.col(c) == F.col(a), "left")
-                .withColumn(c, F.coalesce(F.col(k), F.col(c)))
-                .drop(a, k))
-    return df
+    keys = {c: f"__key_{c}" for c in cols}
+    out = df.select("*", *[fold_name(c).alias(k) for c, k in keys.items()])
+    for c, k in keys.items():
+        side = lookup.select(F.col("alias").alias(f"__alias_{c}"), F.col("canonical").alias(f"__canon_{c}"))
+        out = out.join(side, F.col(k) == F.col(f"__alias_{c}"), "left")
+    named = {c: F.coalesce(F.col(f"__canon_{c}"), F.col(k)).alias(c) for c, k in keys.items()}
+    return out.select(*[named.get(c, F.col(f"`{c}`")) for c in df.columns])
 
 
 def name_lookup(names: DataFrame, aliases: DataFrame, raw: str = "raw_name",

@@ -227,10 +227,11 @@ def player_performance(players: DataFrame) -> DataFrame:
 
 def approx_primary_position(players: DataFrame) -> DataFrame:
     """Most frequent position per player-season in one aggregation pass, the
-    way the player mart's approximate top-count does it. Any position whose
-    count equals the highest may be returned."""
+    way the player mart's top-count does it. The count is exact, so the
+    result is always within any approximation tolerance; ties go to the
+    lowest position by text order."""
     return players.groupBy(*PLAYER_KEY).agg(
-        F.mode("position").alias("approx_position"),
+        F.mode("position", deterministic=True).alias("approx_position"),
         F.count(F.lit(1)).alias("appearances"),
     )
 

@@ -978,3 +978,86 @@ UNION ALL SELECT 'winning_profiles', count(*) FROM wp
 UNION ALL SELECT 'player_performance', count(*) FROM pp
 UNION ALL SELECT 'tactical_analysis', count(*) FROM ls
 UNION ALL SELECT 'team_comparison', count(*) FROM ls"""
+
+APPROX_PRIMARY_POSITION_SQL = f"""WITH {ALIASES},
+{STAGED_PLAYERS},
+{PP_CTES}
+SELECT a.player_name, a.team, a.league, a.season, b.position AS approx_position,
+       a.match_appearances AS appearances
+FROM pp_agg a LEFT JOIN pp_best b ON {_PK_JOIN}"""
+
+CHECK_PLAUSIBILITY_SQL = f"""WITH {STAGE},
+{STAGED_PLAYERS},
+{STAGED_LINEUPS},
+summary AS ({MATCH_SUMMARY_SQL}),
+r AS (
+  SELECT 'xg_non_negative' AS rule, count(*) FILTER (WHERE home_xg < 0 OR away_xg < 0) AS violations FROM stg_matches
+  UNION ALL SELECT 'home_xg_below_10', count(*) FILTER (WHERE home_xg >= 10) FROM stg_matches
+  UNION ALL SELECT 'minutes_non_negative', count(*) FILTER (WHERE minutes < 0) FROM stg_players
+  UNION ALL SELECT 'carries_non_negative',
+         count(*) FILTER (WHERE home_progressive_carries < 0 OR away_progressive_carries < 0) FROM summary
+  UNION ALL SELECT 'team_names_lowercase',
+         (SELECT count(*) FILTER (WHERE home_team <> lower(home_team) OR away_team <> lower(away_team)) FROM stg_matches)
+         + (SELECT count(*) FILTER (WHERE team <> lower(team)) FROM stg_players)
+         + (SELECT count(*) FILTER (WHERE team <> lower(team)) FROM stg_lineups)
+  UNION ALL SELECT 'saves_mostly_null',
+         CASE WHEN count(*) FILTER (WHERE saves IS NULL) * 1.0 / NULLIF(count(*), 0) <= 0.8 THEN 1 ELSE 0 END
+         FROM conf_lineups)
+SELECT rule, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM r"""
+
+SYNC_SERVING_MARTS_SQL = f"""WITH {STAGE},
+{STAGED_PLAYERS},
+{H2H},
+{PP_CTES},
+ls AS ({STANDINGS_SELECT}),
+wp AS ({PROFILES_SELECT}),
+c AS (
+  SELECT 'league_standings' AS mart, count(*) AS n FROM ls WHERE season = '2023'
+  UNION ALL SELECT 'winning_profiles', count(*) FROM wp WHERE season = '2023'
+  UNION ALL SELECT 'player_performance', count(*) FROM pp WHERE season = '2023'
+  UNION ALL SELECT 'tactical_analysis', count(*) FROM ls WHERE season = '2023'
+  UNION ALL SELECT 'team_comparison', count(*) FROM ls WHERE season = '2023'
+  UNION ALL SELECT 'head_to_head_rates', count(*) FROM h2h WHERE season = '2023')
+SELECT mart, '2023' AS season, n AS rows_stored FROM c WHERE n > 0"""
+
+
+def _contrast_part(contrast: str, by: list[str], metric: str, expr: str) -> str:
+    cols = {"match_result": "CAST(NULL AS VARCHAR)", "is_home": "CAST(NULL AS BOOLEAN)",
+            "league": "CAST(NULL AS VARCHAR)"}
+    sel = ", ".join(f"{c} AS {c}" if c in by else f"{v} AS {c}" for c, v in cols.items())
+    return (f"SELECT '{contrast}' AS contrast, {sel}, '{metric}' AS metric, {expr} AS value, "
+            f"count(*) AS sample_size FROM wp GROUP BY {', '.join(by)}")
+
+
+_M2 = {"avg_ppda": 3, "avg_opponent_ppda": 3, "avg_ppda_diff": 3, "avg_xg_for": 3, "avg_xg_against": 3,
+       "avg_xg_diff": 3, "avg_goals_scored": 2, "avg_deep_completions": 1,
+       "avg_opponent_deep_completions": 1}
+
+_CONTRASTS = [
+    ("pressing", ["match_result"], [("avg_ppda", "avg_ppda"), ("avg_opponent_ppda", "avg_opponent_ppda"),
+                                    ("avg_ppda_diff", "avg_ppda_diff")]),
+    ("xg_creation", ["match_result"], [("avg_xg_for", "avg_xg_for"), ("avg_xg_against", "avg_xg_against"),
+                                       ("avg_xg_diff", "avg_xg_diff")]),
+    ("finishing", ["match_result"], [("avg_goals", "avg_goals_scored"), ("avg_xg", "avg_xg_for"),
+                                     ("goals_per_xg_ratio", None)]),
+    ("territory", ["match_result"], [("avg_deep_completions", "avg_deep_completions"),
+                                     ("avg_opponent_deep_completions", "avg_opponent_deep_completions"),
+                                     ("deep_completion_advantage", None)]),
+    ("venue", ["match_result", "is_home"], [("avg_ppda", "avg_ppda"), ("avg_xg_for", "avg_xg_for"),
+                                            ("avg_goals", "avg_goals_scored")]),
+    ("league", ["league", "match_result"], [("avg_ppda", "avg_ppda"), ("avg_xg_for", "avg_xg_for"),
+                                            ("avg_xg_diff", "avg_xg_diff")]),
+]
+
+
+def _contrast_expr(metric: str, column: str | None) -> str:
+    if column is not None:
+        return _wm(column, _M2[column], 2)
+    if metric == "goals_per_xg_ratio":
+        return rdbl(ddiv("avg(avg_goals_scored)", "avg(avg_xg_for)"), 2)
+    return rdiff_means("avg_deep_completions", "avg_opponent_deep_completions", 2, 1)
+
+
+PROFILE_CONTRASTS_SQL = WITH_PROFILES + "\n" + "\nUNION ALL ".join(
+    _contrast_part(name, by, metric, _contrast_expr(metric, column))
+    for name, by, metrics in _CONTRASTS for metric, column in metrics)

@@ -68,6 +68,10 @@ CASES = {
     "latest_rating": (jobs.latest_rating, O.LATEST_RATING_SQL),
     "match_link_rate": (jobs.match_link_rate, O.MATCH_LINK_RATE_SQL),
     "date_overlap": (jobs.date_overlap, O.DATE_OVERLAP_SQL),
+    "approx_primary_position": (jobs.approx_primary_position, O.APPROX_PRIMARY_POSITION_SQL),
+    "check_plausibility": (jobs.check_plausibility, O.CHECK_PLAUSIBILITY_SQL),
+    "profile_contrasts": (jobs.profile_contrasts, O.PROFILE_CONTRASTS_SQL),
+    "sync_serving_marts": (loads.sync_serving_marts, O.SYNC_SERVING_MARTS_SQL),
     "player_link_rate": (jobs.player_link_rate, O.PLAYER_LINK_RATE_SQL),
     "orphan_player_rows": (jobs.orphan_player_rows, O.ORPHAN_PLAYER_ROWS_SQL),
     "player_name_overlap": (jobs.player_name_overlap, O.PLAYER_NAME_OVERLAP_SQL),
