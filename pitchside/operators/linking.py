@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.columns import count_pct, strip_space
+from pitchside.operators.common import sized_broadcast
 from pitchside.operators.conform import normalize_team_names
 
 
@@ -39,8 +40,9 @@ def lineup_sides(lineups_raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def flag_links(matches: DataFrame, sides: DataFrame) -> DataFrame:
     """Adds ``home_linked`` and ``away_linked``: whether each side's
-    (date, team) appears among the lineup sides."""
-    hit = sides.select("date", "team", F.lit(True).alias("_hit"))
+    (date, team) appears among the lineup sides. The sides (one row per club
+    and match day) are broadcast when their size allows."""
+    hit = sized_broadcast(sides.select("date", "team", F.lit(True).alias("_hit")))
     out = matches
     for side in ("home", "away"):
         s = hit.select("date", F.col("team").alias(f"{side}_team"), F.col("_hit").alias(f"_{side}"))
@@ -91,15 +93,25 @@ def player_rows(players_current: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def flag_player_links(rows: DataFrame, linked: DataFrame) -> DataFrame:
-    hit = linked.select("date", "team", F.lit(True).alias("_hit"))
+    """Adds ``linked`` to player rows. The linked sides are broadcast when
+    their size allows, so a club-day with very many rows never lands in one
+    shuffle partition."""
+    hit = sized_broadcast(linked.select("date", "team", F.lit(True).alias("_hit")))
     j = rows.join(hit, ["date", "team"], "left")
     return j.select(*rows.columns, F.coalesce("_hit", F.lit(False)).alias("linked"))
 
 
-def player_link_rate(flagged_rows: DataFrame) -> DataFrame:
-    """Per slice: player rows, rows on a linked side, and the percentage."""
-    g = flagged_rows.groupBy("league", "season").agg(
-        F.count(F.lit(1)).alias("player_rows"), F.count_if("linked").alias("linked_rows"))
+def player_link_rate(rows: DataFrame, linked: DataFrame) -> DataFrame:
+    """Per slice: player rows, rows on a linked side, and the percentage.
+
+    Rows are first counted per (slice, date, club), so the join to the linked
+    sides has unique keys on both sides whatever the skew of the rows.
+    """
+    per_side = rows.groupBy("league", "season", "date", "team").agg(F.count(F.lit(1)).alias("_n"))
+    flagged = flag_player_links(per_side, linked)
+    g = flagged.groupBy("league", "season").agg(
+        F.sum("_n").alias("player_rows"),
+        F.sum(F.when(F.col("linked"), F.col("_n")).otherwise(F.lit(0))).alias("linked_rows"))
     return g.withColumn("link_pct", _pct("linked_rows", "player_rows"))
 
 
@@ -118,7 +130,7 @@ def _name_sets(lineups_raw: DataFrame, aliases: DataFrame, linked: DataFrame,
                flagged_rows: DataFrame) -> DataFrame:
     lu = lineups_raw.select("league", lineup_date().alias("date"), "team", link_name("player").alias("name"))
     lu = normalize_team_names(lu, ["team"], aliases)
-    lu = lu.join(linked, ["date", "team"], "left_semi").select("league", "name").distinct()
+    lu = lu.join(sized_broadcast(linked), ["date", "team"], "left_semi").select("league", "name").distinct()
     pl = (flagged_rows.where(F.col("linked")).select("league", link_name("player").alias("name"))
           .distinct())
     return (lu.withColumn("_l", F.lit(True))

@@ -410,8 +410,8 @@ class Links:
         self.sides = L.lineup_sides(t.lineup_entries, t.aliases)
         self.flagged = L.flag_links(L.link_matches(t.current_matches), self.sides)
         self.linked = L.linked_sides(self.flagged)
-        rows = L.player_rows(pick_fetch(t.player_games), t.aliases)
-        self.player_flags = L.flag_player_links(rows, self.linked)
+        self.player_rows = L.player_rows(pick_fetch(t.player_games), t.aliases)
+        self.player_flags = L.flag_player_links(self.player_rows, self.linked)
 
     def names(self) -> DataFrame:
         return L._name_sets(self.t.lineup_entries, self.t.aliases, self.linked, self.player_flags)
@@ -427,7 +427,8 @@ def unmatched_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_link_rate(spark: SparkSession, root: str) -> DataFrame:
-    return L.player_link_rate(Links(spark, root).player_flags)
+    k = Links(spark, root)
+    return L.player_link_rate(k.player_rows, k.linked)
 
 
 def orphan_player_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -444,7 +445,7 @@ def lineup_only_names(spark: SparkSession, root: str) -> DataFrame:
 
 def link_scorecard(spark: SparkSession, root: str) -> DataFrame:
     k = Links(spark, root)
-    return L.link_scorecard(L.match_link_rate(k.flagged), L.player_link_rate(k.player_flags),
+    return L.link_scorecard(L.match_link_rate(k.flagged), L.player_link_rate(k.player_rows, k.linked),
                             L.player_name_overlap(k.names()))
 
 
