@@ -40,9 +40,9 @@ def lineup_sides(lineups_raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def flag_links(matches: DataFrame, sides: DataFrame) -> DataFrame:
     """Adds ``home_linked`` and ``away_linked``: whether each side's
-    (date, team) appears among the lineup sides. The sides (one row per club
-    and match day) are broadcast when their size allows."""
-    hit = sized_broadcast(sides.select("date", "team", F.lit(True).alias("_hit")))
+    (date, team) appears among the lineup sides. Both inputs are distinct on
+    the join keys, so the join cannot be skewed by a busy club or day."""
+    hit = sides.select("date", "team", F.lit(True).alias("_hit"))
     out = matches
     for side in ("home", "away"):
         s = hit.select("date", F.col("team").alias(f"{side}_team"), F.col("_hit").alias(f"_{side}"))
@@ -108,7 +108,9 @@ def player_link_rate(rows: DataFrame, linked: DataFrame) -> DataFrame:
     sides has unique keys on both sides whatever the skew of the rows.
     """
     per_side = rows.groupBy("league", "season", "date", "team").agg(F.count(F.lit(1)).alias("_n"))
-    flagged = flag_player_links(per_side, linked)
+    hit = linked.select("date", "team", F.lit(True).alias("_hit"))
+    flagged = per_side.join(hit, ["date", "team"], "left").withColumn(
+        "linked", F.coalesce("_hit", F.lit(False)))
     g = flagged.groupBy("league", "season").agg(
         F.sum("_n").alias("player_rows"),
         F.sum(F.when(F.col("linked"), F.col("_n")).otherwise(F.lit(0))).alias("linked_rows"))
@@ -126,13 +128,18 @@ def link_name(c: str) -> Column:
     return F.lower(strip_space(F.col(c)))
 
 
-def _name_sets(lineups_raw: DataFrame, aliases: DataFrame, linked: DataFrame,
-               flagged_rows: DataFrame) -> DataFrame:
+def name_sets(lineups_raw: DataFrame, aliases: DataFrame, linked: DataFrame,
+               rows: DataFrame) -> DataFrame:
+    """Distinct (league, name) of lineup and player rows on linked sides.
+
+    Names are made distinct per (date, club) before the join to the linked
+    sides, so repeated rows of one club-day never meet in one task.
+    """
     lu = lineups_raw.select("league", lineup_date().alias("date"), "team", link_name("player").alias("name"))
-    lu = normalize_team_names(lu, ["team"], aliases)
-    lu = lu.join(sized_broadcast(linked), ["date", "team"], "left_semi").select("league", "name").distinct()
-    pl = (flagged_rows.where(F.col("linked")).select("league", link_name("player").alias("name"))
-          .distinct())
+    lu = normalize_team_names(lu, ["team"], aliases).distinct()
+    lu = lu.join(linked, ["date", "team"], "left_semi").select("league", "name").distinct()
+    pl = rows.select("league", "date", "team", link_name("player").alias("name")).distinct()
+    pl = pl.join(linked, ["date", "team"], "left_semi").select("league", "name").distinct()
     return (lu.withColumn("_l", F.lit(True))
             .join(pl.withColumn("_p", F.lit(True)), ["league", "name"], "full_outer")
             .select("league", "name", F.coalesce("_l", F.lit(False)).alias("in_lineups"),

@@ -411,10 +411,9 @@ class Links:
         self.flagged = L.flag_links(L.link_matches(t.current_matches), self.sides)
         self.linked = L.linked_sides(self.flagged)
         self.player_rows = L.player_rows(pick_fetch(t.player_games), t.aliases)
-        self.player_flags = L.flag_player_links(self.player_rows, self.linked)
 
     def names(self) -> DataFrame:
-        return L._name_sets(self.t.lineup_entries, self.t.aliases, self.linked, self.player_flags)
+        return L.name_sets(self.t.lineup_entries, self.t.aliases, self.linked, self.player_rows)
 
 
 def match_link_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -432,7 +431,8 @@ def player_link_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_player_rows(spark: SparkSession, root: str) -> DataFrame:
-    return L.orphan_player_rows(Links(spark, root).player_flags)
+    k = Links(spark, root)
+    return L.orphan_player_rows(L.flag_player_links(k.player_rows, k.linked))
 
 
 def player_name_overlap(spark: SparkSession, root: str) -> DataFrame:
