@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.operators.common import sized_broadcast
 from pitchside.operators.conform import normalize_team_names
 
 #: Minimum carry length for a progressive carry, in pitch units (no
@@ -86,7 +85,9 @@ def match_event_summary(counts: DataFrame, fixtures: DataFrame, aliases: DataFra
         F.col("home_team").alias("_home_raw"), F.col("away_team").alias("_away_raw"),
         F.lit(True).alias("_known"),
     ).dropDuplicates(["match_id"])
-    j = counts.join(sized_broadcast(fx), "match_id", "left")
+    # Counts hold a few rows per match and fixtures one, so this join has no
+    # hot key and needs no broadcast.
+    j = counts.join(fx, "match_id", "left")
     checked = F.when(F.col("_known").isNull(),
                      F.raise_error(F.concat(F.lit("event for unknown match_id "),
                                             F.col("match_id").cast("string")))

@@ -82,7 +82,7 @@ def fetch_status(raw: DataFrame, existing: DataFrame) -> DataFrame:
     counts = raw.groupBy(*S.SLICE, "fetched_at").agg(F.count(F.lit(1)).alias("rows"))
     first = raw.groupBy(*S.SLICE).agg(F.min("fetched_at").alias("_first"))
     seen = existing.select(*S.SLICE, F.lit(True).alias("_seen"))
-    j = counts.join(sized_broadcast(first), S.SLICE, "inner").join(sized_broadcast(seen), S.SLICE, "left")
+    j = counts.join(first, S.SLICE, "inner").join(seen, S.SLICE, "left")
     loaded = (F.col("fetched_at") == F.col("_first")) & F.col("_seen").isNull()
     return j.select(*S.SLICE, "fetched_at", "rows",
                     F.when(loaded, "loaded").otherwise("skipped").alias("status"))
