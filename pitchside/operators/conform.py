@@ -191,11 +191,13 @@ def covered_slices(events: DataFrame, coverage: DataFrame,
 def stage_matches(matches: DataFrame) -> DataFrame:
     """Typed match rows with ``result`` and home-minus-away differences.
 
-    A NULL score is a draw, as in the source models.
+    A NULL score is a draw, as in the source models. A date that does not
+    parse becomes NULL (and shows up in the not-null checks) rather than
+    failing the whole job.
     """
     hs, as_ = F.col("home_score").cast("bigint"), F.col("away_score").cast("bigint")
     return matches.select(
-        F.to_date(F.col("date").cast("string"), "yyyy-MM-dd").alias("match_date"),
+        F.try_to_date(F.col("date").cast("string"), "yyyy-MM-dd").alias("match_date"),
         F.col("home_team").cast("string"), F.col("away_team").cast("string"),
         hs.alias("home_score"), as_.alias("away_score"),
         F.col("home_xg").cast("double"), F.col("away_xg").cast("double"),

@@ -83,7 +83,7 @@ STAGE = f"""{ALIASES},
 {_latest('match_sheets', 'ms_cur')},
 {_conform_matches('ms_cur', 'cur_matches')},
 stg_matches AS (
-  SELECT CAST(date AS DATE) AS match_date, home_team, away_team, home_score, away_score,
+  SELECT TRY_CAST(date AS DATE) AS match_date, home_team, away_team, home_score, away_score,
          home_xg, away_xg, home_np_xg, away_np_xg, home_ppda, away_ppda,
          home_deep_completions, away_deep_completions, league, season,
          CASE WHEN home_score > away_score THEN 'home_win'
