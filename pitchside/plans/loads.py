@@ -10,6 +10,7 @@ load is one Spark job over all slices, never a driver-side loop over them.
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -326,28 +327,49 @@ MODEL_ORDER: list[tuple[str, tuple[str, ...], Callable[..., DataFrame]]] = [
 ]
 
 
-def build_models(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def _build_one(spark: SparkSession, t: Tables, store: str, name: str, inputs, build,
+               built: dict[str, DataFrame]) -> tuple[str, DataFrame, int]:
+    df = build(*[built[i] for i in inputs]) if inputs else build(t)
+    path = S.table_path(store, "models", name)
+    S.replace_table(df, path, "truncate")
+    stored = S.read_stored(spark, path, df.schema)
+    return name, stored, stored.count()
+
+
+def build_models(spark: SparkSession, root: str, store: str | None = None,
+                 parallel: int = 4) -> DataFrame:
     """Builds and stores the twelve models in dependency order, each from its
     stored inputs and as a full replacement, and reports each stored row
-    count. A model that fails stops the models that depend on it."""
+    count. Models whose inputs are all stored are independent; up to
+    ``parallel`` of them run as concurrent Spark jobs. A model that fails
+    stops the models that depend on it."""
     t = Tables(spark, root)
+    _ = t.aliases  # prepared once here, then shared by the build threads
     store = store or S.fresh_folder(spark, "models")
     built: dict[str, DataFrame] = {}
-    counts = []
-    for name, inputs, build in MODEL_ORDER:
-        if any(i not in built for i in inputs):
-            continue
-        try:
-            df = build(*[built[i] for i in inputs]) if inputs else build(t)
-            path = S.table_path(store, "models", name)
-            S.replace_table(df, path, "truncate")
-            stored = S.read_stored(spark, path, df.schema)
-            built[name] = stored
-            counts.append((name, stored.count()))
-        except Exception:
-            # Models that depend on this one are skipped; the rest go on.
-            continue
-    return spark.createDataFrame(counts, "model string, rows bigint")
+    failed: set[str] = set()
+    counts: dict[str, int] = {}
+    pending = list(MODEL_ORDER)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        while pending:
+            ready = [m for m in pending if all(i in built for i in m[1])]
+            blocked = [m for m in pending if any(i in failed for i in m[1])]
+            if not ready:
+                break
+            futures = {pool.submit(_build_one, spark, t, store, name, inputs, build, dict(built)): name
+                       for name, inputs, build in ready}
+            for fut, name in futures.items():
+                try:
+                    _, stored, n = fut.result()
+                    built[name], counts[name] = stored, n
+                except Exception:
+                    # Models that depend on this one are skipped; the rest go on.
+                    failed.add(name)
+            done = {m[0] for m in ready} | {m[0] for m in blocked}
+            failed |= {m[0] for m in blocked}
+            pending = [m for m in pending if m[0] not in done]
+    rows = [(name, counts[name]) for name, _, _ in MODEL_ORDER if name in counts]
+    return spark.createDataFrame(rows, "model string, rows bigint")
 
 
 def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
