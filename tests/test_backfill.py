@@ -38,3 +38,13 @@ def test_ingest_reports_missing_and_skipped(spark, data_dir):
     second = {(r["table_name"], r["league"]): r["status"] for r in
               loads.ingest(t, store, ["la_liga"], ["2023"]).collect()}
     assert set(second.values()) == {"skipped"}
+
+
+def test_failed_model_stops_only_its_dependants(spark, data_dir, monkeypatch):
+    def broken(_staged):
+        raise RuntimeError("model failed on purpose for the test")
+
+    order = [(n, i, broken if n == "team_matches" else b) for n, i, b in loads.MODEL_ORDER]
+    monkeypatch.setattr(loads, "MODEL_ORDER", order)
+    built = {r["model"] for r in loads.build_models(spark, f"{data_dir}/sf0.001").collect()}
+    assert built == {"stage_matches", "stage_player_stats", "stage_lineups", "player_performance"}
