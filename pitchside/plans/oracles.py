@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, for DuckDB over the raw tables.
+"""Independent SQL for the jobs, for DuckDB over the raw tables.
 
 Each constant computes what the job of the same name returns, from the raw
 tables registered as views under their own names. The tests run both and

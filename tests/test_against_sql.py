@@ -1,4 +1,4 @@
-"""Every job with a reference query gives the same rows as DuckDB."""
+"""Every job with an independent DuckDB query gives the same rows."""
 
 import pytest
 
@@ -116,7 +116,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, con, name):
+def test_job_matches_duckdb_sql(spark, folder, con, name):
     job, sql = CASES[name]
     problems = compare(job(spark, folder), con, sql)
     assert not problems, f"{name}: " + "\n".join(problems)
