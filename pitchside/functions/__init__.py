@@ -9,6 +9,7 @@ from pitchside.functions.columns import (
     plain_mean,
     ratio,
     rnd,
+    rnd_div,
     rnd_mean_of_rounded,
     strip_space,
     text_to_int,
@@ -23,6 +24,7 @@ __all__ = [
     "plain_mean",
     "ratio",
     "rnd",
+    "rnd_div",
     "rnd_mean_of_rounded",
     "strip_space",
     "text_to_int",

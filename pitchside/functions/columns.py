@@ -54,6 +54,19 @@ def ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))
 
 
+def rnd_div(num: ColumnOrName, den: ColumnOrName, digits: int, num_scale: int = 6,
+            den_scale: int = 6) -> Column:
+    """``num ÷ den`` rounded half away from zero to ``digits`` places, in
+    decimal arithmetic. Inputs are exact decimals with up to ``num_scale`` /
+    ``den_scale`` places (such as already rounded xG), so a quotient that
+    lies exactly on a tie is rounded as written rather than after a binary
+    fraction moved it. NULL on a zero or NULL divisor."""
+    n = col(num).try_cast(f"decimal(24,{num_scale})")
+    d = col(den).try_cast(f"decimal(24,{den_scale})")
+    q = F.try_divide(n, F.when(d != 0, d))
+    return F.round(q, digits).cast("double") + F.lit(0.0)
+
+
 def count_pct(num: ColumnOrName, den: ColumnOrName, digits: int = 1) -> Column:
     """``num / den × 100`` of two counts, rounded half away from zero to
     ``digits`` places in integer arithmetic, so a percentage that lies

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import mean_of_rounded, ratio, rnd
+from pitchside.functions.columns import mean_of_rounded, ratio, rnd, rnd_div
 from pitchside.operators.common import exact_avg, exact_sum
 
 TEAM_KEY = ["team", "league", "season"]
@@ -219,8 +219,8 @@ def player_performance(players: DataFrame) -> DataFrame:
         "total_own_goals", "total_shots",
         rnd("_xg", 3).alias("total_xg"), rnd("_xa", 3).alias("total_xa"),
         rnd("_chain", 3).alias("total_xg_chain"), rnd("_build", 3).alias("total_xg_buildup"),
-        rnd(ratio("_xg", "total_minutes") * 90, 3).alias("xg_per_90"),
-        rnd(ratio("total_goals", "total_minutes") * 90, 3).alias("goals_per_90"),
+        rnd_div(F.col("_xg") * 90, "total_minutes", 3, num_scale=9, den_scale=0).alias("xg_per_90"),
+        rnd_div(F.col("total_goals") * 90, "total_minutes", 3, den_scale=0).alias("goals_per_90"),
         "total_key_passes", "total_yellow_cards", "total_red_cards", "primary_position",
     )
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import mean_of_rounded, ratio, rnd
+from pitchside.functions.columns import mean_of_rounded, ratio, rnd, rnd_div
 from pitchside.operators.common import sized_broadcast
 
 CLUB_KEY = ["team", "league"]
@@ -52,7 +52,7 @@ def season_trend(ls: DataFrame) -> DataFrame:
     out = g.select("season", rnd("_xf", 2).alias("avg_xg_for"), rnd("_xa", 2).alias("avg_xg_against"),
                    rnd("_pp", 2).alias("avg_ppda"), rnd("_dc", 1).alias("avg_deep"),
                    rnd("_wr", 3).alias("avg_win_rate"))
-    return out.withColumn("pressing_intensity", rnd(ratio(F.lit(10.0), "avg_ppda"), 3)).orderBy("season")
+    return out.withColumn("pressing_intensity", rnd_div(F.lit(10), "avg_ppda", 3)).orderBy("season")
 
 
 def club_means(ls: DataFrame) -> DataFrame:
@@ -60,6 +60,9 @@ def club_means(ls: DataFrame) -> DataFrame:
     ``XA`` xG against, ``P`` PPDA, ``G`` goals for, ``W`` win rate and
     ``PT`` points (decimals, unrounded)."""
     return ls.groupBy(*CLUB_KEY).agg(
+        F.sum(F.col("goals_for").cast("decimal(20,0)")).alias("_SG"), F.count("goals_for").alias("_NG"),
+        F.sum(F.col("total_xg_for").try_cast("decimal(20,2)")).alias("_SX"),
+        F.count("total_xg_for").alias("_NX"),
         mean_of_rounded("total_xg_for", 2).alias("X"),
         mean_of_rounded("total_xg_against", 2).alias("XA"),
         mean_of_rounded("avg_ppda", 3).alias("P"),
@@ -107,7 +110,9 @@ def top_xg_differential(ls: DataFrame, k: int = 5) -> DataFrame:
 
 def top_finishers(ls: DataFrame, k: int = 5) -> DataFrame:
     """Clubs scoring the most goals per unit of xG."""
-    m = club_means(ls).withColumn("goals_per_xg", rnd(ratio("G", "X"), 3))
+    # G ÷ X as (sum goals × xG seasons) ÷ (sum xG × goal seasons), exactly.
+    gx = rnd_div(F.col("_SG") * F.col("_NX"), F.col("_SX") * F.col("_NG"), 3, num_scale=0, den_scale=2)
+    m = club_means(ls).withColumn("goals_per_xg", gx)
     return _top(m, "goals_per_xg", True, k, ["team", "league", rnd("G", 1).alias("avg_goals"),
                                               rnd("X", 2).alias("avg_xg_for"), "goals_per_xg",
                                               rnd("W", 3).alias("avg_win_rate")])
@@ -164,7 +169,7 @@ def team_conversion(ls: DataFrame, season: str = "2023",
     """For one season: goals per xG, win rate as fraction and percentage."""
     return _season_scope(ls, season, leagues).select(
         "team", "league", "total_xg_for", "goals_for",
-        rnd(ratio("goals_for", "total_xg_for"), 3).alias("conversion_rate"),
+        rnd_div("goals_for", "total_xg_for", 3).alias("conversion_rate"),
         "win_rate", _pct("win_rate", 3).alias("win_rate_pct"), "points",
     )
 
