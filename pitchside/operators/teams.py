@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import mean_of_rounded, ratio, rnd, rnd_div
+from pitchside.functions.columns import mean_of_rounded, rnd, rnd_div
 from pitchside.operators.common import sized_broadcast
 
 CLUB_KEY = ["team", "league"]

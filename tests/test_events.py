@@ -1,7 +1,6 @@
 """Progressive carries and per-match counts on hand-built events."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from pitchside.operators import events as E
 from tests.builders import EVENT_SCHEMA, aliases

@@ -1,6 +1,5 @@
 """Each check finds a planted defect and passes clean input."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from pitchside.operators import linking as L
