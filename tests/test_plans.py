@@ -35,3 +35,15 @@ def test_scope_prunes_stored_slices(spark):
     plan = _plan(scoped)
     assert "PartitionFilters: [" in plan and "season" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert scoped.count() == 1
+
+
+def test_scope_filters_reach_the_raw_scan(spark, data_dir):
+    plan = _plan(jobs.scope_filter(spark, f"{data_dir}/sf0.001"))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "match_sheets" in line]
+    assert scans and all("In(league" in s for s in scans)
+
+
+def test_event_summary_reads_only_needed_event_columns(spark, data_dir):
+    plan = _plan(jobs.match_event_summary(spark, f"{data_dir}/sf0.001"))
+    scan = next(line for line in plan.splitlines() if "match_events" in line and "FileScan" in line)
+    assert "player" not in scan.split("ReadSchema")[1] and "event_index" not in scan
