@@ -11,10 +11,13 @@ from pitchside.functions.columns import col
 BROADCAST_MAX_ROWS = 500_000
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for a broadcast join only when it holds at most ``max_rows``
-    rows. Larger inputs stay unmarked, so Spark plans a shuffle join (and
-    adaptive execution can still split skewed keys)."""
+    rows (default ``BROADCAST_MAX_ROWS``). Larger inputs stay unmarked, so
+    Spark plans a shuffle join (and adaptive execution can still split
+    skewed keys)."""
+    if max_rows is None:
+        max_rows = BROADCAST_MAX_ROWS
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
