@@ -73,7 +73,8 @@ def unmatched_matches(flagged: DataFrame, sides: DataFrame) -> DataFrame:
     days = bad.select("date").distinct()
     cands = (sides.join(days, "date", "left_semi").groupBy("date")
              .agg(F.sort_array(F.collect_set("team")).alias("candidates")))
-    out = bad.withColumn("missing_side", missing).join(cands, "date", "left")
+    # One candidate row per date: broadcast it, so a busy match day is not one task.
+    out = bad.withColumn("missing_side", missing).join(sized_broadcast(cands), "date", "left")
     return out.select("date", "home_team", "away_team", "league", "season", "missing_side",
                       F.coalesce("candidates", F.array().cast("array<string>")).alias("candidates"))
 
