@@ -187,12 +187,18 @@ def ingest_lineups(spark: SparkSession, root: str) -> DataFrame:
     return read_back(spark, store, "lineups")
 
 
+#: Target rows per stored event file; slices are split into that many files.
+EVENT_ROWS_PER_FILE = 2_000_000
+
+
 def ingest_events(spark: SparkSession, root: str) -> DataFrame:
-    """Covered events, tagged and flagged, stored by slice and read back."""
+    """Covered events, tagged and flagged, stored by slice and read back.
+    Events are the largest table, so each slice is spread over files of
+    about ``EVENT_ROWS_PER_FILE`` rows, written by as many tasks."""
     t = Tables(spark, root)
     ev = jobs.covered_events(t).select(*EVENT_SCHEMA.fieldNames())
     path = S.table_path(S.fresh_folder(spark, "store"), SOURCE_FOLDER, "events")
-    S.replace_table(ev, path, "truncate")
+    S.replace_table(ev, path, "truncate", rows_per_file=EVENT_ROWS_PER_FILE)
     return S.read_stored(spark, path, EVENT_SCHEMA)
 
 

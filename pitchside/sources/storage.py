@@ -128,7 +128,32 @@ def slice_inventory(spark: SparkSession, tables: dict[str, tuple[str, T.StructTy
 # Writing ---------------------------------------------------------------------
 
 
-def _writer(df: DataFrame, partition_cols: Sequence[str] = SLICE):
+def spread(df: DataFrame, files_per_slice: int | None = None, rows_per_file: int | None = None,
+           partition_cols: Sequence[str] = SLICE) -> DataFrame:
+    """Repartition rows by slice and a deterministic hash salt before a
+    partitioned write, so each slice is written by several tasks and into a
+    bounded number of files. ``files_per_slice`` fixes that number;
+    ``rows_per_file`` sizes it per slice from the slice's row count (a
+    small per-slice aggregate joined back by broadcast), so a slice holding
+    a large share of all rows gets proportionally many files and tasks.
+    The salt hashes whole rows, so a retried task sends every row to the
+    same place."""
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    cols = list(partition_cols)
+    if rows_per_file is not None:
+        sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__rows"))
+        buckets = F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(float(rows_per_file))))
+        salted = (df.join(sized_broadcast(sizes), cols, "inner")
+                  .withColumn("__salt", F.pmod(row_hash, buckets.cast("long"))))
+        return salted.repartition(*[F.col(c) for c in cols], F.col("__salt")).select(*df.columns)
+    salt = F.pmod(row_hash, F.lit(files_per_slice or 1))
+    return df.repartition(*[F.col(c) for c in cols], salt)
+
+
+def _writer(df: DataFrame, partition_cols: Sequence[str] = SLICE, files_per_slice: int | None = None,
+            rows_per_file: int | None = None):
+    if files_per_slice is not None or rows_per_file is not None:
+        df = spread(df, files_per_slice, rows_per_file, partition_cols)
     return df.write.partitionBy(*partition_cols).format("parquet")
 
 
@@ -163,7 +188,7 @@ def slice_status(df: DataFrame, existing: DataFrame) -> DataFrame:
                     F.when(skipped, "skipped").otherwise("loaded").alias("status"))
 
 
-def append_new_slices(df: DataFrame, path: str) -> DataFrame:
+def append_new_slices(df: DataFrame, path: str, files_per_slice: int | None = None) -> DataFrame:
     """Idempotent append: slices that already hold any stored row are
     skipped whole, the rest are appended. Returns the per-slice status.
     Running it twice with the same input adds nothing."""
@@ -172,18 +197,20 @@ def append_new_slices(df: DataFrame, path: str) -> DataFrame:
     existing = stored_slices(spark, path, df.schema).checkpoint(eager=True)
     status = slice_status(df, existing).checkpoint(eager=True)
     new = df.join(sized_broadcast(existing), SLICE, "left_anti").select(*df.columns)
-    _writer(new).mode("append").save(path)
+    _writer(new, files_per_slice=files_per_slice).mode("append").save(path)
     return status
 
 
-def replace_slices(df: DataFrame, path: str) -> DataFrame:
+def replace_slices(df: DataFrame, path: str, files_per_slice: int | None = None) -> DataFrame:
     """Deletes the incoming slices and reloads them from ``df``; other slices
     stay byte-for-byte as stored."""
-    (_writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path))
+    (_writer(df, files_per_slice=files_per_slice).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").save(path))
     return df.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def replace_table(df: DataFrame, path: str, mode: str = "truncate") -> DataFrame | None:
+def replace_table(df: DataFrame, path: str, mode: str = "truncate",
+                  rows_per_file: int | None = None) -> DataFrame | None:
     """Loads ``df`` with one of the load modes: ``truncate`` (the table
     becomes exactly ``df``), ``append-new-slices`` or ``replace-slices``.
     An unknown mode raises before anything is written."""
@@ -193,7 +220,8 @@ def replace_table(df: DataFrame, path: str, mode: str = "truncate") -> DataFrame
         return append_new_slices(df, path)
     if mode == "replace-slices":
         return replace_slices(df, path)
-    _writer(df).mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+    (_writer(df, rows_per_file=rows_per_file).mode("overwrite")
+     .option("partitionOverwriteMode", "static").save(path))
     return None
 
 

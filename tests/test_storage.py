@@ -147,3 +147,35 @@ def test_fetch_order_does_not_matter_for_earliest_pick(spark):
                              raw_match(1, "2024-08-11", "A", "B", 1, 0, season="2024", fetched=FETCH)])
     assert pick_fetch(df, latest=False).count() == 2
     assert pick_fetch(df).where(F.col("home_goals").isNull()).count() == 1
+
+
+def test_spread_caps_files_per_slice(spark, store):
+    rows = [raw_match(i, "2023-08-11", "A", "B", 1, 0) for i in range(40)]
+    rows += [raw_match(100 + i, "2022-08-11", "A", "B", 1, 0, season="2022") for i in range(5)]
+    df = raw_matches(spark, rows).repartition(8)
+    path = f"{store}/spread"
+    S.replace_slices(df, path, files_per_slice=2)
+    for season in ("2023", "2022"):
+        files = glob.glob(f"{_local(path)}/league=la_liga/season={season}/*.parquet")
+        assert 1 <= len(files) <= 2
+    assert S.read_stored(spark, path, df.schema).count() == 45
+
+
+def test_rows_per_file_sizes_each_slice(spark, store):
+    rows = [raw_match(i, "2023-08-11", "A", "B", 1, 0) for i in range(40)]
+    rows += [raw_match(100 + i, "2022-08-11", "A", "B", 1, 0, season="2022") for i in range(5)]
+    df = raw_matches(spark, rows).repartition(8)
+    path = f"{store}/sized"
+    # Adaptive execution merges small shuffle partitions, which is right for
+    # real sizes; switch it off so the tiny buckets stay visible here.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        S.replace_table(df, path, "truncate", rows_per_file=10)
+    finally:
+        spark.conf.set(key, old)
+    big = glob.glob(f"{_local(path)}/league=la_liga/season=2023/*.parquet")
+    small = glob.glob(f"{_local(path)}/league=la_liga/season=2022/*.parquet")
+    assert 2 <= len(big) <= 4 and len(small) == 1
+    assert sorted(S.read_stored(spark, path, df.schema).collect()) == sorted(df.collect())
