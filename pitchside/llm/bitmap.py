@@ -8,7 +8,10 @@ that fills up costs time and never changes a result.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +19,23 @@ from pyspark.sql import functions as F
 BITS = 28
 
 
+class Bitmap:
+    """Bits that travel compressed; a task unpacks them on first use."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self.packed = pa.compress(words, codec="zstd", asbytes=True)
+
+    @cached_property
+    def words(self) -> np.ndarray:
+        return np.frombuffer(pa.decompress(self.packed, 1 << (BITS - 3), codec="zstd"), dtype=np.uint64)
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash has its bit set."""
+        found = self.words[(hashes >> np.uint64(64 - BITS + 6)).astype(np.int64)]
+        found >>= hashes & np.uint64(63)
+        return (found & np.uint64(1)).astype(bool)
+
+
 def broadcast_bitmap(hashes: DataFrame, column: str = "h") -> Broadcast:
     """Broadcast the bitmap of a column of 64-bit hashes."""
     words = (hashes
@@ -24,11 +44,5 @@ def broadcast_bitmap(hashes: DataFrame, column: str = "h") -> Broadcast:
              .groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow())
     bitmap = np.zeros(1 << (BITS - 6), dtype=np.uint64)
     bitmap[words["slot"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return hashes.sparkSession.sparkContext.broadcast(bitmap)
-
+    return hashes.sparkSession.sparkContext.broadcast(Bitmap(bitmap))
 
-def holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each hash has its bit set."""
-    found = bitmap[(hashes >> np.uint64(64 - BITS + 6)).astype(np.int64)]
-    found >>= hashes & np.uint64(63)
-    return (found & np.uint64(1)).astype(bool)

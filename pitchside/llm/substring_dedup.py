@@ -32,7 +32,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.bitmap import broadcast_bitmap, holds
+from pitchside.llm.bitmap import Bitmap, broadcast_bitmap
 from pitchside.llm.words import Slice, mix, slices
 
 
@@ -47,10 +47,10 @@ def _blocks(s: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at[own], hashes[own]
 
 
-def _stretches(s: Slice, size: int, window: int, anchors: np.ndarray) -> list[tuple]:
+def _stretches(s: Slice, size: int, window: int, anchors: Bitmap) -> list[tuple]:
     """Joined anchors of a window or more: document, first word, end, hi, lo."""
     at, hashes = _blocks(s, size)
-    at = at[holds(anchors, hashes)]
+    at = at[anchors.holds(hashes)]
     if not len(at):
         return []
     owners = s.owners()[at]
@@ -84,7 +84,7 @@ class _Search:
         for batch in batches:
             for s in slices(batch["text"]):
                 _, hashes = s.runs(self.size)
-                found, n = np.unique(hashes[holds(indexed.value, hashes)], return_counts=True)
+                found, n = np.unique(hashes[indexed.value.holds(hashes)], return_counts=True)
                 yield pa.record_batch([_signed(found), pa.array(n.astype(np.int64))], ["h", "n"])
 
     def _rows(self, batch, s: Slice, docs, starts, stops, hi, lo, tags):
@@ -94,7 +94,7 @@ class _Search:
             pa.array(stops.astype(np.int32)), _signed(hi), _signed(lo), _signed(tags)],
             ["id", "key", "start", "stop", "hi", "lo", "tag"])
 
-    def _tagged(self, batch, s: Slice, anchors: np.ndarray):
+    def _tagged(self, batch, s: Slice, anchors: Bitmap):
         found = _stretches(s, self.size, self.window, anchors)
         if not found:
             return None
@@ -120,7 +120,7 @@ class _Search:
                     continue
                 at, hashes = _blocks(s, self.size)
                 single = np.zeros(len(s.hashes) + 1, dtype=np.int32)
-                single[at[~holds(anchors.value, hashes)] + 1] = 1
+                single[at[~anchors.value.holds(hashes)] + 1] = 1
                 np.cumsum(single, out=single)
                 base = s.bounds[s.owners()[starts]]
                 first = base + -((base - starts) // self.size) * self.size
@@ -128,7 +128,7 @@ class _Search:
                 wanted = single[last + 1] == single[first]
                 if found := self._tagged(batch, s, anchors.value):
                     _, a, b, _, _, tags = found
-                    settled = ~holds(earliest.value, tags)
+                    settled = ~earliest.value.holds(tags)
                     for i, j in zip(np.searchsorted(starts, a[settled]),
                                     np.searchsorted(starts, b[settled] - self.window, "right"), strict=True):
                         wanted[i:j] = False
@@ -156,6 +156,7 @@ def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     indexed = broadcast_bitmap(texts.mapInArrow(search.index, "h long"))
     hits = texts.mapInArrow(partial(search.probe, indexed), "h long, n long")
     anchors = broadcast_bitmap(hits.groupBy("h").agg(F.sum("n").alias("n")).where("n > 1"))
+    indexed.unpersist()
 
     stretches = docs.mapInArrow(partial(search.stretch, anchors), schema).checkpoint()
     earliest = stretches.groupBy("hi", "lo").agg(F.min(F.struct(place, "tag")).alias("first"))
