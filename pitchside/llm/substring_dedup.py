@@ -10,10 +10,11 @@ block of its own text, so two equal windows always share an anchor.
 
 1. The blocks are indexed, and every rolling run of the same length probes
    the index. Blocks with more than one hit are the anchors.
-2. Neighbouring anchors are joined into stretches. Equal stretches are
-   settled as one: all but the earliest are repeats from end to end. So a
-   text with a million copies costs one row per copy, never pairs of copies.
-3. The earliest stretches, and the edges of all of them, are extended word by
+2. Neighbouring anchors are joined into stretches, which are cut into pieces
+   at places that the words themselves name. Equal pieces are settled as one:
+   all but the earliest are repeats from end to end. So a text with a million
+   copies costs a few rows per copy, never pairs of copies.
+3. The earliest pieces, and the edges of all stretches, are extended word by
    word: their windows are grouped by content, and the earliest one stays.
 
 Steps 1 and 2 only pick candidates. Each is compared with the others by a
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,9 @@ from pyspark.sql import functions as F
 from pitchside.llm.bitmap import Bitmap, broadcast_bitmap
 from pitchside.llm.words import Slice, mix, slices
 
+#: Mean distance in words between the cuts of a stretch.
+CUT_EVERY = 16
+
 
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
@@ -48,19 +53,30 @@ def _blocks(s: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stretches(s: Slice, size: int, window: int, anchors: Bitmap) -> list[tuple]:
-    """Joined anchors of a window or more: document, first word, end, hi, lo."""
+    """Stretches of joined anchors, cut where the text itself says so.
+
+    Returns document, first window, end of windows, hi and lo of the content
+    for each piece. The cuts depend on the words around them alone, so two
+    texts that differ in places have equal pieces in between.
+    """
     at, hashes = _blocks(s, size)
     at = at[anchors.holds(hashes)]
     if not len(at):
         return []
     owners = s.owners()[at]
-    cuts = np.flatnonzero((np.diff(at) != size) | (np.diff(owners) != 0)) + 1
-    firsts, lasts = at[np.r_[0, cuts]], at[np.r_[cuts - 1, len(at) - 1]] + size
+    breaks = np.flatnonzero((np.diff(at) != size) | (np.diff(owners) != 0)) + 1
+    firsts, lasts = at[np.r_[0, breaks]], at[np.r_[breaks - 1, len(at) - 1]] + size - window + 1
+    places, runs = s.runs(size)
+    cuts = places[runs % np.uint64(CUT_EVERY) == 0]
+    inner = np.searchsorted(cuts, firsts, "right"), np.searchsorted(cuts, lasts)
     found = []
-    for doc, a, b in zip(owners[np.r_[0, cuts]], firsts, lasts, strict=True):
-        if b - a >= window:
-            content = xxhash.xxh3_128_intdigest(s.hashes[a:b].tobytes())
-            found.append((doc, a, b, content >> 64, content & (1 << 64) - 1))
+    for doc, a, b, i, j in zip(owners[np.r_[0, breaks]], firsts, lasts, *inner, strict=True):
+        if b <= a:
+            continue
+        edges = [a, *cuts[i:j], b]
+        for begin, end in pairwise(edges):
+            content = xxhash.xxh3_128_intdigest(s.hashes[begin:end + window - 1].tobytes())
+            found.append((doc, begin, end, content >> 64, content & (1 << 64) - 1))
     return found
 
 
@@ -109,7 +125,7 @@ class _Search:
                 if found := self._tagged(batch, s, anchors.value):
                     docs, a, b, hi, lo, tags = found
                     base = s.bounds[docs]
-                    yield self._rows(batch, s, docs, a - base, b - base, hi, lo, tags)
+                    yield self._rows(batch, s, docs, a - base, b - base + self.window - 1, hi, lo, tags)
 
     def extend(self, anchors: Broadcast, earliest: Broadcast, batches: Iterator[pa.RecordBatch]):
         """Windows made of anchors only, without those inside settled stretches."""
@@ -130,7 +146,7 @@ class _Search:
                     _, a, b, _, _, tags = found
                     settled = ~earliest.value.holds(tags)
                     for i, j in zip(np.searchsorted(starts, a[settled]),
-                                    np.searchsorted(starts, b[settled] - self.window, "right"), strict=True):
+                                    np.searchsorted(starts, b[settled]), strict=True):
                         wanted[i:j] = False
                 starts, lo = starts[wanted], lo[wanted]
                 hi = np.zeros(len(starts), dtype=np.uint64)
@@ -172,6 +188,18 @@ def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     return later(stretches).unionAll(later(windows))
 
 
+def _mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch([_signed(mix(batch["of_key"].to_numpy().view(np.uint64)))], ["h"])
+
+
+def _tell(spanned: Broadcast, wanted: bool, batches: Iterator[pa.RecordBatch]):
+    """Rows whose key may have spans, or those that have none for sure."""
+    for batch in batches:
+        perhaps = spanned.value.holds(mix(batch["key"].to_numpy().view(np.uint64)))
+        yield batch.filter(pa.array(perhaps == wanted))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
@@ -201,12 +229,18 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
     unique: rows that share an id are told apart by their text, and equal rows
     count as one document and get equal results. Other columns are ignored.
     """
-    docs = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("key"),
+    docs = docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("key"),
                        F.coalesce(text_column, F.lit("")).alias("text"))
-    spans = (find_repeats(docs, window).groupBy(F.col("id").alias("of"), F.col("key").alias("of_key"))
-             .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    joined = docs.join(spans, (docs.key == spans.of_key) & docs.id.eqNullSafe(spans["of"]), "left")
     kind = docs.schema["id"].dataType.simpleString()
-    return (joined.select("id", "text", "spans")
-            .mapInArrow(_cut, f"id {kind}, n_words long, n_removed long, kept_text string")
+    spans = (find_repeats(docs, window).groupBy(F.col("id").alias("of"), F.col("key").alias("of_key"))
+             .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))).checkpoint()
+    spanned = broadcast_bitmap(spans.mapInArrow(_mixed, "h long"))
+    # Only texts that lose words are shuffled to meet their spans.
+    own = docs.mapInArrow(partial(_tell, spanned, True), docs.schema)
+    joined = own.join(spans, (own.key == spans.of_key) & own.id.eqNullSafe(spans["of"]), "left")
+    whole = docs.mapInArrow(partial(_tell, spanned, False), docs.schema)
+    shape = f"id {kind}, n_words long, n_removed long, kept_text string"
+    return (joined.select("id", "text", "spans").mapInArrow(_cut, shape)
+            .unionAll(whole.select("id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+                      .mapInArrow(_cut, shape))
             .withColumnRenamed("id", id_column))
