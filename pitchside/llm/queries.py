@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import substring_dedup
-from pitchside.sources.storage import ensure_checkpoint_dir
+from pitchside.llm import near_duplicates, substring_dedup
+from pitchside.llm.session import prepare
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
+    prepare(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -22,3 +22,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words left in each document once passages of 20 words seen earlier are gone."""
     kept = substring_dedup.remove_repeats(_table(spark, folder, "documents"), window=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return near_duplicates.link_groups(_table(spark, folder, "documents"), words=3, percent=85)

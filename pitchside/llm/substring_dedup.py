@@ -18,7 +18,7 @@ block of its own text, so two equal windows always share an anchor.
    word: their windows are grouped by content, and the earliest one stays.
 
 Steps 1 and 2 only pick candidates. Each is compared with the others by a
-128-bit hash of its words.
+96-bit hash of its words.
 """
 
 from __future__ import annotations
@@ -29,9 +29,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.bitmap import Bitmap, broadcast_bitmap
@@ -76,13 +77,21 @@ def _stretches(s: Slice, size: int, window: int, anchors: Bitmap) -> list[tuple]
         edges = [a, *cuts[i:j], b]
         for begin, end in pairwise(edges):
             content = xxhash.xxh3_128_intdigest(s.hashes[begin:end + window - 1].tobytes())
-            found.append((doc, begin, end, content >> 64, content & (1 << 64) - 1))
+            found.append((doc, begin, end, content >> 96, content & (1 << 64) - 1))
     return found
 
 
 def _tags(keys: np.ndarray, starts: np.ndarray, hi: np.ndarray) -> np.ndarray:
     """Name a stretch by its document, place and content."""
-    return mix(keys.view(np.uint64) + mix(starts.astype(np.uint64) + hi))
+    return mix(keys.astype(np.uint64) + mix(starts.astype(np.uint64) + hi))
+
+
+def _second_hash(s: Slice, starts: np.ndarray, words: int) -> np.ndarray:
+    """32 more bits for runs of words, from another recurrence."""
+    value = np.zeros(len(starts), dtype=np.uint64)
+    for k in range(words):
+        value = mix(value + s.hashes[starts + k])
+    return value >> np.uint64(32)
 
 
 class _Search:
@@ -103,12 +112,12 @@ class _Search:
                 found, n = np.unique(hashes[indexed.value.holds(hashes)], return_counts=True)
                 yield pa.record_batch([_signed(found), pa.array(n.astype(np.int64))], ["h", "n"])
 
-    def _rows(self, batch, s: Slice, docs, starts, stops, hi, lo, tags):
-        at = pa.array(docs + s.first)
+    def _rows(self, batch, docs, starts, stops, hi, lo, last):
+        at = pa.array(docs)
         return pa.record_batch([
             batch["id"].take(at), batch["key"].take(at), pa.array(starts.astype(np.int32)),
-            pa.array(stops.astype(np.int32)), _signed(hi), _signed(lo), _signed(tags)],
-            ["id", "key", "start", "stop", "hi", "lo", "tag"])
+            pa.array(stops.astype(np.int32)), pa.array(hi.astype(np.uint32).view(np.int32)), _signed(lo),
+            pa.array(last)], ["id", "key", "start", "stop", "hi", "lo", "last"])
 
     def _tagged(self, batch, s: Slice, anchors: Bitmap):
         found = _stretches(s, self.size, self.window, anchors)
@@ -125,11 +134,13 @@ class _Search:
                 if found := self._tagged(batch, s, anchors.value):
                     docs, a, b, hi, lo, tags = found
                     base = s.bounds[docs]
-                    yield self._rows(batch, s, docs, a - base, b - base + self.window - 1, hi, lo, tags)
+                    yield self._rows(batch, docs + s.first, a - base, b - base + self.window - 1, hi, lo,
+                                     tags.view(np.int64))
 
     def extend(self, anchors: Broadcast, earliest: Broadcast, batches: Iterator[pa.RecordBatch]):
-        """Windows made of anchors only, without those inside settled stretches."""
+        """Windows made of anchors only, without those inside settled pieces."""
         for batch in batches:
+            found = []
             for s in slices(batch["text"]):
                 starts, lo = s.runs(self.window)
                 if not len(starts):
@@ -142,61 +153,71 @@ class _Search:
                 first = base + -((base - starts) // self.size) * self.size
                 last = base + ((starts + self.window - base) // self.size - 1) * self.size
                 wanted = single[last + 1] == single[first]
-                if found := self._tagged(batch, s, anchors.value):
-                    _, a, b, _, _, tags = found
+                if pieces := self._tagged(batch, s, anchors.value):
+                    _, a, b, _, _, tags = pieces
                     settled = ~earliest.value.holds(tags)
                     for i, j in zip(np.searchsorted(starts, a[settled]),
                                     np.searchsorted(starts, b[settled]), strict=True):
                         wanted[i:j] = False
-                starts, lo = starts[wanted], lo[wanted]
-                hi = np.zeros(len(starts), dtype=np.uint64)
-                for k in range(self.window):
-                    hi = mix(hi + s.hashes[starts + k])
-                begins = starts - base[wanted]
-                yield self._rows(batch, s, s.owners()[starts], begins, begins + self.window, hi, lo, hi)
+                docs = s.owners()[starts[wanted]]
+                found.append((docs + s.first, starts[wanted] - s.bounds[docs], lo[wanted],
+                              _second_hash(s, starts[wanted], self.window)))
+            if found:
+                yield self._settle(batch, *(np.concatenate(x) for x in zip(*found, strict=True)))
+
+    def _settle(self, batch, docs, starts, lo, hi):
+        """Of equal windows in a batch, only the earliest has to meet other batches."""
+        order = pc.sort_indices(pa.table([batch["id"], batch["key"]], ["id", "key"]), null_placement="at_start",
+                                sort_keys=[("id", "ascending"), ("key", "ascending")]).to_numpy()
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order))
+        by = np.lexsort((starts, rank[docs], hi, lo))
+        repeated = np.zeros(len(by), dtype=bool)
+        repeated[by[1:]] = (lo[by[1:]] == lo[by[:-1]]) & (hi[by[1:]] == hi[by[:-1]])
+        return self._rows(batch, docs, starts, starts + self.window, hi, lo, repeated)
 
 
 def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """Spans of words (id, key, start, stop) that repeat earlier text.
 
-    docs has the columns id, key (a long) and text. (id, key) names a
+    docs has the columns id, key (an int) and text. (id, key) names a
     document and gives the order of documents. Spans may overlap.
     """
     if window < 2:
         raise ValueError("a window has two words at least")
     search, texts = _Search(window), docs.select("text")
-    schema = (f"id {docs.schema['id'].dataType.simpleString()}, key long, start int, stop int, "
-              "hi long, lo long, tag long")
-    place = F.struct("id", "key", "start")
+    schema = (f"id {docs.schema['id'].dataType.simpleString()}, key int, start int, stop int, "
+              "hi int, lo long, last ")
+    place, span = F.struct("id", "key", "start"), ["id", "key", "start", "stop"]
 
     indexed = broadcast_bitmap(texts.mapInArrow(search.index, "h long"))
     hits = texts.mapInArrow(partial(search.probe, indexed), "h long, n long")
     anchors = broadcast_bitmap(hits.groupBy("h").agg(F.sum("n").alias("n")).where("n > 1"))
     indexed.unpersist()
 
-    stretches = docs.mapInArrow(partial(search.stretch, anchors), schema).checkpoint()
-    earliest = stretches.groupBy("hi", "lo").agg(F.min(F.struct(place, "tag")).alias("first"))
-    opened = broadcast_bitmap(earliest.select(F.col("first.tag").alias("h")))
-    windows = docs.mapInArrow(partial(search.extend, anchors, opened), schema)
-
-    def later(spans: DataFrame) -> DataFrame:
-        first = (spans.groupBy("hi", "lo").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                 .where("n > 1").drop("n"))
-        return (spans.withColumn("place", place).join(first, ["hi", "lo"]).where("place > first")
-                .select("id", "key", "start", "stop"))
+    pieces = docs.mapInArrow(partial(search.stretch, anchors), schema + "long").checkpoint()
+    earliest = (pieces.groupBy("hi", "lo")
+                .agg(F.min(F.struct(place.alias("place"), "last")).alias("first"), F.count("*").alias("n")))
+    opened = broadcast_bitmap(earliest.select(F.col("first.last").alias("h")))
+    later = (pieces.join(earliest.where("n > 1"), ["hi", "lo"])
+             .where(place > F.col("first.place")).select(span))
 
-    return later(stretches).unionAll(later(windows))
+    windows = docs.mapInArrow(partial(search.extend, anchors, opened), schema + "boolean")
+    # One row per batch and content at most, so no content gathers many rows in a task.
+    met = windows.where("not last").withColumn("first", F.min(place).over(Window.partitionBy("lo", "hi")))
+    return (later.unionAll(windows.where("last").select(span))
+            .unionAll(met.where(place > F.col("first")).select(span)))
 
 
 def _mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch([_signed(mix(batch["of_key"].to_numpy().view(np.uint64)))], ["h"])
+        yield pa.record_batch([_signed(mix(batch["of_key"].to_numpy().astype(np.uint64)))], ["h"])
 
 
 def _tell(spanned: Broadcast, wanted: bool, batches: Iterator[pa.RecordBatch]):
     """Rows whose key may have spans, or those that have none for sure."""
     for batch in batches:
-        perhaps = spanned.value.holds(mix(batch["key"].to_numpy().view(np.uint64)))
+        perhaps = spanned.value.holds(mix(batch["key"].to_numpy().astype(np.uint64)))
         yield batch.filter(pa.array(perhaps == wanted))
 
 
@@ -229,7 +250,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
     unique: rows that share an id are told apart by their text, and equal rows
     count as one document and get equal results. Other columns are ignored.
     """
-    docs = docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("key"),
+    docs = docs.select(F.col(id_column).alias("id"), F.hash(id_column, text_column).alias("key"),
                        F.coalesce(text_column, F.lit("")).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
     spans = (find_repeats(docs, window).groupBy(F.col("id").alias("of"), F.col("key").alias("of_key"))
