@@ -8,7 +8,8 @@ that fills up costs time and never changes a result.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterator
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,3 +47,15 @@ def broadcast_bitmap(hashes: DataFrame, column: str = "h") -> Broadcast:
     bitmap[words["slot"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return hashes.sparkSession.sparkContext.broadcast(Bitmap(bitmap))
 
+
+
+def _filter(sent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = sent.value.holds(batch.column(-1).to_numpy().view(np.uint64))
+        yield batch.filter(pa.array(found)).select(batch.schema.names[:-1])
+
+
+def perhaps_in(rows: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
+    """The rows whose id occurs in ids, and perhaps a few more, without a shuffle of rows."""
+    sent = broadcast_bitmap(ids.select(F.xxhash64(column).alias("h")))
+    return rows.select("*", F.xxhash64(column).alias("h")).mapInArrow(partial(_filter, sent), rows.schema)

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tree nodes that are worked on at once, text that is encoded at once, pieces that a task remembers.
 NODES_AT_ONCE = 1 << 19
-PART_BYTES = 1 << 21
-REMEMBERED = 200_000
+PART_BYTES = 1 << 22
+REMEMBERED = 600_000
 #: The rank of two neighbours that make no token.
 NONE = 1 << 30
 

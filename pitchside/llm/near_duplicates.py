@@ -10,11 +10,18 @@ coordinates. Two documents are compared if a band of coordinates agrees; at
 the threshold a pair is missed less than once in a million.
 
 - Documents with equal sets are one from the start.
-- In each bucket of a band, a few pivots are compared with the other members
-  on their full sets. Then the pivots leave the bucket, and so do all members
-  once they belong to one group. That goes on until no bucket holds two
-  groups, so every pair that matters is compared, while a bucket with a
-  million copies takes a million comparisons and not their square.
+- In each bucket of a band, the member with the smallest id is compared with
+  the others on their full sets. So a million copies take a million
+  comparisons and not their square, and end up in one group.
+- Buckets that still hold several groups are crowded by texts that share a
+  common passage and little else. Their members meet again on rare shingles:
+  sets that are similar enough share one of the few rarest shingles of each
+  (prefix filter), and the smaller set one that a merely common passage can't
+  provide. A few of the sets that lead in this way are compared with the rest.
+- What is still open then is a crowd of texts that are all nearly, but not
+  quite, similar enough. It is compared block by block, as matrix products.
+
+So every pair that agrees in a band is compared, joined by others, or ruled out.
 """
 
 from __future__ import annotations
@@ -25,9 +32,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.llm.bitmap import perhaps_in
 from pitchside.llm.components import connected_components
 from pitchside.llm.words import LOWER, mix, slices
 
@@ -36,6 +45,12 @@ BAND_ROWS = 5
 MISS = 1e-6
 #: How many times more pivots each pass takes from a bucket that is still open.
 PIVOT_GROWTH = 8
+MOST_PIVOTS = 8
+#: Members of a crowded bucket that are compared at once, and shingles in a matrix.
+BLOCK = 512
+COLUMNS_AT_ONCE = 4096
+#: Shingles are told apart in this many bits when it is counted which ones are common.
+COUNTER_BITS = 20
 
 
 def bands_for(percent: int) -> int:
@@ -122,6 +137,125 @@ def _compare(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Ite
         yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
+def _common(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's sets hold a shingle of each class."""
+    total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+    for batch in batches:
+        for own in shingle_sets(batch["text"], words):
+            np.add.at(total, (own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
+    at = np.flatnonzero(total)
+    yield pa.record_batch([pa.array(at), pa.array(total[at])], ["class", "n"])
+
+
+def _rarest(words: int, percent: int, counts: Broadcast, batches: Iterator[pa.RecordBatch]):
+    """The shingles of each text of which similar texts share at least one."""
+    for batch in batches:
+        rows, sizes, found, short = [], [], [], []
+        for row, own in enumerate(shingle_sets(batch["text"], words)):
+            n = len(own)
+            if n:
+                often = counts.value[(own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
+                rare = own[np.lexsort((own, often))[:n + percent * -n // 100 + 1]]
+                rows += [row] * len(rare)
+                sizes += [n] * len(rare)
+                found.append(rare)
+                # The smaller of two similar sets has their first common shingle among these.
+                short.append((n - np.arange(len(rare))) * (100 + percent) >= 2 * percent * n)
+        if found:
+            yield pa.record_batch([batch["id"].take(pa.array(rows)), pa.array(sizes, pa.int64()),
+                                   pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(short))],
+                                  ["id", "n_shingles", "bucket", "leads"])
+
+
+def _rare_buckets(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Texts by their rarest shingles; of two similar texts, one at least leads in a common bucket."""
+    told = texts.mapInArrow(partial(_common, words), "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+    counts[told["class"].to_numpy()] = told["n"].to_numpy()
+    sent = texts.sparkSession.sparkContext.broadcast(counts)
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(partial(_rarest, words, percent, sent), f"id {kind}, n_shingles long, bucket long, leads boolean")
+
+
+def _sets(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 100):
+            part = batch.slice(at, 100)
+            own = pa.array([x.view(np.int64) for x in shingle_sets(part["text"], words)], pa.list_(pa.int64()))
+            yield pa.record_batch([part["id"], own], ["id", "own"])
+
+
+def spanning_links(sets: list[np.ndarray], groups: list, percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets of different groups, as few as connect them all.
+
+    Sets become rows of zeros and ones, and a matrix product gives all
+    intersections at once. Shingles of one set alone can't matter.
+    """
+    values, at, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    sizes = np.array([len(x) for x in sets])
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    column = (np.cumsum(count > 1) - 1)[at]
+    shared = count[at] > 1
+    rows, column = rows[shared], column[shared]
+    both = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for a in range(0, int((count > 1).sum()), COLUMNS_AT_ONCE):
+        part = (column >= a) & (column < a + COLUMNS_AT_ONCE)
+        matrix = np.zeros((len(sets), COLUMNS_AT_ONCE), dtype=np.float32)
+        matrix[rows[part], column[part] - a] = 1
+        both += matrix @ matrix.T
+    similar = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    parent = {g: g for g in groups}
+
+    def root(g):
+        while parent[g] != g:
+            parent[g] = g = parent[parent[g]]
+        return g
+
+    links = []
+    for i, j in np.argwhere(np.triu(similar, 1)):
+        a, b = root(groups[i]), root(groups[j])
+        if a != b:
+            parent[a] = b
+            links.append((i, j))
+    return links
+
+
+def _meet(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            rows = [x for side in ("left", "right") for x in batch[side][at].as_py() or ()]
+            links = spanning_links([np.array(x["own"], dtype=np.int64) for x in rows], [x["group"] for x in rows], percent)
+            ids = batch.schema.field("left").type.value_type.field("id").type
+            yield pa.record_batch([pa.array([rows[i]["id"] for i, _ in links], ids),
+                                   pa.array([rows[j]["id"] for _, j in links], ids)], ["a", "b"])
+
+
+def _compare_blocks(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links in crowded buckets: every member against every other, in blocks of about BLOCK."""
+    kind = docs.schema["id"].dataType.simpleString()
+    sets = perhaps_in(docs, members).mapInArrow(partial(_sets, words), f"id {kind}, own array<long>")
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    blocks = (members.join(sizes, "bucket").join(sets, "id")
+              .groupBy("bucket", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+              .agg(F.collect_list(F.struct("id", "group", "own")).alias("held")).checkpoint())
+    pairs = blocks.select("bucket", "block", F.col("held").alias("left"),
+                          F.explode(F.sequence("block", F.col("blocks") - 1)).alias("other"))
+    others = blocks.select("bucket", F.col("block").alias("other"), F.col("held").alias("right"))
+    return (pairs.join(others, ["bucket", "other"], "left")
+            .select("left", F.when(F.col("block") < F.col("other"), F.col("right")).alias("right"))
+            .mapInArrow(partial(_meet, percent), f"a {kind}, b {kind}"))
+
+
+def _open(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members, with their group, of buckets that have a leader and two groups or more."""
+    columns = ["id", "n_shingles", "bucket", "leads"]
+    grouped = (members.select(columns).join(groups.withColumnRenamed("component", "group"), "id", "left")
+               .withColumn("group", F.coalesce("group", "id")))
+    several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                               F.bool_or("leads").alias("led")).where("low < high and led")
+    return grouped.join(several.select("bucket"), "bucket").select(*columns, "group").checkpoint()
+
+
 def link_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """Each document's id, n_shingles, component_id and kept.
@@ -141,31 +275,38 @@ def link_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
     equal = linked.join(classes, "digest").where("id != first").select("id", "first").checkpoint()
 
     firsts = linked.join(equal, "id", "left_anti")
-    exploded = firsts.select("id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = exploded.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    members = (exploded.join(shared.select("bucket"), "bucket")
-               .withColumn("group", F.col("id")).checkpoint())
     links, groups, pivots = equal, connected_components(equal), 1
+    members = _open(firsts.select("id", "n_shingles", F.explode("bands").alias("bucket"), F.lit(True).alias("leads")),
+                    groups)
+    on_bands = True
     while not members.isEmpty():
+        if pivots > MOST_PIVOTS:
+            links = links.unionAll(_compare_blocks(members, docs, words, percent))
+            groups = connected_components(links)
+            break
         lane = F.pmod(F.xxhash64("id"), F.lit(pivots))
-        chosen = members.groupBy("bucket", lane.alias("lane")).agg(
+        chosen = members.where("leads").groupBy("bucket", lane.alias("lane")).agg(
             F.min(F.struct("id", "n_shingles", "group")).alias("pivot"))
         pairs = (members.join(chosen, "bucket").where("group != pivot.group and id != pivot.id")
                  .where(f"100 * least(n_shingles, pivot.n_shingles) >= {percent} * greatest(n_shingles, pivot.n_shingles)")
-                 .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct())
-        met = (pairs.join(docs.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
-               .join(docs.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
+                 .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))
+                 .distinct().checkpoint())
+        texts = perhaps_in(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+        met = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
+               .join(texts.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
                .select("a", "b", "a_text", "b_text")
                .mapInArrow(partial(_compare, words, percent), f"a {kind}, b {kind}").checkpoint())
         if not met.isEmpty():
             links = links.unionAll(met)
             groups = connected_components(links)
-        left = (members.join(chosen.select("bucket", F.col("pivot.id").alias("id")), ["bucket", "id"], "left_anti")
-                .drop("group").join(groups.withColumnRenamed("component", "group"), "id", "left")
-                .withColumn("group", F.coalesce("group", "id")))
-        open_buckets = left.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        members = left.join(open_buckets.select("bucket"), "bucket").select(*members.columns).checkpoint()
-        pivots *= PIVOT_GROWTH
+        if on_bands:
+            crowded = _open(members, groups)
+            members = _open(_rare_buckets(perhaps_in(docs, crowded), words, percent), groups)
+            on_bands = False
+        else:
+            done = chosen.select("bucket", F.col("pivot.id").alias("id"))
+            members = _open(members.join(done, ["bucket", "id"], "left_anti"), groups)
+            pivots *= PIVOT_GROWTH
     return (signed.join(groups, "id", "left")
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id"))
             .withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id"))))
