@@ -6,6 +6,7 @@ they stay inside whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -87,28 +88,45 @@ def nan_to_null(c: ColumnOrName) -> Column:
 def _fold_table() -> tuple[str, str]:
     """Characters that decompose to one base letter plus combining marks.
 
-    Built by rule from the Unicode database: every code point below U+3000
-    whose canonical decomposition, without its marks, is a single other
-    character. ``translate`` then applies the whole table in one pass.
+    Built by rule from the Unicode database: every code point whose canonical
+    decomposition, without its marks, is a single other character.
+    ``translate`` then applies the whole table in one pass.
     """
     src, dst = [], []
-    for cp in range(0x80, 0x3000):
-        ch = chr(cp)
-        decomposed = unicodedata.normalize("NFD", ch)
-        if decomposed == ch:
+    for ch in map(chr, range(0x80, sys.maxunicode + 1)):
+        if not unicodedata.decomposition(ch):
             continue
-        base = "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))
+        base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.category(c).startswith("M"))
         if len(base) == 1 and base != ch:
             src.append(ch)
             dst.append(base)
     return "".join(src), "".join(dst)
 
 
+@lru_cache(maxsize=1)
+def _hangul_tables() -> list[tuple[str, str]]:
+    """For each of the two or three letters of a Korean syllable, all
+    syllables and that letter. Syllables without a third letter stand last in
+    the third table, so that ``translate`` drops them."""
+    parts = [(ch, unicodedata.normalize("NFD", ch)) for ch in map(chr, range(0xAC00, 0xD7A4))]
+    parts.sort(key=lambda x: -len(x[1]))
+    return [("".join(ch for ch, _ in parts), "".join(d[i] for _, d in parts if len(d) > i)) for i in range(3)]
+
+
+def _split_hangul(c: Column) -> Column:
+    def letters(ch: Column) -> Column:
+        return F.when(ch.between("\uac00", "\ud7a3"),
+                      F.concat(*(F.translate(ch, *table) for table in _hangul_tables()))).otherwise(ch)
+
+    return F.when(c.rlike("[\uac00-\ud7a3]"), F.array_join(F.transform(F.split(c, ""), letters), "")).otherwise(c)
+
+
 def fold_accents(c: ColumnOrName) -> Column:
     """Drop accents: map precomposed letters to their base letter and remove
-    any combining mark left in the text (é to e, ñ to n)."""
+    any combining mark left in the text (é to e, ñ to n). Korean syllables
+    are taken apart into their letters, so both spellings give one key."""
     src, dst = _fold_table()
-    return F.regexp_replace(F.translate(col(c), src, dst), r"\p{M}+", "")
+    return _split_hangul(F.regexp_replace(F.translate(col(c), src, dst), r"\p{M}+", ""))
 
 
 def strip_space(c: ColumnOrName) -> Column:
@@ -123,7 +141,7 @@ def fold_name(c: ColumnOrName) -> Column:
 
 def text_to_int(c: ColumnOrName) -> Column:
     """Text such as ``45`` or `` 45.0 `` to a whole number; anything that does
-    not read as a whole number (``start``, ``--``, empty, ``45.5``) is NULL."""
-    d = F.trim(col(c).cast("string")).try_cast("double")
-    whole = d.isNotNull() & ~F.isnan(d) & (d == F.floor(d)) & (F.abs(d) < F.lit(9.0e18))
-    return F.when(whole, d.cast("bigint"))
+    not read as a whole number (``start``, ``--``, empty, ``45.5``, ``45d``)
+    is NULL, as is one beyond 64 bits."""
+    digits = F.regexp_extract(col(c).cast("string"), r"^\s*([+-]?\d+)(?:\.0*)?\s*$", 1)
+    return F.when(digits != "", digits.try_cast("bigint"))

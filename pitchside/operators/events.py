@@ -43,17 +43,18 @@ def flag_progressive_carries(events: DataFrame,
 COUNT_COLUMNS = ["pressures", "under_pressure_passes", "progressive_carries"]
 
 
-def team_event_counts(events: DataFrame) -> DataFrame:
-    """Per (match_id, team): pressures, passes under pressure and progressive
-    carries. Teams with none of the three have no row."""
+def team_event_counts(events: DataFrame, keys: tuple[str, ...] = (), keep_zeros: bool = False) -> DataFrame:
+    """Per (match_id, team, *keys): pressures, passes under pressure and
+    progressive carries. Teams with none of the three have no row, unless
+    ``keep_zeros`` asks for one."""
     if "is_progressive_carry" not in events.columns:
         events = flag_progressive_carries(events)
     t = F.col("type")
     pressure = t == "Pressure"
     up_pass = (t == "Pass") & F.coalesce(F.col("under_pressure"), F.lit(False))
     carry = F.col("is_progressive_carry")
-    return (events.where(pressure | up_pass | carry)
-            .groupBy("match_id", "team")
+    return ((events if keep_zeros else events.where(pressure | up_pass | carry))
+            .groupBy("match_id", "team", *keys)
             .agg(F.count_if(pressure).alias("pressures"),
                  F.count_if(up_pass).alias("under_pressure_passes"),
                  F.count_if(carry).alias("progressive_carries")))
@@ -78,7 +79,9 @@ def match_event_summary(counts: DataFrame, fixtures: DataFrame, aliases: DataFra
 
     Sides are matched on the fixture's raw names; names are normalised
     afterwards. A count row whose match is not among the fixtures fails the
-    job with a clear error rather than being dropped.
+    job with a clear error rather than being dropped; counts made with
+    ``keep_zeros`` extend that to matches without a counted event. A match
+    with no counted event has no row.
     """
     fx = fixtures.select(
         "match_id", F.col("match_date").cast("string").alias("_date"),
@@ -93,7 +96,8 @@ def match_event_summary(counts: DataFrame, fixtures: DataFrame, aliases: DataFra
                                             F.col("match_id").cast("string")))
                      ).otherwise(F.col("_date"))
     j = j.withColumn("match_date", checked)
-    g = j.groupBy("match_id", "match_date", "_home_raw", "_away_raw", *extra_keys).agg(*_side_sums())
+    g = j.groupBy("match_id", "match_date", "_home_raw", "_away_raw", *extra_keys).agg(
+        *_side_sums(), F.sum(sum(F.col(c) for c in COUNT_COLUMNS)).alias("_counted")).where("_counted > 0")
     g = g.withColumnsRenamed({"_home_raw": "home_team", "_away_raw": "away_team"})
     g = normalize_team_names(g, ["home_team", "away_team"], aliases)
     return g.select("match_id", "match_date", "home_team", "away_team", *extra_keys, *SUMMARY_COUNTS)

@@ -57,7 +57,7 @@ def season_trend(ls: DataFrame) -> DataFrame:
 
 def club_means(ls: DataFrame) -> DataFrame:
     """Per (team, league), exact means over the club's seasons: ``X`` xG for,
-    ``XA`` xG against, ``P`` PPDA, ``G`` goals for, ``W`` win rate and
+    ``XA`` xG against, ``XD`` their difference, ``P`` PPDA, ``G`` goals for, ``W`` win rate and
     ``PT`` points (decimals, unrounded)."""
     return ls.groupBy(*CLUB_KEY).agg(
         F.sum(F.col("goals_for").cast("decimal(20,0)")).alias("_SG"), F.count("goals_for").alias("_NG"),
@@ -65,6 +65,8 @@ def club_means(ls: DataFrame) -> DataFrame:
         F.count("total_xg_for").alias("_NX"),
         mean_of_rounded("total_xg_for", 2).alias("X"),
         mean_of_rounded("total_xg_against", 2).alias("XA"),
+        mean_of_rounded(F.col("total_xg_for").try_cast("decimal(20,2)")
+                        - F.col("total_xg_against").try_cast("decimal(20,2)"), 2).alias("XD"),
         mean_of_rounded("avg_ppda", 3).alias("P"),
         mean_of_rounded("goals_for", 0).alias("G"),
         mean_of_rounded("win_rate", 3).alias("W"),
@@ -122,15 +124,15 @@ def three_pillar_ranking(ls: DataFrame, k: int = 5) -> DataFrame:
     """Ranks clubs by xG (descending), xG difference (descending) and PPDA
     (ascending) on unrounded means; ties share a rank and NULL ranks last.
     The lowest ``combined_rank`` comes first."""
-    m = club_means(ls).withColumn("_xd", F.col("X") - F.col("XA"))
+    m = club_means(ls)
     everyone = Window.partitionBy()
     ranked = m.withColumns({
         "rank_xg": F.rank().over(everyone.orderBy(F.col("X").desc_nulls_last())).cast("bigint"),
-        "rank_xg_diff": F.rank().over(everyone.orderBy(F.col("_xd").desc_nulls_last())).cast("bigint"),
+        "rank_xg_diff": F.rank().over(everyone.orderBy(F.col("XD").desc_nulls_last())).cast("bigint"),
         "rank_pressing": F.rank().over(everyone.orderBy(F.col("P").asc_nulls_last())).cast("bigint"),
     }).withColumn("combined_rank", F.col("rank_xg") + F.col("rank_xg_diff") + F.col("rank_pressing"))
     return ranked.select(
-        "team", "league", rnd("X", 2).alias("avg_xg_for"), rnd("_xd", 2).alias("xg_diff"),
+        "team", "league", rnd("X", 2).alias("avg_xg_for"), rnd("XD", 2).alias("xg_diff"),
         rnd("P", 2).alias("avg_ppda"), rnd("W", 3).alias("win_rate"), rnd("PT", 0).alias("avg_points"),
         "rank_xg", "rank_xg_diff", "rank_pressing", "combined_rank",
     ).orderBy(F.col("combined_rank").asc_nulls_last(), F.col("team").asc_nulls_last(),
@@ -225,7 +227,11 @@ def win_rate_fits(tc: DataFrame, points: int = 60) -> DataFrame:
         F.struct(F.lit("conversion").alias("fit_name"), F.col("conversion_rate").cast("double").alias("x"),
                  F.col("win_rate_pct").alias("y")),
     )))
-    g = stacked.groupBy("fit_name").agg(*_fit_columns(F.col("x"), F.col("y"), points, 3))
+    # One empty pair for each fit, so that a season without teams has its two rows as well.
+    names = tc.sparkSession.createDataFrame([("xg_volume",), ("conversion",)], "fit_name string")
+    empty = names.select("fit_name", F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("y"))
+    g = (stacked.select("fit_name", "x", F.col("y").cast("double").alias("y")).unionByName(empty)
+         .groupBy("fit_name").agg(*_fit_columns(F.col("x"), F.col("y"), points, 3)))
     return _with_trend_y(g)
 
 

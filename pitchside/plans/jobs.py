@@ -89,7 +89,7 @@ def team_event_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def match_event_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return E.match_event_summary(E.team_event_counts(t.match_events), t.event_fixtures, t.aliases)
+    return E.match_event_summary(E.team_event_counts(t.match_events, keep_zeros=True), t.event_fixtures, t.aliases)
 
 
 # Models ---------------------------------------------------------------------
@@ -330,21 +330,8 @@ def covered_events(t: Tables) -> DataFrame:
 
 def match_summary_frame(t: Tables) -> DataFrame:
     """The per-match summary of covered events (before storing)."""
-    counts_in = covered_events(t)
-    counts = (counts_in.where((F.col("type") == "Pressure")
-                              | ((F.col("type") == "Pass") & F.coalesce("under_pressure", F.lit(False)))
-                              | F.col("is_progressive_carry"))
-              .groupBy("match_id", "team")
-              .agg(F.count_if(F.col("type") == "Pressure").alias("pressures"),
-                   F.count_if((F.col("type") == "Pass")
-                              & F.coalesce("under_pressure", F.lit(False))).alias("under_pressure_passes"),
-                   F.count_if("is_progressive_carry").alias("progressive_carries"),
-                   F.min("league").alias("league"), F.min("season").alias("season")))
-    summary = E.match_event_summary(counts, t.event_fixtures, t.aliases,
-                                    extra_keys=())
-    slices = counts.groupBy("match_id").agg(F.min("league").alias("league"),
-                                            F.min("season").alias("season"))
-    out = summary.join(slices, "match_id", "inner")
+    counts = E.team_event_counts(covered_events(t), ("league", "season"), keep_zeros=True)
+    out = E.match_event_summary(counts, t.event_fixtures, t.aliases, extra_keys=("league", "season"))
     return out.select("match_id", "match_date", "home_team", "away_team", "league", "season",
                       *E.SUMMARY_COUNTS)
 

@@ -102,7 +102,7 @@ def backfill(t: Tables, store: str, tables: Sequence[str] = tuple(SOURCES)) -> D
         raw = t.raw(raw_name)
         path = stored_path(store, table)
         try:
-            existing = S.stored_slices(spark, path, schema).checkpoint(eager=True)
+            existing = S.finished_slices(spark, path).checkpoint(eager=True)
             status = fetch_status(raw, existing).checkpoint(eager=True)
             ingest_table(t, store, table)
         except Exception:
@@ -310,8 +310,8 @@ def sync_serving_marts(spark: SparkSession, root: str, season: str = "2023") ->
         stored = S.upsert(export, path, SERVING_KEYS[name], export.schema)
         report.append(stored.where(F.col("season") == season).agg(F.count(F.lit(1)).alias("rows_stored"))
                       .select(F.lit(name).alias("mart"), F.lit(season).alias("season"), "rows_stored"))
-    out = report[0]
-    for r in report[1:]:
+    out = spark.createDataFrame([], "mart string, season string, rows_stored long")
+    for r in report:
         out = out.unionByName(r)
     return out
 

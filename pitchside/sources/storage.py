@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 from pitchside.operators.common import sized_broadcast
 
 SLICE = ["league", "season"]
+#: Record of finished slices inside a table's folder; Spark skips names with an underscore.
+FINISHED = "_finished"
 LOAD_MODES = ("truncate", "append-new-slices", "replace-slices")
 
 
@@ -87,6 +89,21 @@ def stored_slices(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return df.select(*SLICE).distinct()
 
 
+def finished_slices(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct (league, season) whose load ran to its end. A load that was
+    stopped may leave part of a slice behind, which this list lacks."""
+    try:
+        return spark.read.schema("league string, season string").parquet(f"{path}/{FINISHED}").distinct()
+    except AnalysisException as err:
+        if _is_missing_path(err):
+            return spark.createDataFrame([], "league string, season string")
+        raise
+
+
+def _record_finished(slices: DataFrame, path: str) -> None:
+    slices.select(*SLICE).distinct().coalesce(1).write.mode("append").parquet(f"{path}/{FINISHED}")
+
+
 def read_slice(spark: SparkSession, path: str, schema: T.StructType, league: str, season: str,
                limit: int | None = None) -> DataFrame:
     """One stored slice with its columns in stored order; a slice with no
@@ -189,15 +206,17 @@ def slice_status(df: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def append_new_slices(df: DataFrame, path: str, files_per_slice: int | None = None) -> DataFrame:
-    """Idempotent append: slices that already hold any stored row are
-    skipped whole, the rest are appended. Returns the per-slice status.
-    Running it twice with the same input adds nothing."""
+    """Idempotent append: slices whose load was finished are skipped whole, the
+    rest are written. Returns the per-slice status. Running it twice with the
+    same input adds nothing. What a stopped load left of a slice is replaced."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    existing = stored_slices(spark, path, df.schema).checkpoint(eager=True)
+    existing = finished_slices(spark, path).checkpoint(eager=True)
     status = slice_status(df, existing).checkpoint(eager=True)
     new = df.join(sized_broadcast(existing), SLICE, "left_anti").select(*df.columns)
-    _writer(new, files_per_slice=files_per_slice).mode("append").save(path)
+    (_writer(new, files_per_slice=files_per_slice).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").save(path))
+    _record_finished(status.where("status = 'loaded'"), path)
     return status
 
 
@@ -206,6 +225,7 @@ def replace_slices(df: DataFrame, path: str, files_per_slice: int | None = None)
     stay byte-for-byte as stored."""
     (_writer(df, files_per_slice=files_per_slice).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").save(path))
+    _record_finished(df, path)
     return df.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -222,6 +242,7 @@ def replace_table(df: DataFrame, path: str, mode: str = "truncate",
         return replace_slices(df, path)
     (_writer(df, rows_per_file=rows_per_file).mode("overwrite")
      .option("partitionOverwriteMode", "static").save(path))
+    _record_finished(df, path)
     return None
 
 
