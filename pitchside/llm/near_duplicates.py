@@ -17,9 +17,9 @@ the threshold a pair is missed less than once in a million.
   common passage and little else. Their members meet again on rare shingles:
   sets that are similar enough share one of the few rarest shingles of each
   (prefix filter), and the smaller set one that a merely common passage can't
-  provide. A few of the sets that lead in this way are compared with the rest.
-- What is still open then is a crowd of texts that are all nearly, but not
-  quite, similar enough. It is compared block by block, as matrix products.
+  provide. Ever more of the sets that lead in this way are compared with the rest.
+- Large buckets that stay open hold a crowd of texts that are all nearly, but
+  not quite, similar enough. They are compared block by block, as matrix products.
 
 So every pair that agrees in a band is compared, joined by others, or ruled out.
 """
@@ -45,7 +45,9 @@ BAND_ROWS = 5
 MISS = 1e-6
 #: How many times more pivots each pass takes from a bucket that is still open.
 PIVOT_GROWTH = 8
+#: Pivots after which buckets of more than CROWD members are compared block by block.
 MOST_PIVOTS = 8
+CROWD = 256
 #: Members of a crowded bucket that are compared at once, and shingles in a matrix.
 BLOCK = 512
 COLUMNS_AT_ONCE = 4096
@@ -278,12 +280,17 @@ def link_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
     links, groups, pivots = equal, connected_components(equal), 1
     members = _open(firsts.select("id", "n_shingles", F.explode("bands").alias("bucket"), F.lit(True).alias("leads")),
                     groups)
-    on_bands = True
+    on_bands, crowds_done = True, False
     while not members.isEmpty():
-        if pivots > MOST_PIVOTS:
-            links = links.unionAll(_compare_blocks(members, docs, words, percent))
-            groups = connected_components(links)
-            break
+        if pivots > MOST_PIVOTS and not crowds_done:
+            crowds = members.groupBy("bucket").count().where(F.col("count") > CROWD).select("bucket").checkpoint()
+            if not crowds.isEmpty():
+                met = _compare_blocks(members.join(crowds, "bucket"), docs, words, percent).checkpoint()
+                links = links.unionAll(met)
+                groups = connected_components(links)
+                members = _open(members.join(crowds, "bucket", "left_anti"), groups)
+            crowds_done = True
+            continue
         lane = F.pmod(F.xxhash64("id"), F.lit(pivots))
         chosen = members.where("leads").groupBy("bucket", lane.alias("lane")).agg(
             F.min(F.struct("id", "n_shingles", "group")).alias("pivot"))
