@@ -49,8 +49,8 @@ PIVOT_GROWTH = 8
 MOST_PIVOTS = 8
 CROWD = 256
 #: Members of a crowded bucket that are compared at once, and shingles in a matrix.
-BLOCK = 512
-COLUMNS_AT_ONCE = 4096
+BLOCK = 2048
+COLUMNS_AT_ONCE = 2048
 #: Shingles are told apart in this many bits when it is counted which ones are common.
 COUNTER_BITS = 20
 
