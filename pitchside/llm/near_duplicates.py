@@ -18,8 +18,10 @@ the threshold a pair is missed less than once in a million.
   sets that are similar enough share one of the few rarest shingles of each
   (prefix filter), and the smaller set one that a merely common passage can't
   provide. Ever more of the sets that lead in this way are compared with the rest.
-- Large buckets that stay open hold a crowd of texts that are all nearly, but
-  not quite, similar enough. They are compared block by block, as matrix products.
+- Large buckets of rare shingles hold a crowd of texts that are all nearly, or
+  just about, similar enough. Such a crowd shares many buckets, so those with the
+  same smallest id are put together, and their members are compared once, block
+  by block, as matrix products.
 
 So every pair that agrees in a band is compared, joined by others, or ruled out.
 """
@@ -45,11 +47,11 @@ BAND_ROWS = 5
 MISS = 1e-6
 #: How many times more pivots each pass takes from a bucket that is still open.
 PIVOT_GROWTH = 8
-#: Pivots after which buckets of more than CROWD members are compared block by block.
-MOST_PIVOTS = 8
-CROWD = 256
-#: Members of a crowded bucket that are compared at once, and shingles in a matrix.
+#: Buckets with more members than this are compared block by block.
+CROWD = 32
+#: Members of a crowd that are compared at once, all their shingles, and shingles in a matrix.
 BLOCK = 2048
+BLOCK_SHINGLES = 1 << 20
 COLUMNS_AT_ONCE = 2048
 #: Shingles are told apart in this many bits when it is counted which ones are common.
 COUNTER_BITS = 20
@@ -206,6 +208,8 @@ def spanning_links(sets: list[np.ndarray], groups: list, percent: int) -> list[t
         matrix[rows[part], column[part] - a] = 1
         both += matrix @ matrix.T
     similar = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    codes = np.unique(np.array(groups), return_inverse=True)[1]
+    similar &= codes[:, None] != codes[None, :]
     parent = {g: g for g in groups}
 
     def root(g):
@@ -232,18 +236,19 @@ def _meet(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                                    pa.array([rows[j]["id"] for _, j in links], ids)], ["a", "b"])
 
 
-def _compare_blocks(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links in crowded buckets: every member against every other, in blocks of about BLOCK."""
+def _compare_crowds(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links in crowds: every member against every other, in blocks of about BLOCK."""
     kind = docs.schema["id"].dataType.simpleString()
     sets = perhaps_in(docs, members).mapInArrow(partial(_sets, words), f"id {kind}, own array<long>")
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    blocks = (members.join(sizes, "bucket").join(sets, "id")
-              .groupBy("bucket", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+    sizes = members.groupBy("crowd").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    blocks = (members.join(sizes, "crowd").join(sets, "id")
+              .groupBy("crowd", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
               .agg(F.collect_list(F.struct("id", "group", "own")).alias("held")).checkpoint())
-    pairs = blocks.select("bucket", "block", F.col("held").alias("left"),
+    pairs = blocks.select("crowd", "block", F.col("held").alias("left"),
                           F.explode(F.sequence("block", F.col("blocks") - 1)).alias("other"))
-    others = blocks.select("bucket", F.col("block").alias("other"), F.col("held").alias("right"))
-    return (pairs.join(others, ["bucket", "other"], "left")
+    others = blocks.where("blocks > 1").select("crowd", F.col("block").alias("other"), F.col("held").alias("right"))
+    return (pairs.join(others, ["crowd", "other"], "left")
             .select("left", F.when(F.col("block") < F.col("other"), F.col("right")).alias("right"))
             .mapInArrow(partial(_meet, percent), f"a {kind}, b {kind}"))
 
@@ -280,17 +285,8 @@ def link_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
     links, groups, pivots = equal, connected_components(equal), 1
     members = _open(firsts.select("id", "n_shingles", F.explode("bands").alias("bucket"), F.lit(True).alias("leads")),
                     groups)
-    on_bands, crowds_done = True, False
+    on_bands = True
     while not members.isEmpty():
-        if pivots > MOST_PIVOTS and not crowds_done:
-            crowds = members.groupBy("bucket").count().where(F.col("count") > CROWD).select("bucket").checkpoint()
-            if not crowds.isEmpty():
-                met = _compare_blocks(members.join(crowds, "bucket"), docs, words, percent).checkpoint()
-                links = links.unionAll(met)
-                groups = connected_components(links)
-                members = _open(members.join(crowds, "bucket", "left_anti"), groups)
-            crowds_done = True
-            continue
         lane = F.pmod(F.xxhash64("id"), F.lit(pivots))
         chosen = members.where("leads").groupBy("bucket", lane.alias("lane")).agg(
             F.min(F.struct("id", "n_shingles", "group")).alias("pivot"))
@@ -309,6 +305,13 @@ def link_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
         if on_bands:
             crowded = _open(members, groups)
             members = _open(_rare_buckets(perhaps_in(docs, crowded), words, percent), groups)
+            crowds = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("crowd"))
+                      .where(F.col("n") > CROWD).select("bucket", "crowd").checkpoint())
+            if not crowds.isEmpty():
+                gathered = members.join(crowds, "bucket").select("crowd", "id", "n_shingles", "group").distinct().checkpoint()
+                links = links.unionAll(_compare_crowds(gathered, docs, words, percent).checkpoint())
+                groups = connected_components(links)
+                members = _open(members.join(crowds, "bucket", "left_anti"), groups)
             on_bands = False
         else:
             done = chosen.select("bucket", F.col("pivot.id").alias("id"))
