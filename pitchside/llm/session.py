@@ -8,11 +8,14 @@ from pitchside.sources.storage import ensure_checkpoint_dir
 
 #: Rows that Spark hands to a Python task at once. Texts are long, so fewer than Spark's own 10,000.
 BATCH_ROWS = 1000
+#: Bytes after which such a batch ends early, so that very long texts don't pile up in a task.
+BATCH_BYTES = 8 << 20
 
 
 def prepare(spark: SparkSession) -> None:
     """Set the checkpoint folder and keep Arrow batches of long texts small."""
     ensure_checkpoint_dir(spark)
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
-        spark.conf.set(key, str(BATCH_ROWS))
+    for key, most in (("maxRecordsPerBatch", BATCH_ROWS), ("maxBytesPerBatch", BATCH_BYTES)):
+        key = f"spark.sql.execution.arrow.{key}"
+        if not 0 < int(spark.conf.get(key, None) or 0) <= most:
+            spark.conf.set(key, str(most))
