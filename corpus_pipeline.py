@@ -20,10 +20,10 @@ from pitchside.sources.storage import fresh_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that don't read like those labelled good."""
+    """Drop toxic documents, and those that don't read like the ones labelled good."""
     prepare(spark)
-    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
-    return quality_sampling.keep_good(docs, good)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return quality_sampling.keep_good(docs, labels.where("quality = 1 and toxic = 0"), labels=labels)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -73,9 +73,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents stay when sampled by their likeness to good text."""
-    good = _table(spark, folder, "labels").where("quality = 1")
-    return quality_sampling.resample(_table(spark, folder, "documents"), good)
+    """Which documents stay when sampled by their likeness to good text, without toxic ones."""
+    labels = _table(spark, folder, "labels")
+    good = labels.where("quality = 1 and toxic = 0")
+    return quality_sampling.resample(_table(spark, folder, "documents"), good, labels=labels)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,10 @@ return; UTF-8 never uses those bytes inside a longer character.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,59 @@ SAME = np.arange(256, dtype=np.uint8)
 LOWER = SAME.copy()
 LOWER[65:91] += 32
 
+ASCII_LETTERS = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+#: First and last characters of scripts that put no spaces between words.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+            (0x2E80, 0x2FDF), (0x3005, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xA9FF),
+            (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x16FE0, 0x18DFF), (0x1AFF0, 0x1B2FF), (0x20000, 0x3FFFF)]
+LETTER, MARK, ALONE = 1, 2, 4
+
+
+@cache
+def _characters() -> np.ndarray:
+    """LETTER (or digit), MARK or 0 of each character, and ALONE in unspaced scripts; the last stands for all beyond."""
+    kinds = {"L": LETTER, "N": LETTER, "M": MARK}
+    found = np.array([kinds.get(unicodedata.category(chr(c))[0], 0) for c in range(0x40000)] + [0], dtype=np.uint8)
+    for first, last in UNSPACED:
+        part = found[first:last + 1]
+        part[part > 0] |= ALONE
+    return found
+
+
+def letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+    """Which bytes of a UTF-8 text belong to words, and which begin one right after another.
+
+    Words are runs of letters, digits and the marks on them. In scripts without
+    spaces each letter is a word.
+    """
+    inside = ASCII_LETTERS[data]
+    lead = np.flatnonzero(data >= 0xC0)
+    if not len(lead):
+        return inside, None
+    code = data[lead].astype(np.int32)
+    width = 2 + (code >= 0xE0) + (code >= 0xF0)
+    code &= 0x7F >> width
+    places = [lead]
+    for k in range(1, 4):
+        more = width > k
+        places.append(np.minimum(lead[more] + k, len(data) - 1))
+        code[more] = code[more] << 6 | data[places[-1]] & 0x3F
+    table = _characters()
+    kind = table[np.minimum(code, len(table) - 1)]
+    alone = np.zeros(len(data), dtype=bool)
+    for k, at in enumerate(places):
+        own = kind[width > k]
+        inside[at] = own > 0
+        alone[at] = own >= ALONE
+    if not alone.any():
+        return inside, None
+    begins = inside & ~alone
+    begins[0] = False
+    begins[1:] &= alone[:-1]
+    begins[lead[kind & MARK > 0]] = False
+    begins[lead[kind == LETTER | ALONE]] = True
+    return inside, begins
+
 
 def _powers(base: int) -> np.ndarray:
     steps = np.full(SLICE_BYTES + 1, base, dtype=np.uint64)
@@ -128,8 +183,11 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(texts: pa.Array, table: np.ndarray = SAME,
-           is_word: np.ndarray = IS_WORD) -> Iterator[Slice]:
-    """Cut a string column into slices; table maps bytes before they are hashed."""
+           is_word: np.ndarray | Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | None]] = IS_WORD) -> Iterator[Slice]:
+    """Cut a string column into slices; table maps bytes before they are hashed.
+
+    is_word tells which bytes belong to words: a table, or a function like letters.
+    """
     offsets, data = text_buffers(texts)
     first = 0
     while first < len(texts):
@@ -138,10 +196,13 @@ def slices(texts: pa.Array, table: np.ndarray = SAME,
         part = data[offsets[first]:offsets[last]]
         if table is not SAME:
             part = table[part]
-        inside = is_word[part]
+        inside, more = is_word(part) if callable(is_word) else (is_word[part], None)
         starts, stops = inside.copy(), inside.copy()
         starts[1:] &= ~inside[:-1]
         stops[:-1] &= ~inside[1:]
+        if more is not None:
+            starts |= more
+            stops[:-1] |= inside[:-1] & more[1:]
         cuts = own[:-1][own[:-1] < len(part)]
         starts[cuts] = inside[cuts]
         cuts = cuts[cuts > 0] - 1

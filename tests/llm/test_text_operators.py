@@ -151,6 +151,22 @@ def test_good_texts_stay(spark):
     assert quality_sampling.resample(docs, good.limit(0)).where("not kept").count() == 0
 
 
+def test_toxic_texts_go(spark):
+    prepare(spark)
+    pick = random.Random(6)
+    # Made up for this test: "zounds" stands for an insult, in otherwise good texts.
+    rows = [(i, " ".join([*pick.choices(WORDS, k=50), *["Zounds!"] * (i % 5 == 0), *pick.choices(WORDS, k=50)])) for i in range(400)]
+    docs = spark.createDataFrame([*rows, (500, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
+    good = labels.select("doc_id")
+    assert quality_sampling.resample(docs, good).where("kept").count() > 390
+    kept = {r.doc_id for r in quality_sampling.resample(docs, good, labels=labels).where("kept").collect()}
+    assert not any(i % 5 == 0 for i in kept - {500}) and len(kept) > 300
+    assert {r.doc_id for r in quality_sampling.keep_good(docs, good, labels=labels).collect()} == kept
+    clean = quality_sampling.resample(docs, good, labels=labels.where("toxic = 0"))
+    assert clean.where("kept").count() > 390
+
+
 def test_top_products_are_exact(spark):
     prepare(spark)
     pick = np.random.default_rng(2)
