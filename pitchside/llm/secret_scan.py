@@ -36,6 +36,10 @@ LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A base64 run that is wrapped over lines: its lines, those after a long one, and a short first one.
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+LINES_AFTER = re.compile(r"(?:[\x20\t]*\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)+")
+LINE_BEFORE = re.compile(r"[A-Za-z0-9+/_-]{1,15}[\x20\t]*\r?\n[\x20\t]*\Z")
 #: Bytes that one compressed layer may unpack to; a larger one is left closed.
 LARGEST_LAYER = 1 << 24
 
@@ -100,10 +104,37 @@ def _unpack(raw: bytes) -> bytes | None:
     return content if opened.eof else None
 
 
+def _wrapped(lines: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """Lines that may be one run: a first one, any number of equal length, and a shorter last one."""
+    sizes = [b - a for a, b in lines]
+    for i in range(len(lines) - 1):
+        if i and sizes[i] == sizes[i - 1] or max(sizes[i:i + 2]) < 16:
+            continue
+        j = i + 1
+        while j < len(lines) and sizes[j] == sizes[i + 1]:
+            j += 1
+        yield lines[i:j + (j < len(lines) and sizes[j] < sizes[i + 1])]
+
+
+def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """The parts (start, end) of each base64 run: every long line alone, and lines that belong together."""
+    done = 0
+    for match in BASE64_RUN.finditer(text):
+        a, b = match.start(), match.start() + len(match[0].rstrip("="))
+        yield [(a, b)]
+        if a < done:
+            continue
+        before = LINE_BEFORE.search(text, max(done, a - 80), a)
+        after = LINES_AFTER.match(text, b)
+        if before or after:
+            done = after.end() if after else b
+            yield from _wrapped([x.span() for x in BASE64_LINE.finditer(text, before.start() if before else a, done)])
+
+
 def _base64(layer: Layer) -> Iterator[Layer]:
     text, starts, ends = layer
-    for match in BASE64_RUN.finditer(text):
-        run = match[0].rstrip("=").translate({45: 43, 95: 47})
+    for parts in _runs(text):
+        run = "".join(text[a:b] for a, b in parts).translate({45: 43, 95: 47})
         if len(run) % 4 == 1:
             continue
         try:
@@ -119,15 +150,16 @@ def _base64(layer: Layer) -> Iterator[Layer]:
             continue
         if not decoded or sum(c.isprintable() or c.isspace() for c in decoded) < 0.9 * len(decoded):
             continue
-        a, b = match.start(), match.end()
         if packed:
-            yield decoded, np.full(len(decoded), starts[a]), np.full(len(decoded), ends[b - 1])
+            yield decoded, np.full(len(decoded), starts[parts[0][0]]), np.full(len(decoded), ends[parts[-1][1] - 1])
         else:
             # Three bytes come from four characters.
             stop = np.cumsum([len(c.encode()) for c in decoded])
             start = np.concatenate([[0], stop[:-1]])
-            yield (decoded, np.asarray(starts[a:b])[start * 4 // 3],
-                   np.asarray(ends[a:b])[np.minimum((stop * 4 + 2) // 3, b - a) - 1])
+            first, last = parts[0][0], parts[-1][1]
+            at = np.concatenate([np.arange(a - first, b - first) for a, b in parts])
+            yield (decoded, np.asarray(starts[first:last])[at[start * 4 // 3]],
+                   np.asarray(ends[first:last])[at[np.minimum((stop * 4 + 2) // 3, len(at)) - 1]])
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:

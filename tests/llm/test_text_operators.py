@@ -127,6 +127,17 @@ def test_secrets_behind_layers():
     assert secret_scan.find_secrets("") == ([], [])
 
 
+def test_secrets_in_wrapped_base64():
+    secret = "password=made-up-for-this-test"  # not a real credential
+    noise = random.Random(4).randbytes(300)
+    for raw in (b"x" * 50 + secret.encode() + b" y" * 40, gzip.compress(noise.hex().encode() + secret.encode())):
+        whole = base64.b64encode(raw).decode()
+        for first, end in ((76, "\n"), (76, "\r\n"), (10, "\n  "), (41, "\n")):
+            hidden = end.join([whole[:first], *(whole[a:a + 76] for a in range(first, len(whole), 76))])
+            spans = secret_scan.find_secrets(f"see\nthis: {hidden}\nend")[1]
+            assert any(kind == 0 and 10 <= a < b <= 10 + len(hidden) for a, kind, b in spans)
+
+
 def test_reordered_item_is_found(spark):
     prepare(spark)
     item = [f"t{i}" for i in range(20)]
