@@ -1,9 +1,11 @@
 """Secrets in texts, also behind layers of encoding.
 
 A worklist starts with the text itself. Each layer is scanned, then decoded in
-every way that applies: URL escapes, Unicode escapes, base64, and compressed
-data inside base64. What comes out is a new layer, until nothing new appears;
-a layer that was seen before at the same place is not opened again. Every
+every way that applies: URL escapes, Unicode escapes, UTF-16, base64, and
+compressed data inside base64. What comes out is a new layer, until nothing new
+appears; a layer that was seen before at the same place is not opened again.
+Bytes that aren't UTF-8 become one character each: secrets are ASCII, and so are
+found in binary data too. Every
 layer knows which characters of the original text each of its own came from,
 so all spans refer to the original.
 """
@@ -11,7 +13,6 @@ so all spans refer to the original.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
@@ -40,6 +41,11 @@ BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 LINES_AFTER = re.compile(r"(?:[\x20\t]*\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)+")
 LINE_BEFORE = re.compile(r"[A-Za-z0-9+/_-]{1,15}[\x20\t]*\r?\n[\x20\t]*\Z")
+#: ASCII text in UTF-16, of either byte order.
+WIDE = re.compile(r"(?:[\x01-\x7f]\x00){8,}[\x01-\x7f]?|(?:\x00[\x01-\x7f]){8,}")
+#: What any layer with a secret, or with a layer in it that may have one, holds.
+HINT = re.compile(rf"[A-Za-z0-9+/_-]{{16}}|%[0-9A-Fa-f]{{2}}|\\[ux]|(?:[\x01-\x7f]\x00){{8}}|{KINDS['assign'][0].pattern}",
+                  re.IGNORECASE | re.ASCII)
 #: Bytes that one compressed layer may unpack to; a larger one is left closed.
 LARGEST_LAYER = 1 << 24
 
@@ -65,14 +71,21 @@ def _replace(layer: Layer, found: list[tuple[int, int, str, np.ndarray, np.ndarr
     return "".join(pieces), np.concatenate(begin).astype(np.int64), np.concatenate(stop).astype(np.int64)
 
 
+def _characters(raw: bytes) -> tuple[str, np.ndarray]:
+    """raw as text, and how many bytes each character takes."""
+    try:
+        text = raw.decode()
+    except UnicodeDecodeError:
+        text = raw.decode("latin-1")
+        return text, np.ones(len(text), dtype=int)
+    return text, np.ones(len(text), dtype=int) if len(text) == len(raw) else np.array([len(c.encode()) for c in text])
+
+
 def _url(layer: Layer) -> Layer | None:
     found = []
     for match in URL_ESCAPES.finditer(layer[0]):
-        try:
-            decoded = bytes.fromhex(match[0].replace("%", "")).decode()
-        except UnicodeDecodeError:
-            continue
-        widths = np.array([3 * len(c.encode()) for c in decoded])
+        decoded, widths = _characters(bytes.fromhex(match[0].replace("%", "")))
+        widths = 3 * widths
         last = match.start() + np.cumsum(widths) - 1
         found.append((match.start(), match.end(), decoded, last - widths + 1, last))
     return _replace(layer, found) if found else None
@@ -87,6 +100,14 @@ def _unicode(layer: Layer) -> Layer | None:
     return _replace(layer, found) if found else None
 
 
+def _utf16(layer: Layer) -> Layer | None:
+    found = []
+    for match in WIDE.finditer(layer[0]):
+        at = match.start() + np.array([i for i, c in enumerate(match[0]) if c != "\0"])
+        found.append((match.start(), match.end(), match[0].replace("\0", ""), at, at))
+    return _replace(layer, found) if found else None
+
+
 def _unpack(raw: bytes) -> bytes | None:
     """The content of gzip, zlib, bzip2 or xz data; None if it is none of them."""
     if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78":
@@ -135,26 +156,19 @@ def _base64(layer: Layer) -> Iterator[Layer]:
     text, starts, ends = layer
     for parts in _runs(text):
         run = "".join(text[a:b] for a, b in parts).translate({45: 43, 95: 47})
-        if len(run) % 4 == 1:
-            continue
-        try:
-            raw = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
+        run = run[:len(run) - (len(run) % 4 == 1)]
+        raw = base64.b64decode(run + "=" * (-len(run) % 4))
         packed = False
         while (content := _unpack(raw)) is not None:
             raw, packed = content, True
-        try:
-            decoded = raw.decode()
-        except UnicodeDecodeError:
-            continue
-        if not decoded or sum(c.isprintable() or c.isspace() for c in decoded) < 0.9 * len(decoded):
+        if not HINT.search(raw.decode("latin-1")):
             continue
+        decoded, widths = _characters(raw)
         if packed:
             yield decoded, np.full(len(decoded), starts[parts[0][0]]), np.full(len(decoded), ends[parts[-1][1] - 1])
         else:
             # Three bytes come from four characters.
-            stop = np.cumsum([len(c.encode()) for c in decoded])
+            stop = np.cumsum(widths)
             start = np.concatenate([[0], stop[:-1]])
             first, last = parts[0][0], parts[-1][1]
             at = np.concatenate([np.arange(a - first, b - first) for a, b in parts])
@@ -179,6 +193,8 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
             work.append(found)
         if "\\" in body and (found := _unicode(layer)):
             work.append(found)
+        if "\0" in body and (found := _utf16(layer)):
+            work.append(found)
         work.extend(_base64(layer))
     return base, sorted(spans)
 

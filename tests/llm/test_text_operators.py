@@ -3,9 +3,11 @@
 import base64
 import gzip
 import hashlib
+import io
 import os
 import random
 import re
+import tarfile
 from urllib.parse import quote
 
 import numpy as np
@@ -138,6 +140,22 @@ def test_secrets_in_wrapped_base64():
             assert any(kind == 0 and 10 <= a < b <= 10 + len(hidden) for a, kind, b in spans)
 
 
+def test_secrets_in_binary_data():
+    secret = "password=made-up-for-this-test"  # not a real credential
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w") as files:
+        entry = tarfile.TarInfo("a")
+        entry.size = len(secret)
+        files.addfile(entry, io.BytesIO(secret.encode()))
+    # Deliberately odd bytes around it, made up as well.
+    layers = [f"ключ {secret}".encode("utf-16-le"), secret.encode("utf-16-be"), packed.getvalue(),
+              gzip.compress(packed.getvalue()), b"\xff " + secret.encode(), bytes(range(256)) + secret.encode()]
+    escaped = "".join(f"%{b:02x}" for b in layers[4])
+    for hidden in [*(base64.b64encode(raw).decode() for raw in layers), escaped]:
+        spans = secret_scan.find_secrets(f"see {hidden} end")[1]
+        assert any(kind == 0 and 4 <= a < b <= 4 + len(hidden) for a, kind, b in spans), hidden
+
+
 def test_reordered_item_is_found(spark):
     prepare(spark)
     item = [f"t{i}" for i in range(20)]
