@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import base64
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +48,12 @@ WIDE = re.compile(r"(?:[\x01-\x7f]\x00){8,}[\x01-\x7f]?|(?:\x00[\x01-\x7f]){8,}"
 #: What any layer with a secret, or with a layer in it that may have one, holds.
 HINT = re.compile(rf"[A-Za-z0-9+/_-]{{16}}|%[0-9A-Fa-f]{{2}}|\\[ux]|(?:[\x01-\x7f]\x00){{8}}|{KINDS['assign'][0].pattern}",
                   re.IGNORECASE | re.ASCII)
-#: Bytes that one compressed layer may unpack to; a larger one is left closed.
-LARGEST_LAYER = 1 << 24
+#: Bytes that are unpacked at once, and those that two pieces share. What a layer unpacks to has no limit.
+PIECE = 1 << 20
+SHARED = 1 << 16
+#: Bytes of a base64 run inside packed data that are kept together.
+LONGEST_RUN = 1 << 24
+IN_RUN = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-\r\n"
 
 Layer = tuple[str, "np.ndarray | range", "np.ndarray | range"]
 
@@ -108,21 +114,67 @@ def _utf16(layer: Layer) -> Layer | None:
     return _replace(layer, found) if found else None
 
 
-def _unpack(raw: bytes) -> bytes | None:
-    """The content of gzip, zlib, bzip2 or xz data; None if it is none of them."""
+def _opener(raw: bytes):
+    """What unpacks gzip, zlib, bzip2 or xz data; None if it is none of them."""
     if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78":
-        opened = zlib.decompressobj(wbits=47)
-    elif raw[:3] == b"BZh":
-        opened = bz2.BZ2Decompressor()
-    elif raw[:6] == b"\xfd7zXZ\x00":
-        opened = lzma.LZMADecompressor(memlimit=1 << 27)
-    else:
-        return None
-    try:
-        content = opened.decompress(raw, LARGEST_LAYER)
-    except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
-        return None
-    return content if opened.eof else None
+        return zlib.decompressobj(wbits=47)
+    if raw[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor(memlimit=1 << 27) if raw[:6] == b"\xfd7zXZ\x00" else None
+
+
+def _members(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of all members of packed data, in pieces; what can't be unpacked stays as it is."""
+    opened, rest = None, b""
+    for chunk in chunks:
+        rest += chunk
+        while rest:
+            if opened is None and (opened := _opener(rest)) is None:
+                yield rest
+                yield from chunks
+                return
+            data, full = rest, True
+            while full and not opened.eof:
+                try:
+                    content = opened.decompress(data, PIECE)
+                except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
+                    yield rest
+                    yield from chunks
+                    return
+                if content:
+                    yield content
+                data = getattr(opened, "unconsumed_tail", b"")
+                full = bool(data) or len(content) == PIECE
+            rest = b""
+            if opened.eof:
+                # Members may be padded with zeros.
+                rest, opened = opened.unused_data.lstrip(b"\0"), None
+
+
+def _unpack(raw: bytes) -> Iterator[bytes] | None:
+    """The content of packed data, also if packed several times, in pieces; None if raw isn't packed."""
+    head, stream, packed = raw, iter(()), False
+    while _opener(head):
+        stream = _members(chain([head], stream))
+        content = next(stream, b"")
+        if content == head:
+            break
+        head, packed = content, True
+    return chain([head], stream) if packed else None
+
+
+def _windows(pieces: Iterator[bytes]) -> Iterator[str]:
+    """Overlapping parts of unpacked data. A base64 run at the end of a part waits for its rest."""
+    held = b""
+    for piece in pieces:
+        held += piece
+        cut = len(held.rstrip(IN_RUN))
+        if len(held) - cut > LONGEST_RUN:
+            cut = len(held) - (len(held) - cut) % 4
+        if cut > 2 * SHARED:
+            yield held[:cut].decode("latin-1")
+            held = held[cut - SHARED:]
+    yield held.decode("latin-1")
 
 
 def _wrapped(lines: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
@@ -158,44 +210,44 @@ def _base64(layer: Layer) -> Iterator[Layer]:
         run = "".join(text[a:b] for a, b in parts).translate({45: 43, 95: 47})
         run = run[:len(run) - (len(run) % 4 == 1)]
         raw = base64.b64decode(run + "=" * (-len(run) % 4))
-        packed = False
-        while (content := _unpack(raw)) is not None:
-            raw, packed = content, True
+        first, last = parts[0][0], parts[-1][1]
+        if pieces := _unpack(raw):
+            for part in _windows(pieces):
+                yield part, np.broadcast_to(starts[first], len(part)), np.broadcast_to(ends[last - 1], len(part))
+            continue
         if not HINT.search(raw.decode("latin-1")):
             continue
         decoded, widths = _characters(raw)
-        if packed:
-            yield decoded, np.full(len(decoded), starts[parts[0][0]]), np.full(len(decoded), ends[parts[-1][1] - 1])
-        else:
-            # Three bytes come from four characters.
-            stop = np.cumsum(widths)
-            start = np.concatenate([[0], stop[:-1]])
-            first, last = parts[0][0], parts[-1][1]
-            at = np.concatenate([np.arange(a - first, b - first) for a, b in parts])
-            yield (decoded, np.asarray(starts[first:last])[at[start * 4 // 3]],
-                   np.asarray(ends[first:last])[at[np.minimum((stop * 4 + 2) // 3, len(at)) - 1]])
+        # Three bytes come from four characters.
+        stop = np.cumsum(widths)
+        start = np.concatenate([[0], stop[:-1]])
+        at = np.concatenate([np.arange(a - first, b - first) for a, b in parts])
+        yield (decoded, np.asarray(starts[first:last])[at[start * 4 // 3]],
+               np.asarray(ends[first:last])[at[np.minimum((stop * 4 + 2) // 3, len(at)) - 1]])
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Spans (start, kind's place in KINDS, end) of the text itself, and of all layers."""
     base = sorted(_scan(text))
     spans, seen = set(base), set()
-    work: list[Layer] = [(text, range(len(text)), range(1, len(text) + 1))]
+    # Layers are made one by one, so that few are held at a time.
+    work: list[Iterator[Layer]] = [iter([(text, range(len(text)), range(1, len(text) + 1))])]
     while work:
-        layer = work.pop()
+        if (layer := next(work[-1], None)) is None:
+            work.pop()
+            continue
         body, starts, ends = layer
-        if not body or (key := (body, int(starts[0]), int(ends[-1]))) in seen:
+        if not body:
+            continue
+        key = (hashlib.sha256(body.encode()).digest(), int(starts[0]), int(ends[-1])) if body is not text else None
+        if key in seen:
             continue
         seen.add(key)
-        if len(seen) > 1:
+        if key:
             spans.update((int(starts[a]), kind, int(ends[b - 1])) for a, kind, b in _scan(body))
-        if "%" in body and (found := _url(layer)):
-            work.append(found)
-        if "\\" in body and (found := _unicode(layer)):
-            work.append(found)
-        if "\0" in body and (found := _utf16(layer)):
-            work.append(found)
-        work.extend(_base64(layer))
+        ways = (("%", _url), ("\\", _unicode), ("\0", _utf16))
+        more = [found for mark, decode in ways if mark in body and (found := decode(layer))]
+        work.append(chain(more, _base64(layer)))
     return base, sorted(spans)
 
 

@@ -1,9 +1,11 @@
 """The text operators against brute force, round trips and held-out texts, odd rows included."""
 
 import base64
+import bz2
 import gzip
 import hashlib
 import io
+import lzma
 import os
 import random
 import re
@@ -156,6 +158,17 @@ def test_secrets_in_binary_data():
         assert any(kind == 0 and 4 <= a < b <= 4 + len(hidden) for a, kind, b in spans), hidden
 
 
+def test_secrets_in_packed_members():
+    secret = b"password=made-up-for-this-test"  # not a real credential
+    filler = bytes(1 << 20)
+    inner = base64.b64encode(b"- " * 700_000 + secret)
+    for pack in (gzip.compress, bz2.compress, lzma.compress):
+        large = [pack(filler * 17 + secret), pack(b" " + inner + b" ")] if pack is gzip.compress else []
+        for raw in (pack(b"first") + pack(secret), pack(pack(b"first") + pack(b" " + secret)), pack(filler + secret), *large):
+            hidden = base64.b64encode(raw).decode()
+            assert (4, 0, 4 + len(hidden.rstrip("="))) in secret_scan.find_secrets(f"see {hidden} end")[1]
+
+
 def test_reordered_item_is_found(spark):
     prepare(spark)
     item = [f"t{i}" for i in range(20)]
