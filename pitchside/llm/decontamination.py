@@ -7,7 +7,10 @@ whose words are still free on both sides becomes a tile, until none of
 `seed_words` words is left. An item whose words are covered to `coverage` or
 more has leaked, in whatever order its parts stand.
 
-Words are runs of letters and digits, in lower case.
+An item shorter than a seed has leaked where all its words stand in a row.
+
+Words are runs of letters and digits, in lower case. In scripts that put no
+spaces between words, such as Chinese or Thai, each letter counts as a word.
 """
 
 from __future__ import annotations
@@ -23,31 +26,49 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.words import SAME, slices
+from pitchside.llm.words import SAME, Slice, letters, slices
 
 #: Benchmark text that goes to the tasks at once; a larger benchmark takes several passes.
 BLOCK_BYTES = 1 << 24
 
-IN_WORDS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-
 
 class Items:
-    """A block of benchmark items, indexed by their seeds."""
+    """A block of benchmark items, indexed by their seeds; short ones by all their words."""
 
     def __init__(self, items: pa.Table, seed_words: int) -> None:
         self.ids = items["item"].combine_chunks()
         texts = pc.utf8_lower(items["text"].combine_chunks())
         sizes, seeds, owners, places = [], [], [], []
-        for s in slices(texts, SAME, IN_WORDS):
+        short: dict[int, list] = {}
+        for s in slices(texts, SAME, letters):
             at, hashes = s.runs(seed_words)
             own = s.owners()[at] if len(at) else at
             sizes.append(np.diff(s.bounds))
             seeds.append(hashes)
             owners.append(own + s.first)
             places.append(at - s.bounds[own])
+            for k in range(1, seed_words):
+                if len(own := np.flatnonzero(sizes[-1] == k)):
+                    at, hashes = s.runs(k)
+                    short.setdefault(k, []).append((hashes[np.searchsorted(at, s.bounds[own])], own + s.first))
         self.sizes, seeds, owners, places = map(np.concatenate, (sizes, seeds, owners, places))
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.owners, self.places = seeds[order], owners[order], places[order]
+        self.short = {}
+        for k, found in short.items():
+            hashes, owners = map(np.concatenate, zip(*found, strict=True))
+            order = np.argsort(hashes, kind="stable")
+            self.short[k] = hashes[order], owners[order]
+
+    def short_in(self, s: Slice) -> Iterator[tuple[int, int]]:
+        """Document (counted in the slice) and item of each short item that a document holds."""
+        for k, (known, owners) in self.short.items():
+            at, hashes = s.runs(k)
+            low, high = np.searchsorted(known, hashes), np.searchsorted(known, hashes, "right")
+            hit = np.flatnonzero(high > low)
+            for doc, a, b in np.unique(np.stack([s.owners()[at[hit]], low[hit], high[hit]]), axis=1).T:
+                for item in owners[a:b]:
+                    yield int(doc), int(item)
 
 
 def tile(doc_at: np.ndarray, item_at: np.ndarray, seed_words: int) -> list[tuple[int, int, int]]:
@@ -81,7 +102,12 @@ def _find(sent: Broadcast, seed_words: int, coverage: float, batches: Iterator[p
     items: Items = sent.value
     for batch in batches:
         rows, leaked, shares, tiles_of = [], [], [], []
-        for s in slices(pc.utf8_lower(batch["text"]), SAME, IN_WORDS):
+        for s in slices(pc.utf8_lower(batch["text"]), SAME, letters):
+            for doc, item in items.short_in(s):
+                rows.append(doc + s.first)
+                leaked.append(item)
+                shares.append(1.0)
+                tiles_of.append(1)
             at, hashes = s.runs(seed_words)
             low = np.searchsorted(items.seeds, hashes)
             n = np.searchsorted(items.seeds, hashes, "right") - low
@@ -117,8 +143,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, cover
     """One row for each document and benchmark item that leaked into it.
 
     Columns: the document's id, the item's id, coverage (share of the item's
-    words under tiles) and n_tiles. Null texts match nothing, nor do items of
-    fewer than `seed_words` words. Repeated rows give repeated results. Other
+    words under tiles) and n_tiles. Null texts match nothing, nor do items
+    without words. Items of fewer than `seed_words` words match as a whole. Repeated rows give repeated results. Other
     columns are ignored.
     """
     spark = docs.sparkSession

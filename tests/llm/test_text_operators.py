@@ -180,6 +180,17 @@ def test_reordered_item_is_found(spark):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_items_in_all_scripts_are_found(spark):
+    prepare(spark)
+    items = ["哪支球队赢得了比赛?答案是主队。", "ทีมใดชนะการแข่งขัน", "試合に勝ったのはどのチームですか", "Кто выиграл матч", "主队", "final score", "。", ""]
+    texts = [f"前言,{items[0].replace('?', ' ')}完", f"ก่อน{items[1]}หลัง", f"「{items[2]}」", "Вот: «кто выиграл матч»!",
+             "Кто матч выиграл", "the Final—score", "finals score", "比赛"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.coverage) for r in decontamination.find_leaks(docs, bench).collect()}
+    assert got == {(0, 0, 1.0), (0, 4, 1.0), (1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (5, 5, 1.0)}
+
+
 def test_good_texts_stay(spark):
     prepare(spark)
     pick = random.Random(5)
