@@ -85,14 +85,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages as WARC records and list what the archives hold."""
+    """Archive all pages as WARC records, check every stored payload and list what the archives hold."""
     path = fresh_folder(spark, "archives")
     warc.write_pages(_table(spark, folder, "pages"), path)
 
     def page(column: str):
         return F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).cast("long")
 
-    return warc.read_archives(spark, path, payload=False).select(
+    return warc.read_archives(spark, path, payload=False, check=True).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))
 

@@ -8,7 +8,9 @@ from a record's header are applied as soon as the header is parsed. The
 payload is stored compressed behind its length, so a record that is not
 wanted, or whose payload isn't, is skipped without being read or unpacked.
 
-Options: path; payload (default true): whether to read payloads.
+Options: path; payload (default true): whether to return payloads; check
+(default as payload): whether to unpack them and compare their length and digest
+with the header. Of a revisit nothing is stored that could be checked.
 """
 
 from __future__ import annotations
@@ -111,8 +113,8 @@ class Archive(InputPartition):
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, path: str, payload: bool) -> None:
-        self.path, self.payload = path, payload
+    def __init__(self, path: str, payload: bool, check: bool) -> None:
+        self.path, self.payload, self.check = path, payload, check or payload
         self.wanted: list[tuple[str, frozenset]] = []
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
@@ -156,10 +158,12 @@ class WarcReader(DataSourceReader):
             row["payload_bytes"] = int(row["payload_bytes"])
             row["payload"] = None
             wanted = all(row[name] in values for name, values in self.wanted)
-            if wanted and self.payload and row["record_type"] != "revisit":
-                row["payload"] = zlib.decompress(archive.read(size), wbits=31)
-                if digest(row["payload"]) != row["payload_digest"]:
+            if wanted and self.check and row["record_type"] != "revisit":
+                payload = zlib.decompress(archive.read(size), wbits=31)
+                if len(payload) != row["payload_bytes"] or digest(payload) != row["payload_digest"]:
                     raise ValueError(f"record {row['record_id']} is damaged")
+                if self.payload:
+                    row["payload"] = payload
                 size = 0
             archive.seek(size + 4, io.SEEK_CUR)
             if wanted:
@@ -183,7 +187,8 @@ class WarcSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> WarcReader:
-        return WarcReader(self.options["path"], self.options.get("payload", "true").lower() == "true")
+        payload, check = (self.options.get(name, default).lower() == "true" for name, default in (("payload", "true"), ("check", "false")))
+        return WarcReader(self.options["path"], payload, check)
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -224,7 +229,10 @@ def write_pages(pages: DataFrame, path: str, least_bytes: int = 0, id_column: st
      .write.format("warc").mode("append").save(path))
 
 
-def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
-    """The records of all archives under path; without payload, that column is null."""
+def read_archives(spark: SparkSession, path: str, payload: bool = True, check: bool = False) -> DataFrame:
+    """The records of all archives under path; without payload, that column is null.
+
+    A damaged payload is an error, if payloads are returned or check is set.
+    """
     register(spark)
-    return spark.read.format("warc").option("payload", str(payload)).load(path)
+    return spark.read.format("warc").option("payload", str(payload)).option("check", str(check)).load(path)

@@ -15,9 +15,10 @@ from urllib.parse import quote
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.errors import PythonException
 
 from pitchside.llm import (
-    byte_bpe, chat_perspectives, decontamination, language_id, near_duplicates, quality_sampling, secret_scan,
+    byte_bpe, chat_perspectives, decontamination, language_id, near_duplicates, quality_sampling, queries, secret_scan,
     substring_dedup, top_products, warc,
 )
 from pitchside.llm.session import prepare
@@ -247,6 +248,21 @@ def test_archives_give_pages_back(spark, tmp_path):
     assert warc.read_archives(spark, path, payload=False).where("record_type = 'revisit'").count() == 1
 
 
+def test_damaged_archives_are_noticed(spark, tmp_path, monkeypatch):
+    prepare(spark)
+    archives = tmp_path / "archives"
+    monkeypatch.setattr(queries, "fresh_folder", lambda *_: str(archives))
+    spark.createDataFrame([(1, "u", "a page")], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    listed = queries.page_archive(spark, str(tmp_path))
+    assert [(r.page_id, r.payload_bytes) for r in listed.collect()] == [(1, 6)]
+    for file in archives.glob("*.warc"):
+        data = bytearray(file.read_bytes())
+        data[data.index(b"\x1f\x8b") + 12] ^= 1  # damaged on purpose
+        file.write_bytes(data)
+    with pytest.raises(PythonException):
+        listed.collect()
+
+
 def test_every_speaker_is_assistant_once(spark):
     turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (2, 0, "system", "alone")]
     got = chat_perspectives.rotate(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
