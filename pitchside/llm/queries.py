@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm import (
-    byte_bpe, chat_perspectives, decontamination, language_id, near_duplicates, quality_sampling, secret_scan, substring_dedup,
-    top_products, warc,
+    byte_bpe, chat_perspectives, collocations, decontamination, language_id, near_duplicates, one_bit_codes,
+    quality_sampling, secret_scan, substring_dedup, top_products, warc,
 )
 from pitchside.llm.session import prepare
 from pitchside.sources.storage import fresh_folder
@@ -100,3 +100,13 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives_of_speakers(spark: SparkSession, folder: str) -> DataFrame:
     """All conversations, told once for each speaker."""
     return chat_perspectives.rotate(_table(spark, folder, "conversations"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations.mine_phrases(_table(spark, folder, "documents"))
+
+
+def vectors_nearby(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest vectors by cosine for every 50th vector."""
+    return one_bit_codes.nearest_vectors(_table(spark, folder, "embeddings"), "id % 50 = 0", k=5)
