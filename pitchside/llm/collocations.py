@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.bitmap import broadcast_bitmap
 from pitchside.llm.words import LOWER, WORD_BASE, Slice, mix, slices
+from pitchside.sources.storage import fresh_folder
 
 #: Bytes that end a piece of text; no phrase goes beyond them.
 ENDS_PIECE = np.zeros(256, dtype=bool)
@@ -151,7 +152,10 @@ def count_runs(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFrame:
     frequent = broadcast_bitmap(hashes.groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     run = [f"w{i}" for i in range(longest)]
     shape = ", ".join(["lang string", *(f"{w} string" for w in run), "n long"])
-    paths = docs.mapInArrow(partial(_paths, longest, frequent), shape).checkpoint()
+    # Sorted paths take far less room in columns than as checkpointed rows.
+    folder = fresh_folder(docs.sparkSession, "word-runs")
+    docs.mapInArrow(partial(_paths, longest, frequent), shape).write.parquet(folder)
+    paths = docs.sparkSession.read.schema(shape).parquet(folder)
     united = (paths.repartitionByRange("lang", *run).sortWithinPartitions("lang", *run)
               .mapInArrow(partial(_unite, least), shape))
     return (united.groupBy("lang", *run).agg(F.sum("n").alias("n"))
