@@ -140,8 +140,12 @@ def fold_name(c: ColumnOrName) -> Column:
 
 
 def text_to_int(c: ColumnOrName) -> Column:
-    """Text such as ``45`` or `` 45.0 `` to a whole number; anything that does
-    not read as a whole number (``start``, ``--``, empty, ``45.5``, ``45d``)
-    is NULL, as is one beyond 64 bits."""
-    digits = F.regexp_extract(col(c).cast("string"), r"^\s*([+-]?\d+)(?:\.0*)?\s*$", 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    """Text such as ``45``, `` 45.0 `` or ``1e2`` to a whole number; anything that
+    does not read as a whole number (``start``, ``--``, empty, ``45.5``,
+    ``45d``) is NULL, as is one beyond 64 bits."""
+    text = col(c).cast("string")
+    digits = F.regexp_extract(text, r"^\s*([+-]?\d+)(?:\.0*)?\s*$", 1)
+    # Other spellings go through a double, which also reads what is no decimal number, such as 45d.
+    other = F.regexp_extract(text, r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$", 1).try_cast("double")
+    return (F.when(digits != "", digits.try_cast("bigint"))
+            .when((other == F.floor(other)) & (F.abs(other) < 2.0 ** 63), other.try_cast("bigint")))

@@ -57,21 +57,28 @@ def season_trend(ls: DataFrame) -> DataFrame:
 
 def club_means(ls: DataFrame) -> DataFrame:
     """Per (team, league), exact means over the club's seasons: ``X`` xG for,
-    ``XA`` xG against, ``XD`` their difference, ``P`` PPDA, ``G`` goals for, ``W`` win rate and
-    ``PT`` points (decimals, unrounded)."""
-    return ls.groupBy(*CLUB_KEY).agg(
+    ``XA`` xG against, ``XD`` the difference of these two means, ``P`` PPDA,
+    ``G`` goals for, ``W`` win rate and ``PT`` points (decimals, unrounded).
+    A season without one of the two xG totals still counts for the other."""
+    means = ls.groupBy(*CLUB_KEY).agg(
         F.sum(F.col("goals_for").cast("decimal(20,0)")).alias("_SG"), F.count("goals_for").alias("_NG"),
         F.sum(F.col("total_xg_for").try_cast("decimal(20,2)")).alias("_SX"),
         F.count("total_xg_for").alias("_NX"),
         mean_of_rounded("total_xg_for", 2).alias("X"),
+        F.sum(F.col("total_xg_against").try_cast("decimal(20,2)")).alias("_SXA"),
+        F.count("total_xg_against").alias("_NXA"),
         mean_of_rounded("total_xg_against", 2).alias("XA"),
-        mean_of_rounded(F.col("total_xg_for").try_cast("decimal(20,2)")
-                        - F.col("total_xg_against").try_cast("decimal(20,2)"), 2).alias("XD"),
         mean_of_rounded("avg_ppda", 3).alias("P"),
         mean_of_rounded("goals_for", 0).alias("G"),
         mean_of_rounded("win_rate", 3).alias("W"),
         mean_of_rounded("points", 0).alias("PT"),
     )
+    # One division of exact sums, so that equal differences are equal numbers.
+    def exact(sums: str, other: str) -> Column:
+        return F.col(sums).cast("decimal(20,2)") * F.col(other).cast("decimal(9,0)")
+
+    return means.withColumn("XD", F.try_divide(exact("_SX", "_NXA") - exact("_SXA", "_NX"),
+                                               (F.col("_NX") * F.col("_NXA")).cast("decimal(6,0)")))
 
 
 def _top(df: DataFrame, key: str, descending: bool, k: int, cols: Sequence) -> DataFrame:

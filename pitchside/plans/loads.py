@@ -10,6 +10,7 @@ load is one Spark job over all slices, never a driver-side loop over them.
 from __future__ import annotations
 
 import itertools
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 
@@ -24,6 +25,7 @@ from pitchside.plans import jobs
 from pitchside.sources import storage as S
 from pitchside.sources.tables import Tables
 
+LOG = logging.getLogger(__name__)
 
 _TYPES = {
     "string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(),
@@ -102,11 +104,12 @@ def backfill(t: Tables, store: str, tables: Sequence[str] = tuple(SOURCES)) -> D
         raw = t.raw(raw_name)
         path = stored_path(store, table)
         try:
-            existing = S.finished_slices(spark, path).checkpoint(eager=True)
+            existing = S.complete_slices(spark, path).checkpoint(eager=True)
             status = fetch_status(raw, existing).checkpoint(eager=True)
             ingest_table(t, store, table)
         except Exception:
             # One failed table must not stop the batch.
+            LOG.exception("loading %s failed", table)
             status = (raw.groupBy(*S.SLICE, "fetched_at").agg(F.count(F.lit(1)).alias("rows"))
                       .withColumn("status", F.lit("failed")))
         parts.append(status.select(F.lit(table).alias("table_name"), *S.SLICE, "fetched_at",
@@ -135,6 +138,7 @@ def ingest(t: Tables, store: str, leagues: Sequence[str], seasons: Sequence[str]
             status = S.append_new_slices(df, path)
         except Exception:
             # Report the item and carry on with the others.
+            LOG.exception("loading %s failed", table)
             status = chosen.select(*S.SLICE, F.lit(0).cast("bigint").alias("rows"),
                                    F.lit("failed").alias("status"))
         j = chosen.join(status, S.SLICE, "left")
@@ -187,18 +191,12 @@ def ingest_lineups(spark: SparkSession, root: str) -> DataFrame:
     return read_back(spark, store, "lineups")
 
 
-#: Target rows per stored event file; slices are split into that many files.
-EVENT_ROWS_PER_FILE = 2_000_000
-
-
 def ingest_events(spark: SparkSession, root: str) -> DataFrame:
-    """Covered events, tagged and flagged, stored by slice and read back.
-    Events are the largest table, so each slice is spread over files of
-    about ``EVENT_ROWS_PER_FILE`` rows, written by as many tasks."""
+    """Covered events, tagged and flagged, stored by slice and read back."""
     t = Tables(spark, root)
     ev = jobs.covered_events(t).select(*EVENT_SCHEMA.fieldNames())
     path = S.table_path(S.fresh_folder(spark, "store"), SOURCE_FOLDER, "events")
-    S.replace_table(ev, path, "truncate", rows_per_file=EVENT_ROWS_PER_FILE)
+    S.replace_table(ev, path, "truncate")
     return S.read_stored(spark, path, EVENT_SCHEMA)
 
 
@@ -370,6 +368,7 @@ def build_models(spark: SparkSession, root: str, store: str | None = None,
                     built[name], counts[name] = stored, n
                 except Exception:
                     # Models that depend on this one are skipped; the rest go on.
+                    LOG.exception("building %s failed", name)
                     failed.add(name)
             done = {m[0] for m in ready} | {m[0] for m in blocked}
             failed |= {m[0] for m in blocked}

@@ -1,7 +1,7 @@
 """Stored tables: Parquet datasets partitioned by ``league`` and ``season``.
 
 A slice ``(league, season)`` is the unit of loading. Appends skip slices
-that already hold rows, replacements overwrite only the incoming slices
+that already hold rows (unless a stopped load left them behind), replacements overwrite only the incoming slices
 (dynamic partition overwrite), and an upsert checkpoints its merged result
 before rewriting the touched slices, so it never overwrites what it reads.
 Every write is one Spark job over all slices, committed as a whole.
@@ -10,6 +10,7 @@ Every write is one Spark job over all slices, committed as a whole.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -21,8 +22,9 @@ from pyspark.sql import types as T
 from pitchside.operators.common import sized_broadcast
 
 SLICE = ["league", "season"]
-#: Record of finished slices inside a table's folder; Spark skips names with an underscore.
-FINISHED = "_finished"
+SLICE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in SLICE])
+#: Log of loads inside a table's folder; Spark skips names with an underscore.
+LOADS = "_loads"
 LOAD_MODES = ("truncate", "append-new-slices", "replace-slices")
 
 
@@ -89,19 +91,33 @@ def stored_slices(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return df.select(*SLICE).distinct()
 
 
-def finished_slices(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct (league, season) whose load ran to its end. A load that was
-    stopped may leave part of a slice behind, which this list lacks."""
+def complete_slices(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct (league, season) holding stored rows, whoever wrote them,
+    except those whose last load was stopped before its end."""
+    stored = stored_slices(spark, path, SLICE_SCHEMA)
     try:
-        return spark.read.schema("league string, season string").parquet(f"{path}/{FINISHED}").distinct()
+        log = spark.read.schema("league string, season string, begun bigint, done boolean").parquet(f"{path}/{LOADS}")
     except AnalysisException as err:
         if _is_missing_path(err):
-            return spark.createDataFrame([], "league string, season string")
+            return stored
         raise
+    stopped = log.groupBy(*SLICE).agg(F.max(F.struct("begun", "done")).alias("last")).where(~F.col("last.done"))
+    return stored.join(stopped, SLICE, "left_anti")
 
 
-def _record_finished(slices: DataFrame, path: str) -> None:
-    slices.select(*SLICE).distinct().coalesce(1).write.mode("append").parquet(f"{path}/{FINISHED}")
+def _write_slices(df: DataFrame, slices: DataFrame, path: str, files_per_slice: int | None) -> None:
+    """Writes whole slices in place of what is stored of them. The log tells
+    when each began and that it is done, so that a stopped load is noticed."""
+    begun = time.time_ns()
+
+    def log(done: bool) -> None:
+        (slices.select(*SLICE, F.lit(begun).alias("begun"), F.lit(done).alias("done")).coalesce(1)
+         .write.mode("append").parquet(f"{path}/{LOADS}"))
+
+    log(done=False)
+    (_writer(df, files_per_slice=files_per_slice).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").save(path))
+    log(done=True)
 
 
 def read_slice(spark: SparkSession, path: str, schema: T.StructType, league: str, season: str,
@@ -169,8 +185,12 @@ def spread(df: DataFrame, files_per_slice: int | None = None, rows_per_file: int
 
 def _writer(df: DataFrame, partition_cols: Sequence[str] = SLICE, files_per_slice: int | None = None,
             rows_per_file: int | None = None):
+    """A partitioned writer. Rows of a slice come together first, so that it has few
+    files; adaptive execution splits large slices and merges small ones."""
     if files_per_slice is not None or rows_per_file is not None:
         df = spread(df, files_per_slice, rows_per_file, partition_cols)
+    else:
+        df = df.hint("rebalance", *partition_cols)
     return df.write.partitionBy(*partition_cols).format("parquet")
 
 
@@ -206,27 +226,25 @@ def slice_status(df: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def append_new_slices(df: DataFrame, path: str, files_per_slice: int | None = None) -> DataFrame:
-    """Idempotent append: slices whose load was finished are skipped whole, the
-    rest are written. Returns the per-slice status. Running it twice with the
-    same input adds nothing. What a stopped load left of a slice is replaced."""
+    """Idempotent append: a slice with stored rows is skipped whole, the rest
+    are written. Returns the per-slice status. Running it twice with the same
+    input adds nothing. What a stopped load left of a slice is replaced."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    existing = finished_slices(spark, path).checkpoint(eager=True)
+    existing = complete_slices(spark, path).checkpoint(eager=True)
     status = slice_status(df, existing).checkpoint(eager=True)
     new = df.join(sized_broadcast(existing), SLICE, "left_anti").select(*df.columns)
-    (_writer(new, files_per_slice=files_per_slice).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").save(path))
-    _record_finished(status.where("status = 'loaded'"), path)
+    _write_slices(new, status.where("status = 'loaded'"), path, files_per_slice)
     return status
 
 
 def replace_slices(df: DataFrame, path: str, files_per_slice: int | None = None) -> DataFrame:
     """Deletes the incoming slices and reloads them from ``df``; other slices
-    stay byte-for-byte as stored."""
-    (_writer(df, files_per_slice=files_per_slice).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").save(path))
-    _record_finished(df, path)
-    return df.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("rows"))
+    stay byte-for-byte as stored. Returns the rows of each incoming slice."""
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    _write_slices(df, counts, path, files_per_slice)
+    return counts
 
 
 def replace_table(df: DataFrame, path: str, mode: str = "truncate",
@@ -242,7 +260,6 @@ def replace_table(df: DataFrame, path: str, mode: str = "truncate",
         return replace_slices(df, path)
     (_writer(df, rows_per_file=rows_per_file).mode("overwrite")
      .option("partitionOverwriteMode", "static").save(path))
-    _record_finished(df, path)
     return None
 
 
@@ -269,7 +286,7 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], schema: T.StructT
     """
     spark = updates.sparkSession
     ensure_checkpoint_dir(spark)
-    updates = updates.select(*schema.fieldNames())
+    updates = updates.select(*schema.fieldNames()).checkpoint(eager=True)
     dup = updates.groupBy(*keys).count().where(F.col("count") > 1)
     if not dup.isEmpty():
         raise ValueError(f"updates hold a key more than once, e.g. {dup.limit(3).collect()}")
