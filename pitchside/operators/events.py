@@ -8,9 +8,10 @@ row per match and team.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.functions.columns import ratio
 from pitchside.operators.conform import normalize_team_names
 
 #: Minimum carry length for a progressive carry, in pitch units (no
@@ -101,3 +102,53 @@ def match_event_summary(counts: DataFrame, fixtures: DataFrame, aliases: DataFra
     g = g.withColumnsRenamed({"_home_raw": "home_team", "_away_raw": "away_team"})
     g = normalize_team_names(g, ["home_team", "away_team"], aliases)
     return g.select("match_id", "match_date", "home_team", "away_team", *extra_keys, *SUMMARY_COUNTS)
+
+
+REGAINS = ("Ball Recovery", "Interception")
+
+
+def pressure_regains(events: DataFrame, within: int = 5) -> DataFrame:
+    """Per (match_id, team) with a pressure: pressures, those followed by a
+    regain of the same team at most ``within`` seconds later, and their share.
+
+    Events are first counted per second of a period, so that the window over
+    the next seconds has a few thousand rows at most, whatever the number of
+    events. Copies of an event count once.
+    """
+    pressure = F.col("type") == "Pressure"
+    moments = ["match_id", "team", "period", "at"]
+    own = (events.where(pressure | F.col("type").isin(*REGAINS))
+           .select("event_id", "match_id", "team", "period", (F.col("minute") * 60 + F.col("second")).alias("at"),
+                   pressure.alias("pressure")).distinct())
+    seconds = own.groupBy(*moments).agg(F.count_if("pressure").alias("n"), F.bool_or(~F.col("pressure")).alias("won"))
+    soon = Window.partitionBy("match_id", "team", "period").orderBy("at").rangeBetween(0, within)
+    found = seconds.withColumn("regained", F.when(F.bool_or("won").over(soon), F.col("n")).otherwise(F.lit(0)))
+    out = found.groupBy("match_id", "team").agg(F.sum("n").alias("pressures"), F.sum("regained").alias("regains"))
+    return out.where("pressures > 0").withColumn("regain_rate", ratio("regains", "pressures"))
+
+
+POSSESSION_TYPES = ("Pass", "Ball Receipt*", "Carry", "Dribble", "Shot")
+
+
+def possession_outcomes(events: DataFrame) -> DataFrame:
+    """Per (match_id, team): possessions with and without a progressive carry,
+    and how often each kind ends in a shot.
+
+    A possession is an unbroken run of on-ball events of one team within a
+    period; a shot ends it. Copies of an event count once.
+    """
+    own = (events.where(F.col("type").isin(*POSSESSION_TYPES))
+           .select("event_id", "event_index", "match_id", "period", "team", (F.col("type") == "Shot").alias("shot"),
+                   progressive_carry().alias("carry")).dropDuplicates(["event_id"]))
+    line = Window.partitionBy("match_id", "period").orderBy("event_index", "event_id")
+    begins = F.coalesce((F.lag("team").over(line) != F.col("team")) | F.lag("shot").over(line), F.lit(True))
+    runs = (own.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(line))
+            .groupBy("match_id", "period", "run", "team").agg(F.bool_or("shot").alias("shot"), F.bool_or("carry").alias("carry")))
+    shot, carry = F.col("shot"), F.col("carry")
+    out = runs.groupBy("match_id", "team").agg(
+        F.count(F.lit(1)).alias("possessions"), F.count_if(carry).alias("carried_possessions"),
+        F.count_if(shot).alias("shots"), F.count_if(shot & carry).alias("carried_shots"))
+    return out.withColumns({
+        "carried_shot_rate": ratio("carried_shots", "carried_possessions"),
+        "other_shot_rate": ratio(F.col("shots") - F.col("carried_shots"),
+                                 F.col("possessions") - F.col("carried_possessions"))})

@@ -56,6 +56,19 @@ def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             .where(F.col("appearances") > 1))
 
 
+def check_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Per table: rows, key values found on more than one row, rows beyond the
+    first of each key, and whether there are none. A NULL in a key is a value
+    of its own. :func:`check_unique` lists the repeated keys of a table."""
+    n = F.col("n")
+    return _union_all([
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(
+            F.lit(name).alias("mart"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.count_if(n > 1).alias("repeated_keys"), F.coalesce(F.sum(n - 1), F.lit(0)).alias("surplus_rows"),
+            (F.count_if(n > 1) == 0).alias("passed"))
+        for name, (df, keys) in tables.items()])
+
+
 def _rule(name: str, violations: Column) -> list[Column]:
     return [F.lit(name).alias("rule"), violations.cast("bigint").alias("violations")]
 

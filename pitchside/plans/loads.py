@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import itertools
 import logging
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.operators import conform as C
 from pitchside.operators import models as M
+from pitchside.operators import quality as D
 from pitchside.operators.common import pick_fetch, sized_broadcast
 from pitchside.plans import jobs
 from pitchside.sources import storage as S
@@ -331,79 +333,85 @@ MODEL_ORDER: list[tuple[str, tuple[str, ...], Callable[..., DataFrame]]] = [
 ]
 
 
-def _build_one(spark: SparkSession, t: Tables, store: str, name: str, inputs, build,
-               built: dict[str, DataFrame]) -> tuple[str, DataFrame, int]:
-    df = build(*[built[i] for i in inputs]) if inputs else build(t)
-    path = S.table_path(store, "models", name)
-    S.replace_table(df, path, "truncate")
-    stored = S.read_stored(spark, path, df.schema)
-    return name, stored, stored.count()
-
-
-def build_models(spark: SparkSession, root: str, store: str | None = None,
-                 parallel: int = 4) -> DataFrame:
-    """Builds and stores the twelve models in dependency order, each from its
-    stored inputs and as a full replacement, and reports each stored row
-    count. Models whose inputs are all stored are independent; up to
-    ``parallel`` of them run as concurrent Spark jobs. A model that fails
-    stops the models that depend on it."""
-    t = Tables(spark, root)
-    _ = t.aliases  # prepared once here, then shared by the build threads
-    store = store or S.fresh_folder(spark, "models")
-    built: dict[str, DataFrame] = {}
-    failed: set[str] = set()
-    counts: dict[str, int] = {}
-    pending = list(MODEL_ORDER)
+def in_dependency_order(build_one: Callable, parallel: int = 4, models: Sequence[str] | None = None) -> dict[str, object]:
+    """Calls ``build_one(name, inputs, build, built)`` for each model once its
+    inputs are built, up to ``parallel`` at a time, and returns the results by
+    name. A model that fails stops the models that depend on it. ``models``
+    limits the build to these models and what they need."""
+    wanted = set(models or [m[0] for m in MODEL_ORDER])
+    for name, inputs, _ in reversed(MODEL_ORDER):
+        wanted |= set(inputs) if name in wanted else set()
+    built: dict[str, object] = {}
+    pending = [m for m in MODEL_ORDER if m[0] in wanted]
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        while pending:
-            ready = [m for m in pending if all(i in built for i in m[1])]
-            blocked = [m for m in pending if any(i in failed for i in m[1])]
-            if not ready:
-                break
-            futures = {pool.submit(_build_one, spark, t, store, name, inputs, build, dict(built)): name
-                       for name, inputs, build in ready}
-            for fut, name in futures.items():
+        while ready := [m for m in pending if all(i in built for i in m[1])]:
+            pending = [m for m in pending if m not in ready]
+            futures = {m[0]: pool.submit(build_one, *m, dict(built)) for m in ready}
+            for name, future in futures.items():
                 try:
-                    _, stored, n = fut.result()
-                    built[name], counts[name] = stored, n
+                    built[name] = future.result()
                 except Exception:
-                    # Models that depend on this one are skipped; the rest go on.
+                    # Models that depend on this one are never ready; the rest go on.
                     LOG.exception("building %s failed", name)
-                    failed.add(name)
-            done = {m[0] for m in ready} | {m[0] for m in blocked}
-            failed |= {m[0] for m in blocked}
-            pending = [m for m in pending if m[0] not in done]
-    rows = [(name, counts[name]) for name, _, _ in MODEL_ORDER if name in counts]
+    return built
+
+
+def store_models(t: Tables, store: str, parallel: int = 4, models: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """Builds models from their stored inputs, each as a full replacement, and
+    returns the stored tables by name."""
+    _ = t.aliases  # prepared once here, then shared by the build threads
+
+    def build_one(name, inputs, build, built):
+        df = build(*[built[i] for i in inputs]) if inputs else build(t)
+        path = S.table_path(store, "models", name)
+        S.replace_table(df, path, "truncate")
+        return S.read_stored(t.spark, path, df.schema)
+
+    return in_dependency_order(build_one, parallel, models)
+
+
+def build_models(spark: SparkSession, root: str, store: str | None = None,
+                 parallel: int = 4) -> DataFrame:
+    """Builds and stores the twelve models in dependency order and reports each
+    stored row count. Independent models are built side by side."""
+    built = store_models(Tables(spark, root), store or S.fresh_folder(spark, "models"), parallel)
+    rows = [(name, built[name].count()) for name, _, _ in MODEL_ORDER if name in built]
     return spark.createDataFrame(rows, "model string, rows bigint")
 
 
-def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
-    """The eighteen data tests with their failing row counts."""
-    t = Tables(spark, root)
-    staged = {"stage_matches": t.stage_matches, "stage_player_stats": t.stage_player_stats,
-              "stage_lineups": t.stage_lineups}
+def check_mart_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Whether any serving key occurs twice in the six marts, as they are stored."""
+    marts = store_models(Tables(spark, root), S.fresh_folder(spark, "models"), models=list(SERVING_KEYS))
+    return D.check_keys({name: (marts[name], keys) for name, keys in SERVING_KEYS.items()})
+
+
+def data_tests(staged: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """The eighteen data tests with their failing row counts, over all rows or
+    ``by`` slice. ``staged`` has the three staging tables and team_matches by
+    name; each is read once."""
+    def long(df: DataFrame, tests: dict[str, Column]) -> DataFrame:
+        return (df.groupBy(*by).agg(*[F.count_if(c).alias(name) for name, c in tests.items()])
+                .select(*by, F.inline(F.array(*[F.struct(F.lit(name).alias("test_name"), F.col(name).alias("failing_rows"))
+                                                for name in tests]))))
+
     parts = []
     for table, cols in jobs.NOT_NULL_COLUMNS.items():
-        g = staged[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         short = table.replace("stage_", "stg_")
-        parts.append(g.select(F.inline(F.array(*[
-            F.struct(F.lit(f"not_null_{short}_{c}").alias("test_name"),
-                     F.col(c).cast("bigint").alias("failing_rows")) for c in cols]))))
-    sm = t.stage_matches
-    res = F.col("result")
-    parts.append(sm.agg(F.lit("accepted_values_stg_matches_result").alias("test_name"),
-                        F.count_if(res.isNull() | ~res.isin(jobs.ACCEPTED_RESULTS))
-                        .cast("bigint").alias("failing_rows")))
-    parts.append(sm.agg(F.lit("assert_no_negative_xg").alias("test_name"),
-                        F.count_if((F.col("home_xg") < 0) | (F.col("away_xg") < 0))
-                        .cast("bigint").alias("failing_rows")))
-    dup = t.team_matches.groupBy(*jobs.TEAM_MATCH_KEY).count().where(F.col("count") > 1)
-    parts.append(dup.agg(F.lit("assert_match_has_two_teams").alias("test_name"),
-                         F.count(F.lit(1)).cast("bigint").alias("failing_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        tests = {f"not_null_{short}_{c}": F.col(c).isNull() for c in cols}
+        if table == "stage_matches":
+            tests["accepted_values_stg_matches_result"] = ~F.coalesce(F.col("result").isin(jobs.ACCEPTED_RESULTS), F.lit(False))
+            tests["assert_no_negative_xg"] = (F.col("home_xg") < 0) | (F.col("away_xg") < 0)
+        parts.append(long(staged[table], tests))
+    keys = staged["team_matches"].groupBy(*jobs.TEAM_MATCH_KEY).count()
+    parts.append(long(keys, {"assert_match_has_two_teams": F.col("count") > 1}))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The eighteen data tests with their failing row counts."""
+    t = Tables(spark, root)
+    return data_tests({"stage_matches": t.stage_matches, "stage_player_stats": t.stage_player_stats,
+                       "stage_lineups": t.stage_lineups, "team_matches": t.team_matches})
 
 
 def match_summary(spark: SparkSession, root: str) -> DataFrame:

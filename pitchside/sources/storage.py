@@ -13,6 +13,7 @@ import tempfile
 import time
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -238,15 +239,33 @@ def append_new_slices(df: DataFrame, path: str, files_per_slice: int | None = No
     return status
 
 
-def replace_slices(df: DataFrame, path: str, files_per_slice: int | None = None) -> DataFrame:
+def replace_slices(df: DataFrame, path: str, files_per_slice: int | None = None,
+                   slices: DataFrame | None = None) -> DataFrame:
     """Deletes the incoming slices and reloads them from ``df``; other slices
-    stay byte-for-byte as stored. Returns the rows of each incoming slice."""
+    stay byte-for-byte as stored. ``slices`` names slices that are replaced even
+    if ``df`` has no rows of them. Returns the rows of each incoming slice."""
     ensure_checkpoint_dir(df.sparkSession)
     counts = df.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
     _write_slices(df, counts, path, files_per_slice)
+    if slices is not None:
+        _empty_slices(slices.join(counts, SLICE, "left_anti"), path, df)
     return counts
 
 
+def _empty_slices(slices: DataFrame, path: str, like: DataFrame) -> None:
+    """Overwrites stored slices with nothing. A partitioned write can't do this, as
+    it leaves alone what it has no rows for, so each folder is written on its own."""
+    spark = slices.sparkSession
+    stored = read_stored(spark, path, SLICE_SCHEMA)
+    if stored is None or slices.isEmpty():
+        return
+    folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1)
+    nothing = spark.createDataFrame([], like.drop(*SLICE).schema)
+    for row in (spark.read.schema(SLICE_SCHEMA).option("basePath", path).parquet(path)
+                .select(*SLICE, folder.alias("folder")).join(slices, SLICE, "left_semi").select("folder").distinct().collect()):
+        nothing.write.mode("overwrite").parquet(unquote(row["folder"]))
+
+
 def replace_table(df: DataFrame, path: str, mode: str = "truncate",
                   rows_per_file: int | None = None) -> DataFrame | None:
     """Loads ``df`` with one of the load modes: ``truncate`` (the table

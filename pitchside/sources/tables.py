@@ -6,9 +6,11 @@ lazy, so column pruning and filters reach the scan.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchside.operators import conform as C
 from pitchside.operators import models as M
@@ -27,16 +29,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 class Tables:
     """The raw tables of one folder plus the current (latest-fetch) views the
-    models start from. Attributes are read lazily and reused."""
+    models start from. Attributes are read lazily and reused. ``until`` shows
+    the tables as they stood at that time: only rows fetched by then."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, until: datetime | None = None):
         self.spark = spark
         self.root = root
+        self.until = until
 
     def raw(self, name: str) -> DataFrame:
         """Raw table ``name``, read once per instance."""
         if name not in self.__dict__:
-            self.__dict__[name] = read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.root, name)
+            if self.until is not None and "fetched_at" in df.columns:
+                df = df.where(F.col("fetched_at") <= F.lit(self.until))
+            self.__dict__[name] = df
         return self.__dict__[name]
 
     match_sheets = property(lambda self: self.raw("match_sheets"))
