@@ -29,6 +29,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NODES_AT_ONCE = 1 << 19
 PART_BYTES = 1 << 22
 REMEMBERED = 600_000
+#: With fewer pieces than this side by side, plain numbers are faster than arrays.
+FEW = 12
 #: The rank of two neighbours that make no token.
 NONE = 1 << 30
 
@@ -44,6 +46,7 @@ class Vocabulary:
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         merges = {(self.ranks[t[:i]] << 32) + self.ranks[t[i:]]: rank for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks}
+        self.merges = merges
         merges[1 << 62] = NONE
         self.pairs = np.array(sorted(merges), dtype=np.int64)
         self.merged = np.array([merges[x] for x in self.pairs.tolist()], dtype=np.int64)
@@ -104,6 +107,45 @@ class Vocabulary:
         ends = np.cumsum((token.reshape(n, width) >= 0).sum(axis=1)).tolist()
         return [tuple(ids[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
 
+    def merge_alone(self, piece: bytes) -> tuple[int, ...]:
+        """Token ids of one piece, by the same tree in plain numbers."""
+        depth = max(1, (len(piece) - 1).bit_length())
+        size = 1 << depth
+        none, mask, merges = NONE * size, size - 1, self.merges
+        token = self.single[np.frombuffer(piece, np.uint8)].tolist()
+        after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
+        tree = [none] * (2 * size)
+        for i, (a, b) in enumerate(zip(token, token[1:], strict=False)):
+            tree[size + i] = merges.get((a << 32) + b, NONE) * size + i
+        for node in range(size - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def update(leaf: int, rank: int) -> None:
+            node = leaf + size
+            tree[node] = rank * size + leaf
+            while node > 1:
+                node >>= 1
+                a, b = tree[2 * node], tree[2 * node + 1]
+                least = a if a < b else b
+                if tree[node] == least:
+                    break
+                tree[node] = least
+
+        while tree[1] < none:
+            at, made = tree[1] & mask, tree[1] >> depth
+            gone, left = after[at], before[at]
+            right = after[gone]
+            token[at], token[gone], after[at] = made, -1, right
+            update(gone, NONE)
+            if right < len(token):
+                before[right] = at
+                update(at, merges.get((made << 32) + token[right], NONE))
+            else:
+                update(at, NONE)
+            if left >= 0:
+                update(left, merges.get((token[left] << 32) + made, NONE))
+        return tuple(t for t in token if t >= 0)
+
     def learn(self, pieces: Iterable[str]) -> None:
         """Merge the pieces that are not yet known."""
         by_depth: dict[int, list[tuple[str, bytes]]] = {}
@@ -117,6 +159,9 @@ class Vocabulary:
             step = max(1, NODES_AT_ONCE >> depth + 1)
             for i in range(0, len(found), step):
                 part = found[i:i + step]
+                if len(part) < FEW:
+                    self.known.update((p, self.merge_alone(r)) for p, r in part)
+                    continue
                 self.known.update(zip([p for p, _ in part], self.merge([r for _, r in part]), strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -153,11 +198,12 @@ def _parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             first = last
 
 
-def _encode(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(ranks: Broadcast, decoded: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words = vocabulary(ranks.value)
     for part in _parts(batches, "text"):
-        ids = words.encode([text or "" for text in part["text"].to_pylist()])
-        yield pa.record_batch([part["row"], pa.array(ids, pa.list_(pa.int32()))], ["row", "ids"])
+        ids = pa.array(words.encode([text or "" for text in part["text"].to_pylist()]), pa.list_(pa.int32()))
+        columns = {"row": part["row"], "ids": ids} | ({"decoded": words.decode(ids)} if decoded else {})
+        yield pa.record_batch(list(columns.values()), list(columns))
 
 
 def _decode(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,18 +217,21 @@ def _ranks(docs: DataFrame, ranks_file: str) -> Broadcast:
         return docs.sparkSession.sparkContext.broadcast(f.read())
 
 
-def encode(docs: DataFrame, ranks_file: str, text_column: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks_file: str, text_column: str = "text", decoded: bool = False) -> DataFrame:
     """The rows of docs with the text's token ids (array of int) in place of the text.
 
     The new column is named ids and stands last; a column of that name is
     replaced. A null or empty text has no tokens. ranks_file is a .tiktoken
-    file that the driver can open. Special tokens are read as plain text.
+    file that the driver can open. Special tokens are read as plain text. With
+    decoded, a column of that name has the bytes that the ids stand for, made in
+    the same pass.
     """
-    other = [c for c in docs.columns if c not in (text_column, "ids")]
+    made = ["ids", "decoded"] if decoded else ["ids"]
+    other = [c for c in docs.columns if c not in (text_column, *made)]
     rows = docs.select(F.struct(*other).alias("row"), F.col(text_column).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    return (rows.mapInArrow(partial(_encode, _ranks(docs, ranks_file)), f"row {kind}, ids array<int>")
-            .select("row.*", "ids"))
+    shape = f"row {kind}, ids array<int>" + ", decoded binary" * decoded
+    return rows.mapInArrow(partial(_encode, _ranks(docs, ranks_file), decoded), shape).select("row.*", *made)
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:

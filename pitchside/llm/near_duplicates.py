@@ -50,8 +50,8 @@ PIVOT_GROWTH = 8
 #: Buckets with more members than this are compared block by block.
 CROWD = 32
 #: Members of a crowd that are compared at once, all their shingles, and shingles in a matrix.
-BLOCK = 2048
-BLOCK_SHINGLES = 1 << 20
+BLOCK = 1024
+BLOCK_SHINGLES = 1 << 18
 COLUMNS_AT_ONCE = 2048
 #: Shingles are told apart in this many bits when it is counted which ones are common.
 COUNTER_BITS = 20
@@ -207,7 +207,8 @@ def spanning_links(sets: list[np.ndarray], groups: list, percent: int) -> list[t
         matrix = np.zeros((len(sets), COLUMNS_AT_ONCE), dtype=np.float32)
         matrix[rows[part], column[part] - a] = 1
         both += matrix @ matrix.T
-    similar = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    # 100 * both >= percent * (a + b - both), with whole numbers that a float32 holds up to sets of 80,000.
+    similar = both.astype(np.int64) * (100 + percent) >= percent * (sizes[:, None] + sizes[None, :])
     codes = np.unique(np.array(groups), return_inverse=True)[1]
     similar &= codes[:, None] != codes[None, :]
     parent = {g: g for g in groups}

@@ -9,7 +9,7 @@ from pitchside.sources.storage import ensure_checkpoint_dir
 #: Rows that Spark hands to a Python task at once. Texts are long, so fewer than Spark's own 10,000.
 BATCH_ROWS = 1000
 #: Bytes after which such a batch ends early, so that very long texts don't pile up in a task.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def prepare(spark: SparkSession) -> None:
