@@ -30,6 +30,8 @@ STAGED = {
 }
 #: The raw table whose fetches make a model's slices out of date; match_sheets for all others.
 RAW_OF = {"stage_player_stats": "player_games", "player_performance": "player_games", "stage_lineups": "lineup_entries"}
+#: Models that can have no rows for a slice that has matches.
+MAY_BE_EMPTY = {"winning_matches"}
 #: Folder of a model's marks; Spark skips names with an underscore.
 MARKS = "_built"
 #: A column of each model whose sum tells whether a slice has changed.
@@ -76,7 +78,10 @@ def rebuild_models(t: Tables, store: str, season: str | None = None, parallel: i
 
         df = build(*[changed(built[i][0]) for i in inputs]) if inputs else STAGED[name](changed(t.raw(raw)), t.aliases)
         if not stale.isEmpty():
-            S.replace_slices(df, path, slices=stale)
+            S.overwrite_slices(df, path)
+            if name in MAY_BE_EMPTY:
+                S.empty_slices(stale.join(df.select(*S.SLICE).distinct(), S.SLICE, "left_anti"), path, df)
+            # The mark comes last, so a build that stops before it is done again.
             stale.coalesce(1).write.mode("append").parquet(f"{path}/{MARKS}")
         stored = S.read_stored(t.spark, path, df.schema)
         return (t.spark.createDataFrame([], df.schema) if stored is None else stored), stale.select(*S.SLICE)

@@ -106,6 +106,12 @@ def complete_slices(spark: SparkSession, path: str) -> DataFrame:
     return stored.join(stopped, SLICE, "left_anti")
 
 
+def overwrite_slices(df: DataFrame, path: str, files_per_slice: int | None = None) -> None:
+    """Writes ``df`` in place of what is stored of its slices."""
+    (_writer(df, files_per_slice=files_per_slice).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").save(path))
+
+
 def _write_slices(df: DataFrame, slices: DataFrame, path: str, files_per_slice: int | None) -> None:
     """Writes whole slices in place of what is stored of them. The log tells
     when each began and that it is done, so that a stopped load is noticed."""
@@ -116,8 +122,7 @@ def _write_slices(df: DataFrame, slices: DataFrame, path: str, files_per_slice:
          .write.mode("append").parquet(f"{path}/{LOADS}"))
 
     log(done=False)
-    (_writer(df, files_per_slice=files_per_slice).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").save(path))
+    overwrite_slices(df, path, files_per_slice)
     log(done=True)
 
 
@@ -239,20 +244,16 @@ def append_new_slices(df: DataFrame, path: str, files_per_slice: int | None = No
     return status
 
 
-def replace_slices(df: DataFrame, path: str, files_per_slice: int | None = None,
-                   slices: DataFrame | None = None) -> DataFrame:
+def replace_slices(df: DataFrame, path: str, files_per_slice: int | None = None) -> DataFrame:
     """Deletes the incoming slices and reloads them from ``df``; other slices
-    stay byte-for-byte as stored. ``slices`` names slices that are replaced even
-    if ``df`` has no rows of them. Returns the rows of each incoming slice."""
+    stay byte-for-byte as stored. Returns the rows of each incoming slice."""
     ensure_checkpoint_dir(df.sparkSession)
     counts = df.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
     _write_slices(df, counts, path, files_per_slice)
-    if slices is not None:
-        _empty_slices(slices.join(counts, SLICE, "left_anti"), path, df)
     return counts
 
 
-def _empty_slices(slices: DataFrame, path: str, like: DataFrame) -> None:
+def empty_slices(slices: DataFrame, path: str, like: DataFrame) -> None:
     """Overwrites stored slices with nothing. A partitioned write can't do this, as
     it leaves alone what it has no rows for, so each folder is written on its own."""
     spark = slices.sparkSession
