@@ -8,7 +8,7 @@ that fills up costs time and never changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 
 import numpy as np
@@ -48,14 +48,26 @@ def broadcast_bitmap(hashes: DataFrame, column: str = "h") -> Broadcast:
     return hashes.sparkSession.sparkContext.broadcast(Bitmap(bitmap))
 
 
+def _sift(sent: Broadcast, then: Callable | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            perhaps = sent.value.holds(batch.column(-1).to_numpy().view(np.uint64))
+            yield batch.filter(pa.array(perhaps)).select(batch.schema.names[:-1])
 
-def _filter(sent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = sent.value.holds(batch.column(-1).to_numpy().view(np.uint64))
-        yield batch.filter(pa.array(found)).select(batch.schema.names[:-1])
+    return then(found()) if then else found()
+
+
+def sift(rows: DataFrame, sent: Broadcast, column: str = "id", then: Callable | None = None,
+         schema: str | None = None) -> DataFrame:
+    """The rows whose id the bitmap of ids may hold. then works on their batches in
+    the same Python process, which saves a second one; schema is that of its result."""
+    return rows.select("*", F.xxhash64(column).alias("h")).mapInArrow(partial(_sift, sent, then), schema or rows.schema)
+
+
+def id_bitmap(ids: DataFrame, column: str = "id") -> Broadcast:
+    return broadcast_bitmap(ids.select(F.xxhash64(column).alias("h")))
 
 
 def perhaps_in(rows: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
     """The rows whose id occurs in ids, and perhaps a few more, without a shuffle of rows."""
-    sent = broadcast_bitmap(ids.select(F.xxhash64(column).alias("h")))
-    return rows.select("*", F.xxhash64(column).alias("h")).mapInArrow(partial(_filter, sent), rows.schema)
+    return sift(rows, id_bitmap(ids, column), column)

@@ -38,7 +38,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.bitmap import perhaps_in
+from pitchside.llm.bitmap import id_bitmap, perhaps_in, sift
 from pitchside.llm.components import connected_components
 from pitchside.llm.words import LOWER, mix, slices
 
@@ -171,14 +171,16 @@ def _rarest(words: int, percent: int, counts: Broadcast, batches: Iterator[pa.Re
                                   ["id", "n_shingles", "bucket", "leads"])
 
 
-def _rare_buckets(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Texts by their rarest shingles; of two similar texts, one at least leads in a common bucket."""
-    told = texts.mapInArrow(partial(_common, words), "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+def _rare_buckets(docs: DataFrame, ids: DataFrame, words: int, percent: int) -> DataFrame:
+    """Documents with some ids by their rarest shingles; of two similar ones, one at least leads in a common bucket."""
+    wanted = id_bitmap(ids)
+    told = sift(docs, wanted, then=partial(_common, words), schema="class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
     counts[told["class"].to_numpy()] = told["n"].to_numpy()
-    sent = texts.sparkSession.sparkContext.broadcast(counts)
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(partial(_rarest, words, percent, sent), f"id {kind}, n_shingles long, bucket long, leads boolean")
+    sent = docs.sparkSession.sparkContext.broadcast(counts)
+    kind = docs.schema["id"].dataType.simpleString()
+    return sift(docs, wanted, then=partial(_rarest, words, percent, sent),
+                schema=f"id {kind}, n_shingles long, bucket long, leads boolean")
 
 
 def _sets(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,7 +242,7 @@ def _meet(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def _compare_crowds(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links in crowds: every member against every other, in blocks of about BLOCK."""
     kind = docs.schema["id"].dataType.simpleString()
-    sets = perhaps_in(docs, members).mapInArrow(partial(_sets, words), f"id {kind}, own array<long>")
+    sets = sift(docs, id_bitmap(members), then=partial(_sets, words), schema=f"id {kind}, own array<long>")
     sizes = members.groupBy("crowd").agg(F.ceil(F.greatest(
         F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     blocks = (members.join(sizes, "crowd").join(sets, "id")
@@ -305,7 +307,7 @@ def link_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
             groups = connected_components(links)
         if on_bands:
             crowded = _open(members, groups)
-            members = _open(_rare_buckets(perhaps_in(docs, crowded), words, percent), groups)
+            members = _open(_rare_buckets(docs, crowded, words, percent), groups)
             crowds = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("crowd"))
                       .where(F.col("n") > CROWD).select("bucket", "crowd").checkpoint())
             if not crowds.isEmpty():
