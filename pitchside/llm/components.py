@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.llm.session import free_shuffles
+
 
 def _stars(links: DataFrame, large: bool) -> DataFrame:
     """Tie the neighbours of each node to the smallest one among them and it.
@@ -38,3 +40,4 @@ def connected_components(links: DataFrame) -> DataFrame:
                 links.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
         before = now
         links = _stars(_stars(links, large=True), large=False).checkpoint()
+        free_shuffles(links.sparkSession)

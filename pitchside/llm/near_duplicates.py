@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.bitmap import id_bitmap, perhaps_in, sift
 from pitchside.llm.components import connected_components
+from pitchside.llm.session import free_shuffles
 from pitchside.llm.words import LOWER, mix, slices
 
 BAND_ROWS = 5
@@ -285,11 +286,14 @@ def link_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
     equal = linked.join(classes, "digest").where("id != first").select("id", "first").checkpoint()
 
     firsts = linked.join(equal, "id", "left_anti")
-    links, groups, pivots = equal, connected_components(equal), 1
+    # Equal sets already point to the smallest id among them.
+    own = equal.select("id", F.col("first").alias("component"))
+    links, groups, pivots = equal, own.unionAll(equal.select("first", "first").distinct()), 1
     members = _open(firsts.select("id", "n_shingles", F.explode("bands").alias("bucket"), F.lit(True).alias("leads")),
                     groups)
     on_bands = True
     while not members.isEmpty():
+        free_shuffles(docs.sparkSession)
         lane = F.pmod(F.xxhash64("id"), F.lit(pivots))
         chosen = members.where("leads").groupBy("bucket", lane.alias("lane")).agg(
             F.min(F.struct("id", "n_shingles", "group")).alias("pivot"))

@@ -19,3 +19,12 @@ def prepare(spark: SparkSession) -> None:
         key = f"spark.sql.execution.arrow.{key}"
         if not 0 < int(spark.conf.get(key, None) or 0) <= most:
             spark.conf.set(key, str(most))
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete shuffle files that nothing needs any more.
+
+    It does so when the driver's garbage is collected, which a loop over small
+    tables would hardly ever cause, while its many shuffles fill the disks.
+    """
+    spark.sparkContext._jvm.System.gc()
