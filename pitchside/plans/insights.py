@@ -1,14 +1,19 @@
 """Jobs that set sources and measures side by side: the title race by date,
-deserved points, ratings, pressing, possessions and steady players.
+deserved points, ratings, pressing, possessions, steady players and forecasts.
 
-Each job has DuckDB SQL beside it that computes the same from the raw tables.
+Jobs that SQL can express have DuckDB SQL beside them that computes the same from
+the raw tables.
 """
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchside.operators import events, matching, players, race
+from pitchside.operators import events, forecast, matching, players, race
 from pitchside.operators.common import pick_fetch
 from pitchside.operators.conform import normalize_team_names
 from pitchside.plans.jobs import match_summary_frame
@@ -18,6 +23,8 @@ from pitchside.plans.oracles import (
 from pitchside.sources import storage as S
 from pitchside.sources.tables import Tables
 
+LOG = logging.getLogger(__name__)
+
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written by league and season, and read back."""
@@ -187,3 +194,25 @@ SELECT alias, canonical, count(DISTINCT id) FILTER (WHERE source = 'l') AS lineu
        count(DISTINCT id) FILTER (WHERE source = 'e') AS event_matches
 FROM p JOIN o ON o.match_date = p.day AND o.team = p.club
 WHERE alias NOT IN (SELECT team FROM team_matches) GROUP BY alias, canonical"""
+
+
+def predict_results(spark: SparkSession, root: str) -> DataFrame:
+    """Chances of each result for every match of the running season. The model is
+    trained on earlier seasons, stored, and read back to make the forecast."""
+    t = Tables(spark, root)
+    sheets = pick_fetch(t.match_sheets).dropDuplicates(["league", "season", "game_id"])
+    matches = normalize_team_names(sheets, ["home_team", "away_team"], t.aliases).withColumn(
+        "match_date", F.try_to_date(F.substring("date", 1, 10), "yyyy-MM-dd"))
+    S.ensure_checkpoint_dir(spark)
+    matches = forecast.with_form(matches).checkpoint()
+    season = matches.agg(F.max("season")).first()[0]
+    current = matches.where(F.col("season") == season)
+    begins = current.agg(F.min("match_date")).first()[0]
+    earlier = matches.where((F.col("season") < season) & (F.col("match_date") < F.lit(begins)))
+    path = f"{S.fresh_folder(spark, 'store')}/forecast"
+    forecast.train_forecast(earlier).save(path)
+    found = forecast.forecast(current, LogisticRegressionModel.load(path))
+    quality = forecast.forecast_quality(found, earlier).first()
+    LOG.info("forecast of %s matches: log loss %s, %s by shares alone", *quality)
+    return found.select("league", "game_id", "season", "match_date", "home_team", "away_team",
+                        *[f"p_{r}" for r in forecast.RESULTS])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from pitchside.functions.poisson import result_chances
-from pitchside.operators import events, matching, race
+from pitchside.operators import events, forecast, matching, race
 from pitchside.plans import insights as I
 from tests.builders import aliases
 from tests.compare import compare, duck
@@ -118,3 +118,28 @@ def test_player_links_need_one_fit_on_both_sides(spark):
         "game string, date string, player string, team string, is_home boolean, position string, " + ", ".join(f"{c} string" for c in numbers))
     found = {r.player_id: (r.linked, r.saves) for r in matching.player_match_joined(own, other, aliases(spark)).collect()}
     assert found == {1: (True, 1), 2: (False, None), 3: (False, None), 4: (False, None), 5: (False, None)}
+
+
+def test_forecast_sees_only_earlier_dates(spark):
+    shape = ("league string, season string, game_id long, match_date date, home_team string, away_team string, home_goals long, "
+             "away_goals long, home_xg double, away_xg double")
+
+    def season(late):
+        start, rows = dt.date(2023, 1, 1), []
+        for i in range(60):
+            # Made up for the test: club 0 wins at home, club 3 loses, and one late result varies.
+            home, away = i % 4, (i + 1 + i // 4 % 3) % 4
+            goals = (late if i == 40 else 3 - home, away % 2)
+            rows.append(("l", "2023", i, start + dt.timedelta(days=i), str(home), str(away), *goals, float(goals[0]), None if i % 7 else 1.0))
+        return forecast.with_form(spark.createDataFrame(rows, shape))
+
+    model = forecast.train_forecast(season(0))
+    one, other = ({r.game_id: (r.p_home_win, r.p_draw, r.p_away_win) for r in forecast.forecast(season(late), model).collect()}
+                  for late in (0, 9))
+    assert all(sum(p) == pytest.approx(1.0) and min(p) > 0 for p in one.values())
+    assert {i for i in one if one[i] != other[i]} and min(i for i in one if one[i] != other[i]) > 40
+    strong, weak = ([p[0] for i, p in one.items() if i > 20 and i % 4 == home] for home in (0, 3))
+    assert sum(strong) / len(strong) > sum(weak) / len(weak) + 0.2
+    # Without a past, all results are equally likely.
+    nothing = forecast.train_forecast(season(0).limit(0))
+    assert forecast.forecast(season(0).limit(1), nothing).first()["p_draw"] == pytest.approx(1 / 3)
