@@ -155,6 +155,8 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 20, scale: int = 64
     dealt = whole.repartitionByRange(lanes, F.desc("size"), "id")
     blocks = (dealt.mapInArrow(partial(_pack, width, BLOCK, ["id"]), "m binary, id binary")
               .select(lane, F.col("m").alias("vm"), F.col("id").alias("vid")).checkpoint())
+    # Spark may deal out more parts than asked for; each has to be met.
+    lanes = (blocks.agg(F.max("lane")).first()[0] or 0) + 1
     queries = whole.where(is_query)
     meet = partial(_meet, k, width, rotation)
     shape = "query_id long, vec_id long, score long"
