@@ -123,3 +123,37 @@ def suggest_aliases(staged: DataFrame, lineups: DataFrame, fixtures: DataFrame,
     return (unknown.join(opponents, ["date", "club"]).select("alias", "canonical", "lineup", "id").distinct()
             .groupBy("alias", "canonical")
             .agg(F.count_if("lineup").alias("lineup_matches"), F.count_if(~F.col("lineup")).alias("event_matches")))
+
+
+def match_master(sheets: DataFrame, fixtures: DataFrame, lineups: DataFrame, aliases: DataFrame | AliasLookup) -> DataFrame:
+    """One row per match that any source has, with the id that each source gives it.
+
+    Sources agree on a match if they have the same two clubs on the same day,
+    whichever is at home. ``ambiguous`` tells that a source has several ids for it.
+    ``scores_agree`` is NULL unless match sheets and fixtures both know the score.
+    Entries without a date, without a club, or with one club on both sides are left out.
+    """
+    def entries(df: DataFrame, source: str, key: str, date: Column, scores: tuple[str, str]) -> DataFrame:
+        rows = df.select(F.col(key).alias(source), _day(F.substring(date, 1, 10)).alias("match_date"), "home_team", "away_team",
+                         *[F.col(c).cast("bigint").alias(n) for c, n in zip(scores, ("home", "away"), strict=True)])
+        return normalize_team_names(rows, ["home_team", "away_team"], aliases).withColumn("scored", F.lit(source))
+
+    sides = normalize_team_names(lineups.select("game_key", "team", _day(F.substring(lineup_date(), 1, 10)).alias("match_date")),
+                                 ["team"], aliases)
+    squads = (sides.groupBy("game_key").agg(F.min("match_date").alias("match_date"), F.min("team").alias("home_team"),
+                                            F.max("team").alias("away_team"), F.count_distinct("team").alias("clubs"))
+              .where("clubs = 2").drop("clubs"))
+    told = (entries(sheets, "game_id", "game_id", F.col("date"), ("home_goals", "away_goals"))
+            .unionByName(entries(fixtures, "match_id", "match_id", F.col("match_date"), ("home_score", "away_score")), allowMissingColumns=True)
+            .unionByName(squads, allowMissingColumns=True)
+            .where("match_date is not null and home_team <> away_team"))
+    swapped = F.col("home_team") > F.col("away_team")
+    a, b = F.when(swapped, F.col("away")).otherwise(F.col("home")), F.when(swapped, F.col("home")).otherwise(F.col("away"))
+    ids = ["game_id", "match_id", "game_key"]
+    several = F.lit(False)
+    for c in ids:
+        several = several | F.coalesce(F.min(c) < F.max(c), F.lit(False))
+    unknown = F.max(F.col("scored").isNotNull() & (a.isNull() | b.isNull()))
+    return (told.groupBy("match_date", F.least("home_team", "away_team").alias("team_a"), F.greatest("home_team", "away_team").alias("team_b"))
+            .agg(*[F.min(c).alias(c) for c in ids], several.alias("ambiguous"),
+                 F.when((F.min("scored") < F.max("scored")) & ~unknown, (F.min(a) == F.max(a)) & (F.min(b) == F.max(b))).alias("scores_agree")))

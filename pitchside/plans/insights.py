@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.operators import events, forecast, matching, players, race
+from pitchside.operators import events, forecast, matching, odds, players, race
 from pitchside.operators.common import pick_fetch
 from pitchside.operators.conform import normalize_team_names
 from pitchside.plans.jobs import match_summary_frame
@@ -196,6 +196,43 @@ FROM p JOIN o ON o.match_date = p.day AND o.team = p.club
 WHERE alias NOT IN (SELECT team FROM team_matches) GROUP BY alias, canonical"""
 
 
+def match_master(spark: SparkSession, root: str) -> DataFrame:
+    """The master list, stored in order of dates and read back."""
+    t = Tables(spark, root)
+    path = S.table_path(S.fresh_folder(spark, "store"), "insights", "match_master")
+    found = matching.match_master(pick_fetch(t.match_sheets), t.event_fixtures, t.lineup_entries, t.aliases)
+    found.repartitionByRange("match_date").sortWithinPartitions("match_date").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+MATCH_MASTER_SQL = f"""WITH {ALIASES},
+{_latest('match_sheets', 'ms')},
+lu AS (SELECT l.game_key, coalesce(a.canonical, {_fold('l.team')}) AS team, CAST(coalesce(split_part(l.game, ' ', 1), l.date) AS DATE) AS day
+       FROM lineup_entries l LEFT JOIN aliases a ON a.alias = {_fold('l.team')}),
+f AS (SELECT 's' AS source, game_id AS id, CAST(substr(date, 1, 10) AS DATE) AS day, {_fold('home_team')} AS h, {_fold('away_team')} AS w,
+             home_goals AS hs, away_goals AS ws FROM ms
+      UNION SELECT 'f', match_id, CAST(match_date AS DATE), {_fold('home_team')}, {_fold('away_team')}, home_score, away_score FROM event_fixtures
+      UNION SELECT 'l', game_key, min(day), min(team), max(team), NULL, NULL FROM lu GROUP BY game_key HAVING count(DISTINCT team) = 2),
+n AS (SELECT source, id, day, coalesce(x.canonical, h) AS h, coalesce(y.canonical, w) AS w, hs, ws
+      FROM f LEFT JOIN aliases x ON x.alias = h LEFT JOIN aliases y ON y.alias = w),
+e AS (SELECT source, id, day, h AS a, w AS b, hs AS sa, ws AS sb FROM n WHERE h < w
+      UNION ALL SELECT source, id, day, w, h, ws, hs FROM n WHERE h > w),
+k AS (SELECT DISTINCT day, a, b FROM e WHERE day IS NOT NULL)
+SELECT day AS match_date, a AS team_a, b AS team_b,
+       min(id) FILTER (WHERE source = 's') AS game_id, min(id) FILTER (WHERE source = 'f') AS match_id,
+       min(id) FILTER (WHERE source = 'l') AS game_key,
+       count(DISTINCT source || id) > count(DISTINCT source) AS ambiguous,
+       CASE WHEN count(DISTINCT source) FILTER (WHERE source <> 'l') = 2
+             AND count(*) FILTER (WHERE source <> 'l' AND (sa IS NULL OR sb IS NULL)) = 0
+            THEN count(DISTINCT sa || ':' || sb) FILTER (WHERE source <> 'l') = 1 END AS scores_agree
+FROM k JOIN e USING (day, a, b) GROUP BY day, a, b"""
+
+
+def win_drivers(spark: SparkSession, root: str) -> DataFrame:
+    S.ensure_checkpoint_dir(spark)
+    return odds.win_drivers(odds.factor_rows(Tables(spark, root).team_matches).checkpoint())
+
+
 def predict_results(spark: SparkSession, root: str) -> DataFrame:
     """Chances of each result for every match of the running season. The model is
     trained on earlier seasons, stored, and read back to make the forecast."""

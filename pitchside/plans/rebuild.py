@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.operators import conform as C
+from pitchside.operators import history as H
 from pitchside.operators.common import pick_fetch
 from pitchside.plans.loads import (
     LINEUP_SCHEMA, LOG, SERVING_KEYS, SOURCES, data_tests, in_dependency_order, stored_path,
@@ -101,6 +102,23 @@ def rebuild_report(models: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, [one(name, *tables) for name, tables in models.items()])
 
 
+def update_history(t: Tables, store: str) -> DataFrame:
+    """Brings the stored revision history of matches up to date, and returns it.
+
+    Only slices with later fetches are written again. If a run was stopped while
+    it wrote a slice, the next one builds that slice's history from all fetches.
+    """
+    S.ensure_checkpoint_dir(t.spark)
+    path = S.table_path(store, "history", "matches")
+    schema = H.match_history(t.match_sheets, t.aliases).schema
+    stored = S.read_stored(t.spark, path, schema)
+    if stored is not None:
+        stored = stored.join(S.complete_slices(t.spark, path), S.SLICE, "left_semi")
+    # The new history is complete before any file that it was read from is replaced.
+    S.replace_slices(H.match_history(t.match_sheets, t.aliases, stored).select(*H.COLUMNS).checkpoint(), path)
+    return S.read_stored(t.spark, path, schema)
+
+
 def _played(t: Tables, season: str) -> DataFrame:
     known = F.when(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull(), F.col("game_id"))
     return (pick_fetch(t.match_sheets.where(F.col("season") == season))

@@ -20,6 +20,7 @@ CASES = {
     "player_season_consistency": (I.player_season_consistency, I.PLAYER_SEASON_CONSISTENCY_SQL),
     "player_match_joined": (I.player_match_joined, I.PLAYER_MATCH_JOINED_SQL),
     "winning_event_profiles": (I.winning_event_profiles, I.WINNING_EVENT_PROFILES_SQL),
+    "match_master": (I.match_master, I.MATCH_MASTER_SQL),
     "suggest_aliases": (I.suggest_aliases, I.SUGGEST_ALIASES_SQL),
 }
 
