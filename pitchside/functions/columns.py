@@ -84,6 +84,12 @@ def nan_to_null(c: ColumnOrName) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+def finite(c: ColumnOrName) -> Column:
+    """Whether a number is known: not NULL, NaN or infinite."""
+    value = col(c).cast("double")
+    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf"))
+
+
 @lru_cache(maxsize=1)
 def _fold_table() -> tuple[str, str]:
     """Characters that decompose to one base letter plus combining marks.

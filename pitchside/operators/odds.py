@@ -12,23 +12,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.functions.columns import finite
+
 MEASURES = ["xg_for", "xg_against", "ppda", "opponent_ppda", "deep_completions", "opponent_deep_completions"]
 FACTORS = ["intercept", "is_home", *MEASURES]
 #: Steps below this size end the search; STEPS is far above what a fit needs.
 CLOSE, STEPS = 1e-8, 200
 
 
-def _known(column: str):
-    value = F.col(column).cast("double")
-    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf"))
-
-
 def factor_rows(tm: DataFrame) -> DataFrame:
     """Team rows whose scores and measures are all known, as ``won`` (1 or 0) and one
     column per factor. Measures are standardised over the league; a constant one is 0."""
     known = tm.where(F.col("goals_scored").isNotNull() & F.col("goals_conceded").isNotNull())
     for column in MEASURES:
-        known = known.where(_known(column))
+        known = known.where(finite(column))
     spread = known.groupBy("league").agg(
         F.count(F.lit(1)).alias("team_matches"),
         F.max((F.col("goals_scored") > F.col("goals_conceded")).cast("int")).alias("any_win"),

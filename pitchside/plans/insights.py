@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.operators import events, forecast, matching, odds, players, race
+from pitchside.operators import events, forecast, matching, odds, players, race, strength
 from pitchside.operators.common import pick_fetch
 from pitchside.operators.conform import normalize_team_names
 from pitchside.plans.jobs import match_summary_frame
@@ -233,12 +233,30 @@ def win_drivers(spark: SparkSession, root: str) -> DataFrame:
     return odds.win_drivers(odds.factor_rows(Tables(spark, root).team_matches).checkpoint())
 
 
+def _matches_once(t: Tables) -> DataFrame:
+    """Raw match rows of each slice's latest fetch, copies once, with normalised club names."""
+    sheets = pick_fetch(t.match_sheets).dropDuplicates(["league", "season", "game_id"])
+    return normalize_team_names(sheets, ["home_team", "away_team"], t.aliases)
+
+
+def club_strength(spark: SparkSession, root: str) -> DataFrame:
+    S.ensure_checkpoint_dir(spark)
+    return strength.club_strength(strength.pairings(_matches_once(Tables(spark, root))).checkpoint())
+
+
+def title_race_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The title race of the running season, which is the latest one that has matches."""
+    t = Tables(spark, root)
+    S.ensure_checkpoint_dir(spark)
+    latest = t.match_sheets.agg(F.max("season").alias("season"))
+    return race.title_race(_matches_once(t).join(F.broadcast(latest), "season", "left_semi").checkpoint())
+
+
 def predict_results(spark: SparkSession, root: str) -> DataFrame:
     """Chances of each result for every match of the running season. The model is
     trained on earlier seasons, stored, and read back to make the forecast."""
     t = Tables(spark, root)
-    sheets = pick_fetch(t.match_sheets).dropDuplicates(["league", "season", "game_id"])
-    matches = normalize_team_names(sheets, ["home_team", "away_team"], t.aliases).withColumn(
+    matches = _matches_once(t).withColumn(
         "match_date", F.try_to_date(F.substring("date", 1, 10), "yyyy-MM-dd"))
     S.ensure_checkpoint_dir(spark)
     matches = forecast.with_form(matches).checkpoint()
