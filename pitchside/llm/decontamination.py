@@ -26,49 +26,42 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.words import SAME, Slice, letters, slices
-
-#: Benchmark text that goes to the tasks at once; a larger benchmark takes several passes.
-BLOCK_BYTES = 1 << 24
-
-
-class Items:
-    """A block of benchmark items, indexed by their seeds; short ones by all their words."""
-
-    def __init__(self, items: pa.Table, seed_words: int) -> None:
-        self.ids = items["item"].combine_chunks()
-        texts = pc.utf8_lower(items["text"].combine_chunks())
-        sizes, seeds, owners, places = [], [], [], []
-        short: dict[int, list] = {}
-        for s in slices(texts, SAME, letters):
-            at, hashes = s.runs(seed_words)
-            own = s.owners()[at] if len(at) else at
-            sizes.append(np.diff(s.bounds))
-            seeds.append(hashes)
-            owners.append(own + s.first)
-            places.append(at - s.bounds[own])
-            for k in range(1, seed_words):
-                if len(own := np.flatnonzero(sizes[-1] == k)):
-                    at, hashes = s.runs(k)
-                    short.setdefault(k, []).append((hashes[np.searchsorted(at, s.bounds[own])], own + s.first))
-        self.sizes, seeds, owners, places = map(np.concatenate, (sizes, seeds, owners, places))
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.owners, self.places = seeds[order], owners[order], places[order]
-        self.short = {}
-        for k, found in short.items():
-            hashes, owners = map(np.concatenate, zip(*found, strict=True))
-            order = np.argsort(hashes, kind="stable")
-            self.short[k] = hashes[order], owners[order]
-
-    def short_in(self, s: Slice) -> Iterator[tuple[int, int]]:
-        """Document (counted in the slice) and item of each short item that a document holds."""
-        for k, (known, owners) in self.short.items():
-            at, hashes = s.runs(k)
-            low, high = np.searchsorted(known, hashes), np.searchsorted(known, hashes, "right")
-            hit = np.flatnonzero(high > low)
-            for doc, a, b in np.unique(np.stack([s.owners()[at[hit]], low[hit], high[hit]]), axis=1).T:
-                for item in owners[a:b]:
-                    yield int(doc), int(item)
+from pitchside.llm.bitmap import broadcast_bitmap
+from pitchside.llm.words import SAME, letters, slices
+
+
+def _item_seeds(seed_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and place of each seed of an item; a shorter item is one seed as a whole."""
+    for batch in batches:
+        for s in slices(pc.utf8_lower(batch["text"]), SAME, letters):
+            sizes, owners = np.diff(s.bounds), s.owners()
+            for k in range(1, seed_words + 1):
+                at, hashes = s.runs(k)
+                if k < seed_words:
+                    whole = sizes[owners[at]] == k
+                    at, hashes = at[whole], hashes[whole]
+                own = owners[at]
+                rows = pa.array(own + s.first)
+                yield pa.record_batch([batch["item"].take(rows), batch["item_key"].take(rows), pa.array(hashes.view(np.int64)),
+                                       pa.array(at - s.bounds[own]), pa.array(sizes[own])],
+                                      ["item", "item_key", "h", "place", "words"])
+
+
+def _shared_seeds(sent: Broadcast, sizes: list[int], seed_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and place of each run of words in a document that items perhaps hold as well."""
+    for batch in batches:
+        for s in slices(pc.utf8_lower(batch["text"]), SAME, letters):
+            owners = s.owners()
+            for k in sizes:
+                at, hashes = s.runs(k)
+                hit = np.flatnonzero(sent.value.holds(hashes))
+                if k < seed_words:
+                    # A short item has leaked once it occurs, so one place in each document is enough.
+                    hit = hit[np.unique(np.stack([owners[at[hit]], hashes[hit].view(np.int64)]), axis=1, return_index=True)[1]]
+                own = owners[at[hit]]
+                rows = pa.array(own + s.first)
+                yield pa.record_batch([batch["id"].take(rows), batch["doc_key"].take(rows), pa.array(hashes[hit].view(np.int64)),
+                                       pa.array(at[hit] - s.bounds[own])], ["id", "doc_key", "h", "at"])
 
 
 def tile(doc_at: np.ndarray, item_at: np.ndarray, seed_words: int) -> list[tuple[int, int, int]]:
@@ -98,44 +91,27 @@ def tile(doc_at: np.ndarray, item_at: np.ndarray, seed_words: int) -> list[tuple
     return tiles
 
 
-def _find(sent: Broadcast, seed_words: int, coverage: float, batches: Iterator[pa.RecordBatch]):
-    items: Items = sent.value
+def _tiles(seed_words: int, coverage: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tile each document and item that share enough seeds, and keep what is covered enough."""
     for batch in batches:
-        rows, leaked, shares, tiles_of = [], [], [], []
-        for s in slices(pc.utf8_lower(batch["text"]), SAME, letters):
-            for doc, item in items.short_in(s):
-                rows.append(doc + s.first)
-                leaked.append(item)
-                shares.append(1.0)
-                tiles_of.append(1)
-            at, hashes = s.runs(seed_words)
-            low = np.searchsorted(items.seeds, hashes)
-            n = np.searchsorted(items.seeds, hashes, "right") - low
-            hit = np.flatnonzero(n)
-            if not len(hit):
+        rows, shares, counts = [], [], []
+        bounds, pairs = batch["met"].offsets.to_numpy(), batch["met"].flatten()
+        pairs = np.stack([pc.struct_field(pairs, i).to_numpy() for i in (0, 1)], axis=1)
+        for row, words in enumerate(batch["words"].to_pylist()):
+            # A row that is there twice brings each pair of places twice.
+            doc_at, item_at = np.unique(pairs[bounds[row] - bounds[0]:bounds[row + 1] - bounds[0]], axis=0).T
+            seed = min(seed_words, words)
+            if seed * len(np.unique(item_at)) < coverage * words:
                 continue
-            docs = s.owners()[at[hit]]
-            for part in np.split(hit, np.flatnonzero(np.diff(docs)) + 1):
-                count = n[part]
-                # Every item position that holds one of this document's seeds.
-                found = np.repeat(low[part] - np.cumsum(count) + count, count) + np.arange(count.sum())
-                doc_at, owner = np.repeat(at[part], count), items.owners[found]
-                order = np.argsort(owner, kind="stable")
-                for own in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
-                    item, places = owner[own[0]], items.places[found[own]]
-                    wanted = coverage * items.sizes[item]
-                    if seed_words * len(np.unique(places)) < wanted:
-                        continue
-                    tiles = tile(doc_at[own], places, seed_words)
-                    covered = sum(length for _, _, length in tiles)
-                    if covered >= wanted:
-                        rows.append(int(np.searchsorted(s.bounds, at[part[0]], "right")) - 1 + s.first)
-                        leaked.append(item)
-                        shares.append(covered / items.sizes[item])
-                        tiles_of.append(len(tiles))
-        yield pa.record_batch([
-            batch["id"].take(pa.array(rows, pa.int64())), items.ids.take(pa.array(leaked, pa.int64())),
-            pa.array(shares, pa.float64()), pa.array(tiles_of, pa.int32())], ["id", "item", "coverage", "n_tiles"])
+            tiles = tile(doc_at, item_at, seed)
+            covered = sum(length for _, _, length in tiles)
+            if covered >= coverage * words:
+                rows.append(row)
+                shares.append(covered / words)
+                counts.append(len(tiles))
+        at = pa.array(rows, pa.int64())
+        yield pa.record_batch([batch["id"].take(at), batch["item"].take(at), pa.array(shares, pa.float64()), pa.array(counts, pa.int32())],
+                              ["id", "item", "coverage", "n_tiles"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, coverage: float = 0.8,
@@ -144,20 +120,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, cover
 
     Columns: the document's id, the item's id, coverage (share of the item's
     words under tiles) and n_tiles. Null texts match nothing, nor do items
-    without words. Items of fewer than `seed_words` words match as a whole. Repeated rows give repeated results. Other
-    columns are ignored.
+    without words. Items of fewer than `seed_words` words match as a whole.
+    Rows that are repeated count once; rows that share an id but not the text
+    count each. Texts may have any length. Other columns are ignored.
+
+    Documents and items meet in a join on the hashes of their seeds. A bitmap of
+    fixed size keeps most words of the documents out of its shuffle.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    items = benchmark.select(F.col(item_column).alias("item"), "text").where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    shape = (f"id {rows.schema['id'].dataType.simpleString()}, item {items.schema['item'].dataType.simpleString()}, "
-             "coverage double, n_tiles int")
-    found = spark.createDataFrame([], shape)
-    for block in range(blocks):
-        held = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toArrow()
-        if held.num_rows:
-            sent = spark.sparkContext.broadcast(Items(held, seed_words))
-            found = found.unionAll(rows.mapInArrow(partial(_find, sent, seed_words, coverage), shape))
-    return found.withColumnsRenamed({"id": id_column, "item": item_column})
+    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("doc_key"),
+                       F.col(text_column).alias("text")).where("text is not null")
+    items = benchmark.select(F.col(item_column).alias("item"), F.xxhash64("text").alias("item_key"), "text").where("text is not null")
+    kind, item_kind = (df.schema[c].dataType.simpleString() for df, c in ((rows, "id"), (items, "item")))
+    seeds = items.mapInArrow(partial(_item_seeds, seed_words),
+                             f"item {item_kind}, item_key long, h long, place long, words long").checkpoint()
+    sizes = sorted(r[0] for r in seeds.select(F.least("words", F.lit(seed_words))).distinct().collect())
+    shared = rows.mapInArrow(partial(_shared_seeds, broadcast_bitmap(seeds), sizes, seed_words),
+                             f"id {kind}, doc_key long, h long, at long")
+    # Places that repeat only raise the count, so no item that may be covered is lost here.
+    met = (shared.join(seeds, "h").groupBy("id", "doc_key", "item", "item_key", "words")
+           .agg(F.collect_list(F.struct("at", "place")).alias("met"))
+           .where(F.least("words", F.lit(seed_words)) * F.size("met") >= coverage * F.col("words")))
+    return (met.select("id", "item", "words", "met")
+            .mapInArrow(partial(_tiles, seed_words, coverage), f"id {kind}, item {item_kind}, coverage double, n_tiles int")
+            .withColumnsRenamed({"id": id_column, "item": item_column}))
