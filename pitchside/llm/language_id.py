@@ -24,6 +24,8 @@ from pitchside.llm.words import LOWER
 ORDER = 3
 #: Labelled texts of each language that the trees are built from.
 TRAINING_TEXTS = 400
+#: Parts of each language that are ranked on their own first, so that the last ranking sees few rows.
+PARTS = 256
 CODED_AT_ONCE = 1 << 19
 _letter = regex.compile(r"\p{L}").search
 
@@ -115,9 +117,11 @@ def train(labelled: DataFrame, order: int = ORDER, texts: int = TRAINING_TEXTS)
     ids, so what reaches the driver is bounded.
     """
     rows = labelled.where("lang is not null and length(text) > 0")
-    order_in = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (rows.select("id", "lang").withColumn("place", F.row_number().over(order_in))
-              .where(F.col("place") <= texts).select("id").distinct())
+    chosen = rows.select("id", "lang", F.xxhash64("id").alias("h")).withColumn("part", F.pmod(F.hash("id"), F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("h", "id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= texts)
+    chosen = chosen.select("id").distinct()
     counts = (rows.join(F.broadcast(chosen), "id").select("lang", "text")
               .mapInArrow(partial(_count, order), "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
