@@ -12,11 +12,13 @@ meets each block of vectors. Inside a pair of blocks:
   vectors whose bound reaches the k-th best score are multiplied out.
 
 The block of longest vectors goes first and gives every query a score to beat.
+A block of queries is sent only to blocks whose longest vector can reach one of
+these scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -58,8 +60,18 @@ def _products(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.record_batch([pa.array(i.ravel()), pa.array(j.ravel()), pa.array(total.ravel())], ["i", "j", "x"])
 
 
-def _pack(width: int, block: int, columns: list[str], batches: Iterator[pa.RecordBatch]):
-    """Blocks of vectors by falling length: the matrix and further columns as bytes."""
+def _longest(part: pa.RecordBatch) -> float:
+    return part["size"].to_numpy().max()
+
+
+def _least_length(part: pa.RecordBatch) -> float:
+    """Length that a vector needs to reach the floor of any of these queries."""
+    size, floor = part["size"].to_numpy(), part["floor"].to_numpy().astype(float)
+    return np.where(size > 0, floor / np.maximum(size, 1), -np.inf).min()
+
+
+def _pack(width: int, block: int, columns: list[str], length: Callable[[pa.RecordBatch], float], batches: Iterator[pa.RecordBatch]):
+    """Blocks of vectors by falling length: the matrix and further columns as bytes, and a length of the block."""
     held: list[pa.RecordBatch] = []
 
     def packed() -> pa.RecordBatch:
@@ -68,7 +80,8 @@ def _pack(width: int, block: int, columns: list[str], batches: Iterator[pa.Recor
         arrays = [_matrix(part["v"], width)[order].tobytes()]
         arrays += [part[c].to_numpy()[order].astype(np.int64).tobytes() for c in columns]
         held.clear()
-        return pa.record_batch([pa.array([x], pa.binary()) for x in arrays], ["m", *columns])
+        return pa.record_batch([*[pa.array([x], pa.binary()) for x in arrays], pa.array([length(part)], pa.float64())],
+                               ["m", *columns, "length"])
 
     for batch in batches:
         at = 0
@@ -150,30 +163,39 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 20, scale: int = 64
     gram[sums["i"].to_numpy(), sums["j"].to_numpy()] = sums["x"].to_numpy()
     rotation = spark.sparkContext.broadcast(np.linalg.eigh((gram + gram.T) / 2)[1][:, ::-1])
 
-    lanes = n // BLOCK + 1
-    lane = F.spark_partition_id().alias("lane")
-    dealt = whole.repartitionByRange(lanes, F.desc("size"), "id")
-    blocks = (dealt.mapInArrow(partial(_pack, width, BLOCK, ["id"]), "m binary, id binary")
-              .select(lane, F.col("m").alias("vm"), F.col("id").alias("vid")).checkpoint())
-    # Spark may deal out more parts than asked for; each has to be met.
-    lanes = (blocks.agg(F.max("lane")).first()[0] or 0) + 1
+    dealt = whole.repartitionByRange(n // BLOCK + 1, F.desc("size"), "id")
+    blocks = (dealt.mapInArrow(partial(_pack, width, BLOCK, ["id"], _longest), "m binary, id binary, length double")
+              .select(F.spark_partition_id().alias("lane"), F.monotonically_increasing_id().alias("number"),
+                      F.col("m").alias("vm"), F.col("id").alias("vid"), F.col("length").alias("longest")).checkpoint())
     queries = whole.where(is_query)
     meet = partial(_meet, k, width, rotation)
     shape = "query_id long, vec_id long, score long"
 
-    def run(queries: DataFrame, lanes: list[int]) -> DataFrame:
-        packed = queries.mapInArrow(partial(_pack, width, QUERY_BLOCK, ["id", "floor"]),
-                                    "m binary, id binary, floor binary")
-        everywhere = packed.withColumn("lane", F.explode(F.sequence(F.lit(lanes[0]), F.lit(lanes[1]))))
-        return everywhere.join(blocks, "lane").select("m", "id", "floor", "vm", "vid").mapInArrow(meet, shape)
+    def packed(queries: DataFrame) -> DataFrame:
+        return queries.mapInArrow(partial(_pack, width, QUERY_BLOCK, ["id", "floor"], _least_length),
+                                  "m binary, id binary, floor binary, length double")
+
+    def run(pairs: DataFrame) -> DataFrame:
+        return pairs.select("m", "id", "floor", "vm", "vid").mapInArrow(meet, shape)
 
-    first = run(queries.withColumn("floor", F.lit(LOWEST)), [0, 0]).checkpoint()
+    # One block, so at most BLOCK vectors, goes to all queries.
+    first = run(packed(queries.withColumn("floor", F.lit(LOWEST))).withColumn("number", F.lit(0).cast("long"))
+                .join(F.broadcast(blocks.where("number = 0")), "number")).checkpoint()
     found = first
-    if lanes > 1:
+    others = blocks.where("number > 0")
+    # Spark may deal out more parts than asked for; each has to be met.
+    lanes = others.agg(F.max("lane")).first()[0]
+    if lanes is not None:
         floors = first.groupBy(F.col("query_id").alias("id")).agg(
             F.when(F.count("*") >= k, F.min("score")).otherwise(F.lit(LOWEST)).alias("floor"))
         known = queries.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(LOWEST)))
-        found = first.unionAll(run(known, [1, lanes - 1]))
+        # One number for each part, that is for about BLOCK vectors.
+        longest = others.groupBy("lane").agg(F.max("longest").alias("longest"))
+        hopeful = (packed(known).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes))))
+                   .join(F.broadcast(longest), "lane")
+                   # Room for rounding, as in best().
+                   .where(F.col("longest") * (1 + 1e-9) + 1e-6 >= F.col("length")).drop("longest", "length"))
+        found = first.unionAll(run(hopeful.join(others, "lane")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -8,6 +8,7 @@ import io
 import lzma
 import os
 import random
+from itertools import product
 import re
 import tarfile
 from urllib.parse import quote
@@ -235,6 +236,63 @@ def test_top_products_are_exact(spark):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_top_products_of_many_blocks(spark, monkeypatch):
+    prepare(spark)
+    monkeypatch.setattr(top_products, "BLOCK", 64)
+    monkeypatch.setattr(top_products, "QUERY_BLOCK", 16)
+    pick = np.random.default_rng(3)
+    # Lengths differ a lot, so most blocks can't reach the scores of the first; a third of the vectors are equal.
+    vectors = {i: pick.normal(size=6) * 0.99 ** i if i % 3 else np.full(6, 0.1) for i in range(900)}
+    vectors[40] = np.zeros(6)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    whole = np.floor(64 * np.array(list(vectors.values()))).astype(int)
+    expected = set()
+    for q in range(0, 900, 20):
+        best = sorted((-int(s), i) for i, s in enumerate(whole @ whole[q]) if i != q)[:7]
+        expected |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(best)}
+    assert {tuple(r) for r in top_products.top_products(df, "id % 20 = 0", k=7).collect()} == expected
+
+
+def _covered_by_hand(doc, item, seed):
+    """Words of item under tiles: again and again the longest run that both still have free."""
+    doc_free, item_free, covered = [True] * len(doc), [True] * len(item), 0
+    while True:
+        runs = []
+        for x in range(len(doc)):
+            for y in range(len(item)):
+                n = 0
+                while (x + n < len(doc) and y + n < len(item) and doc[x + n] == item[y + n] and doc_free[x + n] and item_free[y + n]):
+                    n += 1
+                runs.append((-n, y, x))
+        n, y, x = min(runs, default=(0, 0, 0))
+        if -n < seed:
+            return covered
+        doc_free[x:x - n], item_free[y:y - n] = [False] * -n, [False] * -n
+        covered -= n
+
+
+def test_leaks_equal_tiling_by_hand(spark):
+    prepare(spark)
+    pick = random.Random(9)
+    items = [pick.choices(WORDS, k=pick.randint(8, 30)) for _ in range(12)] + [["w1", "w2"], ["a", "b"] * 8]
+    docs = []
+    for i in range(60):
+        # Made up for the test: pieces of items in any order, between other words.
+        item = items[i % 14]
+        cut = pick.randint(0, len(item))
+        docs.append(pick.choices(WORDS, k=5) + item[cut:] + pick.choices(WORDS, k=i % 3) + item[:cut - i % 4] + pick.choices(WORDS, k=5))
+    expected = set()
+    for (d, doc), (i, item) in product(enumerate(docs), enumerate(items)):
+        covered = _covered_by_hand(doc, item, min(5, len(item)))
+        if covered >= 0.8 * len(item):
+            expected.add((d, i, round(covered / len(item), 9)))
+    rows = [(d, " ".join(doc), "x") for d, doc in enumerate(docs)]
+    df = spark.createDataFrame([*rows, *rows[:9], (99, None, "x")], "doc_id long, text string, item string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = [(r.doc_id, r.item_id, round(r.coverage, 9)) for r in decontamination.find_leaks(df, bench.unionAll(bench.limit(3))).collect()]
+    assert len(expected) > 30 and sorted(got) == sorted(expected)
+
+
 def test_archives_give_pages_back(spark, tmp_path):
     prepare(spark)
     pages = [(1, "u", "same"), (2, "v", "same"), (3, None, None), (4, "w", "é\r\n\r\nWARC/1.1")]
