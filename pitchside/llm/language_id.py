@@ -25,7 +25,7 @@ ORDER = 3
 #: Labelled texts of each language that the trees are built from.
 TRAINING_TEXTS = 400
 #: Parts of each language that are ranked on their own first, so that the last ranking sees few rows.
-PARTS = 256
+PARTS = 32
 CODED_AT_ONCE = 1 << 19
 _letter = regex.compile(r"\p{L}").search
 
