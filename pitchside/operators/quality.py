@@ -8,6 +8,8 @@ aggregation per table, so a check reads its table once.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,40 +71,35 @@ def check_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFra
         for name, (df, keys) in tables.items()])
 
 
-def _rule(name: str, violations: Column) -> list[Column]:
-    return [F.lit(name).alias("rule"), violations.cast("bigint").alias("violations")]
+def _violations(df: DataFrame, **rules: Column) -> DataFrame:
+    """(rule, violations) for each rule, in one pass over the table."""
+    return df.agg(F.array(*[F.struct(F.lit(name).alias("rule"), n.cast("bigint").alias("violations"))
+                            for name, n in rules.items()]).alias("found")).select(F.inline("found"))
 
 
-def check_plausibility(matches: DataFrame, players: DataFrame, lineups: DataFrame,
-                       conformed_lineups: DataFrame, summary: DataFrame,
+def check_plausibility(matches: DataFrame, players: DataFrame, lineups: DataFrame, summary: DataFrame,
                        max_home_xg: float = 10.0, max_null_saves: float = 0.8) -> DataFrame:
-    """Violation count per plausibility rule; NULL values break no rule."""
-    def not_lower(c: str) -> Column:
-        return F.col(c) != F.lower(F.col(c))
-
-    m = matches.agg(
-        F.count_if((F.col("home_xg") < 0) | (F.col("away_xg") < 0)).alias("neg"),
-        F.count_if(F.col("home_xg") >= max_home_xg).alias("high"),
-        F.count_if(not_lower("home_team") | not_lower("away_team")).alias("case"),
-    )
-    p = players.agg(F.count_if(F.col("minutes") < 0).alias("mins"),
-                    F.count_if(not_lower("team")).alias("case"))
-    lu = lineups.agg(F.count_if(not_lower("team")).alias("case"))
-    s = summary.agg(F.count_if((F.col("home_progressive_carries") < 0)
-                               | (F.col("away_progressive_carries") < 0)).alias("neg"))
-    share = conformed_lineups.agg(ratio(F.count_if(F.col("saves").isNull()),
-                                        F.count(F.lit(1))).alias("share"))
+    """Violation count per plausibility rule; NULL values break no rule.
+
+    ``lineups`` are conformed but not staged, as staging fills in missing saves.
+    Each table is read once.
+    """
+    def upper_case(*names: str) -> Column:
+        return F.count_if(reduce(or_, [F.col(c) != F.lower(c) for c in names]))
+
+    null_share = ratio(F.count_if(F.col("saves").isNull()), F.count(F.lit(1)))
     parts = [
-        m.select(*_rule("xg_non_negative", F.col("neg"))),
-        m.select(*_rule("home_xg_below_10", F.col("high"))),
-        p.select(*_rule("minutes_non_negative", F.col("mins"))),
-        s.select(*_rule("carries_non_negative", F.col("neg"))),
-        _union_all([m.select("case"), p.select("case"), lu.select("case")])
-        .agg(*_rule("team_names_lowercase", F.sum("case"))),
-        share.select(*_rule("saves_mostly_null",
-                            F.when(F.col("share") <= max_null_saves, 1).otherwise(0))),
+        _violations(matches, xg_non_negative=F.count_if((F.col("home_xg") < 0) | (F.col("away_xg") < 0)),
+                    home_xg_below_10=F.count_if(F.col("home_xg") >= max_home_xg),
+                    team_names_lowercase=upper_case("home_team", "away_team")),
+        _violations(players, minutes_non_negative=F.count_if(F.col("minutes") < 0), team_names_lowercase=upper_case("team")),
+        _violations(lineups, team_names_lowercase=upper_case("team"),
+                    saves_mostly_null=F.when(null_share <= max_null_saves, 1).otherwise(0)),
+        _violations(summary, carries_non_negative=F.count_if((F.col("home_progressive_carries") < 0)
+                                                             | (F.col("away_progressive_carries") < 0))),
     ]
-    return _union_all(parts).withColumn("passed", F.col("violations") == 0)
+    return (_union_all(parts).groupBy("rule").agg(F.sum("violations").alias("violations"))
+            .withColumn("passed", F.col("violations") == 0))
 
 
 def _is_numeric_float(dt: T.DataType) -> bool:

@@ -338,8 +338,7 @@ def match_summary_frame(t: Tables) -> DataFrame:
 
 def check_plausibility(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return D.check_plausibility(t.stage_matches, t.stage_player_stats, t.stage_lineups,
-                                t.conform_lineups, match_summary_frame(t))
+    return D.check_plausibility(t.stage_matches, t.stage_player_stats, t.conform_lineups, match_summary_frame(t))
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -103,3 +103,22 @@ def test_links_find_missing_side_and_candidates(spark):
     assert (rate["matches"], rate["linked"], rate["link_pct"]) == (2, 1, 50.0)
     miss = L.unmatched_matches(flagged, sides).first()
     assert miss["missing_side"] == "away" and miss["candidates"] == ["home club", "otherwise fc"]
+
+
+def test_each_plausibility_rule_counts_its_violations(spark):
+    matches = spark.createDataFrame([("a", "b", -0.1, 1.0), ("A", "B", 10.0, -1.0), ("a", None, 9.9, None), (None, "C", None, 0.0)],
+                                    "home_team string, away_team string, home_xg double, away_xg double")
+    players = spark.createDataFrame([("a", -1), ("B", 0), (None, None)], "team string, minutes long")
+    lineups = spark.createDataFrame([("a", None)] * 4 + [("B", 1)], "team string, saves long")
+    summary = spark.createDataFrame([(0, 1), (-1, None)], "home_progressive_carries long, away_progressive_carries long")
+
+    def found(*tables):
+        return {r.rule: (r.violations, r.passed) for r in D.check_plausibility(*tables).collect()}
+
+    clean = dict.fromkeys(("xg_non_negative", "home_xg_below_10", "minutes_non_negative", "carries_non_negative",
+                           "team_names_lowercase", "saves_mostly_null"), (0, True))
+    assert found(matches, players, lineups, summary) == {
+        "xg_non_negative": (2, False), "home_xg_below_10": (1, False), "minutes_non_negative": (1, False),
+        "carries_non_negative": (1, False), "team_names_lowercase": (4, False), "saves_mostly_null": (1, False)}
+    assert found(*(t.limit(0) for t in (matches, players, lineups, summary))) == clean
+    assert found(matches.limit(0), players.limit(0), lineups.limit(4), summary.limit(0)) == clean
