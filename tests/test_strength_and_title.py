@@ -1,6 +1,7 @@
 """Club strengths and title chances against plain solutions of small and whole tables."""
 
 import math
+import re
 from itertools import product
 
 import numpy as np
@@ -57,6 +58,22 @@ def test_strengths_of_odd_seasons(spark):
     assert strength.club_strength(strength.pairings(df.limit(0))).collect() == []
 
 
+def test_no_step_broadcasts_all_clubs(spark, monkeypatch):
+    # Made up for the test.
+    df = spark.createDataFrame([("l", "1", i, h, a, 1, 0, x, 0.5) for i, (h, a, x) in enumerate([("a", "b", 2.0), ("b", "c", 1.0)])], SHAPE)
+    plans, kind = [], type(df)
+
+    def checkpoint(self, *args, run=kind.checkpoint):
+        done = run(self, *args)
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    monkeypatch.setattr(kind, "checkpoint", checkpoint)
+    strength.club_strength(strength.pairings(df)).collect()
+    assert any("SortMergeJoin [season" in p for p in plans)
+    assert not any(re.search(r"BroadcastHashJoin \[season#\d+, (team|opponent)", p) for p in plans)
+
+
 def test_title_race_equals_counting_all_results(spark):
     # Made up for the test: three clubs with two matches left, one league that is decided and level, one without xG.
     rows = [("l", "a", "b", 1, 0, 1.5, 0.5), ("l", "b", "c", 2, 1, 1.0, -1.0), ("l", "c", "a", None, None, None, None),
