@@ -48,8 +48,9 @@ def player_match_joined(appearances: DataFrame, lineups: DataFrame, aliases: Dat
                   .agg(F.count(F.lit(1)).alias("records"), F.first(F.struct(*LINEUP_DETAILS)).alias("record"))
                   .where("records = 1"))
     one_player = own.groupBy(*PLAYER_KEY).agg(F.min("player_id").alias("a"), F.max("player_id").alias("b")).where("a = b")
-    links = one_record.join(one_player, PLAYER_KEY, "left_semi").select(*PLAYER_KEY, "record")
-    return own.join(links, PLAYER_KEY, "left").select(
+    # Lineups compress so well that Spark takes millions of them for a small table and would broadcast them.
+    links = one_record.join(one_player.hint("merge"), PLAYER_KEY, "left_semi").select(*PLAYER_KEY, "record")
+    return own.join(links.hint("merge"), PLAYER_KEY, "left").select(
         "game_id", "player_id", "league", "season", "match_date", "player_name", "team", "position", "minutes", "goals",
         "assists", "xg", "xa", F.col("record").isNotNull().alias("linked"), *[f"record.{c}" for c in LINEUP_DETAILS])
 

@@ -117,7 +117,10 @@ def test_player_links_need_one_fit_on_both_sides(spark):
     other = spark.createDataFrame([("2023-08-01 A-B", None, p, " a", True, "Forward", *[n] * len(numbers)) for p, n in (
         ("zoe", "1.0"), ("zoe", "1"), ("ann", "1"), ("ann", "2"), ("bo", "3"))],
         "game string, date string, player string, team string, is_home boolean, position string, " + ", ".join(f"{c} string" for c in numbers))
-    found = {r.player_id: (r.linked, r.saves) for r in matching.player_match_joined(own, other, aliases(spark)).collect()}
+    joined = matching.player_match_joined(own, other, aliases(spark))
+    found = {r.player_id: (r.linked, r.saves) for r in joined.collect()}
+    # Players are too many for a broadcast, however small their files are.
+    assert "BroadcastHashJoin [match_date" not in joined._jdf.queryExecution().executedPlan().toString()
     assert found == {1: (True, 1), 2: (False, None), 3: (False, None), 4: (False, None), 5: (False, None)}
 
 
