@@ -20,10 +20,12 @@ from pitchside.sources.storage import fresh_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop toxic documents, and those that don't read like the ones labelled good."""
+    """Draw as many documents as should be good, by their likeness to the ones labelled good, and no toxic ones."""
     prepare(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return quality_sampling.keep_good(docs, labels.where("quality = 1 and toxic = 0"), labels=labels)
+    good = F.expr("quality = 1 and toxic = 0")
+    k = quality_sampling.expected_good(docs, good, labels)
+    return quality_sampling.keep_good(docs, labels.where(good), labels=labels, k=k)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -188,12 +188,11 @@ def kth_highest(scores: DataFrame, k: int) -> float:
     raise AssertionError("scores changed while they were counted")
 
 
-def _lowest(rows: DataFrame, sent: Broadcast, signs: Broadcast | None, lowest: float, k: int | None) -> float:
-    """The score that a document needs to stay."""
-    if k is None:
-        return lowest
-    ensure_checkpoint_dir(rows.sparkSession)
-    return kth_highest(_scored(rows, sent, signs).where("not toxic").select("score").checkpoint(), k)
+def expected_good(docs: DataFrame, good: Column, labels: DataFrame) -> int | None:
+    """How many documents are good, if as many of them are as of the labelled ones for
+    which `good` is known. None if no label is good."""
+    share = labels.agg(F.avg(good.cast("int"))).first()[0]
+    return round(share * docs.count()) if share else None
 
 
 def _signs(rows: DataFrame, labels: DataFrame | None, id_column: str) -> Broadcast | None:
@@ -218,9 +217,12 @@ def resample(docs: DataFrame, good: DataFrame, keep: float = 0.999, id_column: s
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     sent, lowest = fit(rows, good.select(F.col(id_column).alias("id")), keep)
     signs = _signs(rows, labels, id_column)
-    lowest = _lowest(rows, sent, signs, lowest, k)
-    return (_scored(rows, sent, signs)
-            .withColumn("kept", (F.col("score") >= lowest) & ~F.col("toxic")).drop("toxic").withColumnRenamed("id", id_column))
+    scored = _scored(rows, sent, signs)
+    if k is not None:
+        ensure_checkpoint_dir(rows.sparkSession)
+        scored = scored.checkpoint()
+        lowest = kth_highest(scored.where("not toxic").select("score"), k)
+    return (scored.withColumn("kept", (F.col("score") >= lowest) & ~F.col("toxic")).drop("toxic").withColumnRenamed("id", id_column))
 
 
 def keep_good(docs: DataFrame, good: DataFrame, keep: float = 0.999, id_column: str = "doc_id",
@@ -229,7 +231,9 @@ def keep_good(docs: DataFrame, good: DataFrame, keep: float = 0.999, id_column:
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     sent, lowest = fit(rows, good.select(F.col(id_column).alias("id")), keep)
     signs = _signs(rows, labels, id_column)
-    lowest = _lowest(rows, sent, signs, lowest, k)
+    if k is not None:
+        ensure_checkpoint_dir(rows.sparkSession)
+        lowest = kth_highest(_scored(rows, sent, signs).where("not toxic").select("score").checkpoint(), k)
     noise = "noise".ljust(1 + max(map(len, docs.columns)), "_")  # longer than any other name, so it is new
     return (docs.select("*", _noise(id_column).alias(noise))
             .mapInArrow(partial(_select, docs.columns.index(text_column), sent, signs, lowest), docs.schema))

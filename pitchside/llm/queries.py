@@ -73,10 +73,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents stay when sampled by their likeness to good text, without toxic ones."""
-    labels = _table(spark, folder, "labels")
-    good = labels.where("quality = 1 and toxic = 0")
-    return quality_sampling.resample(_table(spark, folder, "documents"), good, labels=labels)
+    """As many documents as should be good, drawn by their likeness to good text, without toxic ones."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    good = F.expr("quality = 1 and toxic = 0")
+    k = quality_sampling.expected_good(docs, good, labels)
+    return quality_sampling.resample(docs, labels.where(good), labels=labels, k=k)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

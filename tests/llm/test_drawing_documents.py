@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from pitchside.llm import quality_sampling
+import corpus_pipeline
+from pitchside.llm import quality_sampling, queries
 from pitchside.llm.session import prepare
 
 
@@ -38,3 +39,15 @@ def test_k_documents_stay(spark, k):
     assert len(kept) == min(k, 201) and sorted(kept.values(), reverse=True) == pytest.approx(scores[:k])
     stayed = quality_sampling.keep_good(docs, good, k=k)
     assert stayed.columns == docs.columns and {r.doc_id for r in stayed.collect()} == set(kept)
+
+
+def test_as_many_stay_as_labels_say_are_good(spark, tmp_path):
+    pick = random.Random(8)
+    # Made up for the test: all texts are alike, and 3 of 5 labelled ones are called good.
+    docs = spark.createDataFrame([(i, " ".join(pick.choices(["ball", "goal", "pass", "wing"], k=50))) for i in range(200)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, int(i % 5 < 3), 0) for i in range(100)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in queries.quality_selection(spark, str(tmp_path)).where("kept").collect()}
+    assert len(kept) == 120
+    assert {r.doc_id for r in corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).collect()} == kept
