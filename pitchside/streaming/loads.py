@@ -84,8 +84,10 @@ def match_event_counts_stream(events: DataFrame, fixtures: DataFrame, sink_path:
                           + [T.StructField("bucket", T.IntegerType())])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        # Spark runs streams with state without adaptive execution, which alone would bring a
+        # bucket's rows together: every task would write a file into every bucket.
         S.upsert(batch.select(*COUNT_COLUMNS, count_bucket()), sink_path, ["match_id"], schema,
-                 partition_cols=["bucket"])
+                 partition_cols=["bucket"], files_per_slice=1)
 
     trig = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     counts_q = (counts.writeStream.outputMode("update").foreachBatch(upsert)

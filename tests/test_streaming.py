@@ -65,3 +65,19 @@ def test_event_counts_stream_restart_and_unknown_matches(spark):
     assert (r["home_pressures"], r["away_under_pressure_passes"], r["home_progressive_carries"]) == (2, 1, 1)
     aside = spark.read.parquet(unknown).where(F.col("match_id") == 99).count()
     assert aside == 1
+
+
+def test_event_counts_stream_writes_one_file_per_bucket(spark):
+    base = S.fresh_folder(spark, "test-count-files")
+    src, sink = f"{base}/src", f"{base}/sink"
+    fixtures = spark.range(400).selectExpr("id AS match_id", "'Home FC' AS home_team", "'Away FC' AS away_team")
+    point = [1.0, 1.0]
+    for first in (0, 400):
+        _feed(spark.createDataFrame([(first + m, m, "Home FC", "Pressure", None, point, None) for m in range(400)],
+                                    EVENT_SCHEMA), src)
+    stream = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    for q in streams.match_event_counts_stream(stream, fixtures, sink, f"{base}/unknown", f"{base}/ckpt"):
+        q.awaitTermination()
+    stored = spark.read.parquet(sink)
+    assert len(stored.inputFiles()) == stored.select("bucket").distinct().count()
+    assert {r["home_pressures"] for r in streams.read_counts(spark, sink).collect()} == {2}
